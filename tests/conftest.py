@@ -4,8 +4,34 @@ import os
 
 import pytest
 
+from tests.odd_shop import write_odd_shop
+from tests.support import ledger
+from tillwise.queries.features import ledger_points
 from tillwise.session import local_session
 
+# Size limits so small that a few hundred rows take the paths meant for billions.
+TINY_LIMITS = {
+    "functions.frames.BROADCAST_ROWS": 0,
+    "functions.frames.HOT_KEY_SALTS": 3,
+    "functions.frames.HOT_KEY_SHARE": 0.2,
+    "functions.frames.MAX_TASKS": 4,
+    "operators.affinity.PANEL_CELLS": 500,
+    "operators.affinity.PIECE_ENTRIES": 20,
+    "operators.affinity.STRIPE_ENTRIES": (50, 200),
+    "operators.cleaning.COPIES_PER_TASK": 7,
+    "operators.percentiles.UNBRACKETED_VALUES": 0,
+    "operators.points.DIRECT_TASKS": 1,
+    "operators.points.TASK_POINTS": (5, 100),
+    "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
+    "operators.silhouette.PIECE_CUSTOMERS": 7,
+    "operators.similarity.BLOCK_PRODUCTS": (2, 20),
+    "operators.similarity.SLAB_ENTRIES": 40,
+    "operators.similarity.TILES_PER_SUM": 2,
+    "operators.voting.LIST_DEPTH": 12,
+    "operators.voting.STRIPE_LIST_CELLS": 500,
+    "operators.ward.CELL_CLUSTERS": 60,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,7 +54,53 @@ def shop_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def shop_points(spark, shop_dir):
+    """That shop's customers as scaled vectors."""
+    return ledger_points(spark, shop_dir)
+
+
 @pytest.fixture(scope="session")
 def small_shop_dir():
     """A shop of about a hundred customers."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_shop_dir(spark, tmp_path_factory):
+    """A shop of awkward rows, in which one customer holds a third of the lines."""
+    folder = str(tmp_path_factory.mktemp("odd_shop"))
+    write_odd_shop(spark, folder)
+    return folder
+
+
+@pytest.fixture
+def tiny_limits(monkeypatch):
+    """Make operators salt, bracket, stripe and tile as they would on a very large ledger."""
+    for name, value in TINY_LIMITS.items():
+        monkeypatch.setattr(f"tillwise.{name}", value)
+
+
+@pytest.fixture(scope="session")
+def tiny_ledger(spark):
+    """Fifteen lines whose results can be worked out by hand."""
+    return ledger(
+        spark,
+        [
+            ("1001", "10001", "MUG", 2, "2010-01-01 18:00:00", 5.0, 1, "UK"),
+            ("1001", "10001", "MUG", 2, "2010-01-01 18:00:00", 5.0, 1, "UK"),
+            ("1001", "10002", "PLATE", 4, "2010-01-01 18:00:00", 2.5, 1, "UK"),
+            ("1002", "10001", "MUG", 1, "2010-01-03 06:00:00", 5.0, 1, "UK"),
+            ("C1003", "10001", "MUG", -1, "2010-01-04 09:00:00", 5.0, 1, "UK"),
+            ("1004", "10001", "CUP", 4, "2010-01-05 12:00:00", 5.0, 2, "FR"),
+            ("1004", "10003A", None, 3, "2010-01-05 12:00:00", 10.0, 2, "FR"),
+            ("1004", "POST", "POSTAGE", 1, "2010-01-05 12:00:00", 18.0, 2, "FR"),
+            ("1005", "10002", "DISH", 3, "2010-01-11 10:00:00", 2.5, 3, "UK"),
+            ("1005", "10004", '7" BOWL, RED', 6, "2010-01-11 10:00:00", 1.0, 3, "UK"),
+            ("1006", "10004", "BOWL", -12, "2010-01-12 10:00:00", 1.0, 3, "UK"),
+            ("1007", "10002", "PLATE", 5, "2010-01-06 10:00:00", 0.0, 3, "UK"),
+            ("1008", "10001", "MUG", 0, "2010-01-07 10:00:00", 5.0, None, "UK"),
+            ("C1009", "10002", "PLATE", 2, "2010-01-08 10:00:00", 2.5, 4, "DE"),
+            ("A1010", "B", "ADJUST", 1, "not a date", -100.0, None, "UK"),
+        ],
+    )

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from tillwise.functions.frames import local_table
 from tillwise.operators.points import Points
 from tillwise.schema import FEATURES, LEDGER_TYPES, ddl
+from tillwise.sources.versioned import VersionedFolder
 
 USUAL_LINE = {
     "invoice": "1001",
@@ -45,11 +48,49 @@ def points_of(spark, matrix, ids=None):
     return Points(local_table(spark, rows, "customer_id bigint, vector array<double>"), len(matrix))
 
 
+def matrix_of(points):
+    """The ascending customer ids, and the vectors in that order."""
+    return tuple(map(np.array, zip(*rows(points.table, "customer_id", "vector"))))
+
+
 def rows(frame, *columns):
     """A DataFrame's rows as sorted tuples."""
     return sorted((tuple(row) for row in frame.select(*columns or ["*"]).collect()), key=_order)
 
 
+def write_exports(folder, files):
+    """Write each list of records as the file of its name."""
+    folder.mkdir(exist_ok=True)
+    for name, records in files.items():
+        (folder / name).write_bytes("".join(f"{record}\n" for record in records).encode())
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job early."""
+
+
+@contextmanager
+def stop_at_commit(path, committed=False):
+    """Stop any write to the versioned folder at `path`: with its files in place, or fully `committed`."""
+    commit = VersionedFolder.commit
+
+    def stopping(folder, write, *arguments, **options):
+        if folder.path != path:
+            return commit(folder, write, *arguments, **options)
+
+        def write_and_maybe_stop(version):
+            write(version)
+            if not committed:
+                raise Stopped
+
+        commit(folder, write_and_maybe_stop, *arguments, **options)
+        raise Stopped
+
+    with patch.object(VersionedFolder, "commit", stopping):
+        yield
+
+
 def run_sql(sql, folder):
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as database:

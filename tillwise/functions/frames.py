@@ -66,7 +66,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized table; raise rather than fetch one that is larger than `limit`."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise ModelError(f"There are more than {limit} {what}")
     return rows

@@ -51,8 +51,11 @@ def ledger_rows(raw: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     return _typed(raw, extra_columns).withColumn("price", F.when(~F.isnan("price"), F.col("price")))
 
 
-def standardize_dates(raw: DataFrame, date_format: str) -> DataFrame:
+def standardize_dates(raw: DataFrame, date_format: str | None) -> DataFrame:
     """Rewrite dates of another Spark pattern, such as `M/d/yyyy H:mm`; other text stays as it is."""
+    if date_format is None:
+        return raw
+    require_columns(raw, LEDGER_COLUMNS, "ledger")
     text, pattern = F.col("invoice_date"), F.lit(date_format)
     rewritten = F.substring(F.to_timestamp_ntz(text, pattern).cast("string"), 1, len(line.DATE_FORMAT))
     readable = F.try_to_timestamp(text, pattern).isNotNull()

@@ -7,7 +7,7 @@ Features derive from per-customer totals. Sums combine map-side and distinct cou
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import NotEnoughDataError
@@ -17,6 +17,16 @@ from tillwise.sources.workspace import materialize
 
 REFERENCE_DATE_OFFSET = timedelta(days=1)
 
+# The totals that add up line by line, as opposed to the distinct counts, and how each adds up.
+_MEASURES = {
+    "first_purchase": F.min,
+    "last_purchase": F.max,
+    "spend": stable_sum,
+    "units": sum_or_zero,
+    "invoiced_units": sum_or_zero,
+    "returned_units": sum_or_zero,
+}
+
 
 @dataclass(frozen=True)
 class CustomerFeatures:
@@ -28,26 +38,42 @@ class CustomerFeatures:
 
 
 def line_measures() -> list[Column]:
-    """The totals that add up line by line, as opposed to the distinct counts."""
+    """The additive totals, as aggregates over cleaned lines."""
     purchase, quantity = is_purchase(), F.col("quantity")
-    purchase_time = F.when(purchase, F.col("invoice_date"))
+    of_a_line = {
+        "first_purchase": F.when(purchase, F.col("invoice_date")),
+        "last_purchase": F.when(purchase, F.col("invoice_date")),
+        "spend": F.when(purchase, F.col("line_total")),
+        "units": F.when(purchase, quantity),
+        "invoiced_units": F.when(purchase & F.col("invoice").isNotNull(), quantity),
+        "returned_units": F.when(~purchase, F.abs(quantity)),
+    }
+    return [add_up(of_a_line[name]).alias(name) for name, add_up in _MEASURES.items()]
+
+
+def _subtotals(lines: DataFrame, *other_keys: str) -> GroupedData:
+    """Group each customer's lines by purchase invoice, by purchased product and by each other key."""
+    bought = {
+        "bought_invoice": F.when(is_purchase(), F.col("invoice")),
+        "bought_product": F.when(is_purchase(), F.col("stock_code")),
+    }
+    keys = [*bought, *other_keys]
+    return lines.withColumns(bought).groupingSets([("customer_id", key) for key in keys], "customer_id", *keys)
+
+
+def _totals(counted: Column) -> list[Column]:
+    """Aggregates over subtotals. Each line is in several of these, of which one is `counted`."""
     return [
-        F.min(purchase_time).alias("first_purchase"),
-        F.max(purchase_time).alias("last_purchase"),
-        stable_sum(F.when(purchase, F.col("line_total"))).alias("spend"),
-        sum_or_zero(F.when(purchase, quantity)).alias("units"),
-        sum_or_zero(F.when(purchase & F.col("invoice").isNotNull(), quantity)).alias("invoiced_units"),
-        sum_or_zero(F.when(~purchase, F.abs(quantity))).alias("returned_units"),
+        F.count("bought_invoice").alias("invoices"),
+        F.count("bought_product").alias("products"),
+        *(add_up(F.when(counted, F.col(name))).alias(name) for name, add_up in _MEASURES.items()),
     ]
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """One row per customer of the cleaned `lines`, holding all that their features depend on."""
-    return lines.groupBy("customer_id").agg(
-        F.count_distinct(F.when(is_purchase(), F.col("invoice"))).alias("invoices"),
-        F.count_distinct(F.when(is_purchase(), F.col("stock_code"))).alias("products"),
-        *line_measures(),
-    )
+    subtotals = _subtotals(lines).agg((F.grouping("bought_invoice") == 0).alias("by_invoice"), *line_measures())
+    return subtotals.groupBy("customer_id").agg(*_totals(F.col("by_invoice")))
 
 
 def _has_features() -> Column:
@@ -79,10 +105,10 @@ def features_at(totals: DataFrame, reference_date: datetime) -> DataFrame:
 
 def current_features(totals: DataFrame) -> CustomerFeatures:
     """Features as of one day after the latest purchase. `totals` is read twice, so store it first."""
-    latest, customers = totals.agg(F.max("last_purchase"), F.count_if(_has_features())).first()
-    if latest is None:
-        raise NotEnoughDataError("There are no dated purchases to build customer features from")
-    reference_date = latest + REFERENCE_DATE_OFFSET
+    latest, customers, bought = totals.agg(F.max("last_purchase"), F.count_if(_has_features()), F.max("products")).first()
+    if not bought:
+        raise NotEnoughDataError("There are no purchases to build customer features from")
+    reference_date = latest and latest + REFERENCE_DATE_OFFSET
     return CustomerFeatures(features_at(totals, reference_date), reference_date, customers)
 
 
@@ -121,21 +147,8 @@ def features_by_month(lines: DataFrame) -> DataFrame:
 
 def _monthly_changes(lines: DataFrame) -> DataFrame:
     """What each month adds to a customer's totals. An invoice or product counts in its first month."""
-    month_end = F.add_months(F.trunc(F.col("invoice_date").cast("date"), "month"), 1).cast("timestamp_ntz")
-    dated = lines.where(F.col("invoice_date").isNotNull()).withColumn("month_end", month_end)
-    first_seen = (
-        dated.where(is_purchase())
-        .unpivot(["customer_id", "month_end"], ["invoice", "stock_code"], "novelty", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("customer_id", "novelty", "value")
-        .agg(F.min("month_end").alias("month_end"))
-    )
-    return (
-        dated.unionByName(first_seen, allowMissingColumns=True)
-        .groupBy("customer_id", "month_end")
-        .agg(
-            F.count_if(F.col("novelty") == "invoice").alias("invoices"),
-            F.count_if(F.col("novelty") == "stock_code").alias("products"),
-            *line_measures(),
-        )
-    )
+    month = F.trunc(F.col("invoice_date").cast("date"), "month")
+    month_end = F.add_months(F.min(month), 1).cast("timestamp_ntz")
+    dated = lines.where(F.col("invoice_date").isNotNull()).withColumn("month", month)
+    subtotals = _subtotals(dated, "month").agg(month_end.alias("month_end"), *line_measures())
+    return subtotals.groupBy("customer_id", "month_end").agg(*_totals(F.col("month").isNotNull()))

@@ -10,11 +10,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import NotEnoughDataError
-from tillwise.functions.arrays import nearest_rows, sum_rows_by
+from tillwise.functions.arrays import nearest_rows, sum_rows_by, to_lists, to_matrix
 from tillwise.functions.vectors import nearest_centre
 from tillwise.operators.points import OrderedPoints, Points, means_or
 from tillwise.operators.seeding import plus_plus, settle
@@ -31,6 +32,14 @@ PATIENCE = 20
 Centres = Mapping[int, Sequence[float]]
 
 
+@dataclass(frozen=True)
+class Fit:
+    """Centres by cluster id, and the sum of the customers' squared distances to the nearest one."""
+
+    centres: Centres
+    inertia: float
+
+
 @dataclass(frozen=True)
 class _Iteration:
     """A set of centres, and what one pass over the customers found out about it."""
@@ -60,7 +69,7 @@ def _iterate(cached: OrderedPoints, centre_sets: list[np.ndarray]) -> list[_Iter
     def outcome(centres: np.ndarray, totals: np.ndarray) -> _Iteration:
         sums, sizes, squares = totals[:, :-2], totals[:, -2], totals[:, -1]
         inertia = squares.sum() - 2 * (sums * centres).sum() + sizes @ (centres**2).sum(axis=1)
-        return _Iteration(centres, means_or(centres, sums, sizes), sizes, inertia)
+        return _Iteration(centres, means_or(centres, sums, sizes), sizes, max(0.0, float(inertia)))
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
     return list(map(outcome, centre_sets, np.split(cached.total(measure).reshape(ends[-1], -1), ends[:-1])))
@@ -73,8 +82,8 @@ def fit_kmeans(
     starts: int = STARTS,
     max_iterations: int = MAX_ITERATIONS,
     least_distinct: int = 0,
-) -> dict[int, Centres]:
-    """For each k, the centres of the best of `starts` starts, numbered by their first coordinate.
+) -> dict[int, Fit]:
+    """For each k, the best of `starts` starts, with clusters numbered by their first coordinate.
 
     It is an error to have fewer distinct vectors than the largest k, or than `least_distinct`.
     """
@@ -91,12 +100,12 @@ def fit_kmeans(
         )
         running = [settle(summaries, weights, centres, MAX_ITERATIONS) for centres in seeds]
         best = _race(cached, running, pivots, max_iterations)
-    return {k: dict(enumerate(sorted(best[k].tolist()))) for k in ks}
+    return {k: Fit(dict(enumerate(sorted(best[k].centres.tolist()))), best[k].inertia) for k in ks}
 
 
 def _race(
     cached: OrderedPoints, running: list[np.ndarray], pivots: np.ndarray, max_iterations: int
-) -> dict[int, np.ndarray]:
+) -> dict[int, _Iteration]:
     """Iterate all starts until each has come to rest or fallen hopelessly behind."""
     finished: list[_Iteration] = []
     lead: dict[int, float] = {}
@@ -114,7 +123,7 @@ def _race(
                 running.append(step.means)
         if not running:
             break
-    return {len(step.centres): step.centres for step in sorted(finished, key=lambda step: -step.inertia)}
+    return {len(step.centres): step for step in sorted(finished, key=lambda step: -step.inertia)}
 
 
 def _revive_empty_cluster(step: _Iteration, pivots: np.ndarray) -> np.ndarray:
@@ -146,5 +155,11 @@ def assign_clusters(vectors: DataFrame, centres: Centres) -> DataFrame:
 
 def label_points(points: Points, models: Iterable[Centres]) -> DataFrame:
     """Each customer's `vector` and `labels`, the nearest centre under each of several models."""
-    labels = F.array(*(nearest_centre("vector", centres)["cluster_id"] for centres in models))
-    return points.table.select("customer_id", "vector", labels.alias("labels"))
+    choices = [(np.array(list(centres)), np.array(list(centres.values()))) for centres in models]
+
+    @F.arrow_udf("array<bigint>")
+    def labels_of(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        return to_lists(np.column_stack([ids[nearest_rows(matrix, centres)] for ids, centres in choices]))
+
+    return points.table.select("customer_id", "vector", labels_of("vector").alias("labels"))

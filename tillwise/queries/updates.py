@@ -62,9 +62,9 @@ def refresh_item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.neighbor_changes(tables, since=before_feed)
 
 
-REFRESHED_NEIGHBORS_SQL = f"""{recommender_sql(f"FROM ({CLEAN_HISTORY_SQL}) WHERE kind = 'purchase'")}
-SELECT neighbors.*, earlier.rank_no AS previous_rank_no
-FROM neighbors LEFT JOIN ({ITEM_NEIGHBORS_SQL}) AS earlier USING (stock_code, neighbor)"""
+REFRESHED_NEIGHBORS_SQL = f"""{recommender_sql(f"FROM ({CLEAN_HISTORY_SQL}) WHERE kind = 'purchase'")},
+earlier AS ({ITEM_NEIGHBORS_SQL})
+SELECT neighbors.*, earlier.rank_no AS previous_rank_no FROM neighbors LEFT JOIN earlier USING (stock_code, neighbor)"""
 
 
 def upsert_segments(spark: SparkSession, data_dir: str) -> DataFrame:

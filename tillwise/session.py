@@ -10,8 +10,12 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables that one pass writes together go to their files directly, without being sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Spark drops the checkpoints of this application once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An end-to-end run compiles more than the 100 classes that Spark keeps, and uses them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,5 +32,6 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -19,6 +19,7 @@ FIELD_PATTERN = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 RECORD_PATTERN = rf"^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
 _OPENS_RECORD = rf'^(?:{FIELD_PATTERN},)*+"{_QUOTED_TEXT}\z'
 _CLOSES_RECORD = rf'^{_QUOTED_TEXT}"(?:,{FIELD_PATTERN})*+\r?\z'
+_STAYS_OPEN = rf'^{_QUOTED_TEXT}(?:",(?:{FIELD_PATTERN},)*+"{_QUOTED_TEXT})?\z'
 
 _SPLIT = ["file_name", "split"]
 
@@ -51,13 +52,24 @@ def assemble_records(lines: DataFrame) -> DataFrame:
             "file_name", "record_no", F.explode(F.sequence("record_no", "last_line_no")).alias("line_no")
         )
     )
-    spans = broadcast_if_small(spans, spans.count())
-    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = numbered.join(spans, ["file_name", "line_no"]).groupBy("file_name", "record_no")
-    single = numbered.join(spans, ["file_name", "line_no"], "left_anti").select("file_name", "line_no", "line")
-    records = joined.agg(F.array_join(parts, "\n").alias("record_text")).union(single)
+    spans, key = broadcast_if_small(spans, spans.count()), ["file_name", "line_no"]
+    records = _join_lines(numbered.join(spans, key)).union(numbered.join(spans, key, "left_anti").select(*key, "line"))
     text = F.col("record_text")
-    return records.withColumn("record_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.withColumn("record_text", without_line_end)
+
+
+def _join_lines(spanned: DataFrame) -> DataFrame:
+    """One record per span. If a line cannot lie inside a field, two stray quotes met and the span is void."""
+    span, line_no = Window.partitionBy("file_name", "record_no"), F.col("line_no")
+    fits = line_no.isin(F.col("record_no"), F.max(line_no).over(span)) | F.col("line").rlike(_STAYS_OPEN)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    return (
+        spanned.withColumn("fits", fits)
+        .withColumn("record_no", F.when(F.every("fits").over(span), F.col("record_no")).otherwise(line_no))
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(in_order, "\n").alias("record_text"))
+    )
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

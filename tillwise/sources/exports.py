@@ -97,13 +97,12 @@ def parse_exports(records: DataFrame) -> DataFrame:
 
     def field(place: Column) -> Column:
         text = F.get("fields", place)
-        return F.when(~text.isin(*NULL_TOKENS), text)
+        return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), text), text)
 
     filled = records.where(F.col("record_text") != "")
     bound = join_skewed(filled, _layouts(records), "file_name", width=_HEADER_WIDTH)
-    # Exploding a one-element array makes Spark split each record once, not once for each column.
-    split = bound.withColumn("fields", F.explode(F.array(_fields(F.col("record_text")))))
-    texts = {name: field(F.col("places")[place]) for place, name in enumerate(EXPORT_HEADERS)}
+    split = bound.withColumn("fields", _fields(F.col("record_text"))).withColumn("texts", F.transform("places", field))
+    texts = {name: F.get("texts", place) for place, name in enumerate(EXPORT_HEADERS)}
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in LEDGER_TYPES.items()})
     reason = F.coalesce(
         F.when(F.col("fields").isNull(), "broken_quoting"),
