@@ -14,7 +14,7 @@ TINY_LIMITS = {
     "functions.frames.BROADCAST_ROWS": 0,
     "functions.frames.HOT_KEY_SALTS": 3,
     "functions.frames.HOT_KEY_SHARE": 0.2,
-    "functions.frames.MAX_TASKS": 4,
+    "functions.tasks.MAX_TASKS": 4,
     "operators.affinity.PANEL_CELLS": 500,
     "operators.affinity.PIECE_ENTRIES": 20,
     "operators.affinity.STRIPE_ENTRIES": (50, 200),
@@ -24,12 +24,13 @@ TINY_LIMITS = {
     "operators.points.TASK_POINTS": (5, 100),
     "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
     "operators.silhouette.PIECE_CUSTOMERS": 7,
+    "operators.similarity.ASKERS_PER_TASK": 10,
     "operators.similarity.BLOCK_PRODUCTS": (2, 20),
     "operators.similarity.SLAB_ENTRIES": 40,
     "operators.similarity.TILES_PER_SUM": 2,
     "operators.voting.LIST_DEPTH": 12,
     "operators.voting.STRIPE_LIST_CELLS": 500,
-    "operators.ward.CELL_CLUSTERS": 60,
+    "operators.ward.CELL_CLUSTERS": (60, 60),
 }
 
 

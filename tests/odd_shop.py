@@ -80,14 +80,14 @@ def write_odd_shop(spark, folder):
         ("801", "002", "MUG", 2, "2023-08-02 00:00:00", 1.5, 701, "Veldmark"),
         ("802", "888", "NEW", 2, "2023-08-02 00:00:00", 1.5, 802, "Veldmark"),
     ]
+    feed = [(closed + timedelta(hours=rng.randrange(200)), *row) for row in arriving]
+    segments = {customer: customer % 3 * 10 - 10 for customer in CUSTOMERS[:50]} | {RESELLER: 2**33, 555: 0, 556: 77}
+    scales = [(name, number, 0.0, 90.0, number % 2 == 1, 2.0, 3.0, closed) for number, name in enumerate(FEATURES, 1)]
     askers = [None, 404, 555, 701, RESELLER, RESELLER, *CUSTOMERS[:20]]
     tables = {
         "invoice_lines": (ledger, ddl(LEDGER_TYPES)),
-        "new_invoice_lines": ([(closed + timedelta(hours=rng.randrange(200)), *row) for row in arriving], ddl(FEED_TYPES)),
-        "stored_segments": (
-            [*((customer, customer % 3 * 10 - 10) for customer in CUSTOMERS[:50]), (RESELLER, 2**33), (555, 0), (556, 77)],
-            "customer_id bigint, cluster_id bigint",
-        ),
+        "new_invoice_lines": (feed, ddl(FEED_TYPES)),
+        "stored_segments": (segments.items(), "customer_id bigint, cluster_id bigint"),
         "recommendation_requests": ([(*request, closed) for request in enumerate(askers)] * 2, ddl(REQUEST_TYPES)),
         "export_records": (
             [("headless.csv", 1, "1,1,X,1,,1,1,V")]
@@ -95,7 +95,7 @@ def write_odd_shop(spark, folder):
             "file_name string, record_no bigint, record_text string",
         ),
         "model_features": (
-            [(name, 1 + place, 0.0, 90.0, place % 2 == 0, 2.0, 3.0, closed) for place, name in enumerate(FEATURES)][::-1],
+            reversed(scales),
             "feature string, feature_no bigint, lower_bound double, upper_bound double, use_log boolean, "
             "mean_value double, scale_value double, reference_date timestamp_ntz",
         ),

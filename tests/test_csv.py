@@ -53,7 +53,7 @@ def test_ingest_accounts_for_every_file_and_record(spark, tmp_path):
         "till 1+2 é.csv": [f"﻿Till,{HEADER}\r", 'T1,1,007,"A\r\nB",2.0,2024-01-01 10:00:00,1e1,1.7e1,Veldmark\r'],
         "faulty.csv": [HEADER, "", "2,1,X,6 pcs", '3,1,"X', "4,1,X,1,,1,1,V,more", "5,1,X,1,,1d", "6,1,X,1,,1,1e-1"],
         "refused.csv": ["Invoice,StockCode,Description,Quantity,InvoiceDate,Customer ID", "7,1,X,1,,1"],
-        "notes.txt": ["not an export"],
+        ".still-uploading": ["not yet an export"],
     }
     store = ingest_folder(spark, write_exports(tmp_path / "in", files), f"{tmp_path}/out")
     assert rows(store.read("ledger")) == [

@@ -92,7 +92,8 @@ def test_percentiles_of_large_groups_are_exact(spark):
         np.array([1.0, 2.0, 3.0, 4.0, 8.0]),
         np.array([7.0]),
     ]
-    table = local_table(spark, [(key, value) for key, group in enumerate(groups) for value in group], "key int, x double")
+    values = [(key, value) for key, group in enumerate(groups) for value in group]
+    table = local_table(spark, values, "key int, x double")
     fractions = [0.0, 0.01, 0.5, 0.99, 1.0]
     found = rows(exact_percentiles(table.repartition(9), "key", ["x"], fractions, largest=60_000))
     assert found == [

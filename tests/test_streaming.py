@@ -60,7 +60,8 @@ def test_clean_lines(spark, odd_shop_dir, tmp_path, arrivals):
 
 
 def test_daily_audit(spark, odd_shop_dir, tmp_path, arrivals):
-    (feed, deliver), table = arrivals("new_invoice_lines", FEED_TYPES), ledger.daily_audit_table(spark, f"{tmp_path}/out")
+    feed, deliver = arrivals("new_invoice_lines", FEED_TYPES)
+    table = ledger.daily_audit_table(spark, f"{tmp_path}/out")
     run_with_stops(deliver, lambda: ledger.audit_stream(feed, table), table)
     assert_same_table(table.read().toArrow(), run_sql(streams.DAILY_AUDIT_SQL, odd_shop_dir))
 

@@ -18,12 +18,12 @@ from tillwise.operators.requests import prepare_answers
 from tillwise.plans import artifacts, refresh
 from tillwise.plans.analysis import run_analysis
 from tillwise.plans.clean import CleanLedger, merge_feed, write_clean_ledger
-from tillwise.plans.ingest import ingest_folder
+from tillwise.plans.ingest import ingest_folder, raw_store
 from tillwise.plans.segmentation import Settings
 from tillwise.schema import FEED_TYPES, REQUEST_TYPES, ddl
 from tillwise.session import build_session
 from tillwise.sources.model_store import load_model
-from tillwise.sources.versioned import KeyedTable
+from tillwise.sources.versioned import KeyedTable, TableSet
 from tillwise.streaming.customers import assignment_stream
 from tillwise.streaming.ledger import audit_stream, clean_stream, daily_audit_table
 from tillwise.streaming.products import answer_log, answer_stream
@@ -42,8 +42,7 @@ OPTIONS = {
 def ingest(spark: SparkSession, csv_folder: str, output: str) -> None:
     """Load a folder of CSV exports into a raw ledger."""
     store = ingest_folder(spark, csv_folder, output)
-    for refused in store.read("refused_files").toLocalIterator():
-        print(f"refused {refused.file_name}: it lacks {', '.join(refused.missing_columns)}")
+    _print_refusals(store)
     print(f"ledger: {store.current()}/table=ledger")
 
 
@@ -86,6 +85,7 @@ def segment(
     settings = Settings(preferred_k, seed, estimate=estimate)
     for name, path in artifacts.segment_from_csv(spark, csv_folder, output, settings, date_format)._asdict().items():
         print(f"{name}: {path}")
+    _print_refusals(raw_store(spark, f"{output}/{artifacts.RAW_FOLDER}"))
 
 
 def analyze(
@@ -140,6 +140,11 @@ def _read_ledger(spark: SparkSession, path: str, date_format: str | None) -> Dat
     return cleaning.standardize_dates(spark.read.parquet(path), date_format)
 
 
+def _print_refusals(store: TableSet) -> None:
+    for refused in store.read("refused_files").toLocalIterator():
+        print(f"refused {refused.file_name}: it lacks {', '.join(refused.missing_columns)}")
+
+
 def _add_command(commands: argparse._SubParsersAction, command: Callable[..., None]) -> None:
     """A function's positional parameters become paths, and its keyword-only ones become options."""
     parser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)

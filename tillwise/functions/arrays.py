@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Kernels work through their input in pieces of about this many numbers, which fit a CPU cache.
 PIECE_CELLS = 1 << 17
@@ -27,6 +28,21 @@ def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def to_blob(values: np.ndarray) -> pa.BinaryArray:
+    """A column of a single row that holds an array's bytes, which Spark moves without looking inside."""
+    return pa.array([values.tobytes()], pa.binary())
+
+
+def from_blob(blob: pa.BinaryScalar, dtype: type = np.float64) -> np.ndarray:
+    """The flat array that `to_blob` was given."""
+    return np.frombuffer(blob.as_buffer(), dtype)
+
+
+def slots_in(codes: pa.Array, wanted: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The place of each wanted code in `codes`, or -1."""
+    return pc.index_in(wanted, value_set=codes).fill_null(-1).to_numpy()
+
+
 def row_pieces(rows: int, width: int, cells: int = PIECE_CELLS) -> Iterator[slice]:
     """Slices of rows that hold about `cells` numbers when each row has `width` of them."""
     step = max(1, cells // max(width, 1))

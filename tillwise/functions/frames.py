@@ -1,12 +1,10 @@
 """DataFrame idioms that keep sizes in check: what is collected, broadcast or put in one task."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -15,48 +13,10 @@ from tillwise.errors import ModelError
 from tillwise.sources.workspace import materialize
 
 BROADCAST_ROWS = 1_000_000
-MAX_TASKS = 100_000
 HOT_KEY_SHARE = 0.001
 HOT_KEY_SALTS = 1024
 
 
-def parallelism(frame: DataFrame) -> int:
-    """How many tasks the cluster runs at once."""
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
-def task_count(frame: DataFrame, rows: int, at_least: int, at_most: int) -> int:
-    """Tasks for `rows` rows: none above `at_most` rows, and all cores busy if each gets `at_least`."""
-    return max(1, -(-rows // at_most), min(parallelism(frame), -(-rows // at_least)))
-
-
-def by_task(frame: DataFrame, column: str, tasks: int) -> GroupedData:
-    """Group by an int column that counts from 0, dealing the groups out evenly instead of hashing them."""
-    return frame.repartitionById(min(tasks, MAX_TASKS), column).groupBy(column)
-
-
-def bucket_of(column: str, buckets: int) -> Column:
-    """A repeatable bucket number from 0 to `buckets` - 1."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
-
-
-def each_of(count: int) -> Column:
-    """Repeat a row with the numbers 0 to `count` - 1."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def tile_count(blocks: int) -> int:
-    """Tiles in one half of a symmetric matrix of `blocks` by `blocks` tiles, diagonal included."""
-    return blocks * (blocks + 1) // 2
-
-
-def copy_to_tiles(frame: DataFrame, blocks: int) -> DataFrame:
-    """Send each row to every `tile` of a symmetric matrix in which its `block` takes part."""
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tile = (high.cast("bigint") * (high + 1) / 2).cast("int") + low
-    return frame.withColumn("partner", each_of(blocks)).withColumn("tile", tile)
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few Python rows as a DataFrame whose size the optimizer knows."""
     struct = DataType.fromDDL(schema)
@@ -72,25 +32,36 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Ask for a broadcast of a narrow table if its counted `rows` allow; else it is shuffled."""
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
+def is_small(frame: DataFrame, width: int = 1) -> bool:
+    """Count whether a table may be broadcast, if each of its rows is as large as `width` narrow ones."""
+    return frame.count() * width <= BROADCAST_ROWS
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", width: int = 1) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, width: int = 1) -> DataFrame:
+    """Store a join side and ask for its broadcast if it `is_small`. A larger one is shuffled."""
+    stored = materialize(frame)
+    return F.broadcast(stored) if is_small(stored, width) else stored
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", width: int = 1
+) -> DataFrame:
     """Join distinct `rows`, of which one key may hold a large share, to at most one lookup row per key.
 
-    A small lookup is broadcast; each of its rows counts as `width` narrow ones. Otherwise the hot
-    keys are found and salted, and only their lookup rows are repeated.
+    A lookup that `is_small` is broadcast. Otherwise the hot keys, of which there are at most
+    1 / `HOT_KEY_SHARE`, are salted, and only their lookup rows are repeated.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     lookup = materialize(lookup)
-    if lookup.count() * width <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin(rows.freqItems([key], HOT_KEY_SHARE).first()[0])
-    salts = F.when(is_hot, HOT_KEY_SALTS).otherwise(1)
-    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_lookup, [key, "salt"], how).drop("salt")
+    if is_small(lookup, width):
+        return rows.join(F.broadcast(lookup), keys, how)
+    digest = F.xxhash64(*keys)
+    hot_digests = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0]
+    salts = F.when(digest.isin(hot_digests), HOT_KEY_SALTS).otherwise(1)
+    salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64("*"), salts).cast("int"))
+    same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    salted_lookup = same_types.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
 
 
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -105,10 +76,3 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
         beside = other.select(F.struct("*")).scalar().alias("beside")
         first = first.select("*", F.inline(F.array(beside)))
     return first
-
-
-def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark jobs at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]

@@ -34,7 +34,8 @@ def has_negative_quantity() -> Column:
 
 def has_positive_price() -> Column:
     """Whether the line has a price above zero. Spark ranks NaN above all numbers; here it is missing."""
-    return holds(F.col("price") > 0) & ~F.isnan("price")
+    price = F.col("price")
+    return price.isNotNull() & (price > 0) & ~F.isnan(price)
 
 
 def is_empty_purchase() -> Column:

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
 SUM_GRID = 2.0**16
 
 
@@ -47,14 +46,10 @@ def round_half_even(value: Column, decimals: int) -> Column:
     return F.rint(value * factor) / factor + 0.0
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Elapsed seconds between two local timestamps, exact to the microsecond."""
-    return (end - start).cast("decimal(18,6)")
-
-
 def days_between(start: Column, end: Column) -> Column:
     """Elapsed 24-hour days, rounded down: 36 hours are 1 day and -36 hours are -2."""
-    return F.floor(seconds_between(start, end) / SECONDS_PER_DAY).cast("bigint")
+    toward_zero = F.extract(F.lit("DAY"), end - start)
+    return toward_zero - (end - start < F.make_dt_interval(toward_zero)).cast("bigint")
 
 
 def local_time(moment: datetime | None) -> Column:

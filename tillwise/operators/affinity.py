@@ -14,26 +14,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import one_list, ranks_in_runs, run_starts, weighted_pieces
-from tillwise.functions.frames import bucket_of, by_task, each_of, parallelism
-from tillwise.operators.baskets import PACKED_SCHEMA, Baskets, slots_in
-from tillwise.operators.similarity import RANK_DECIMALS, ItemSimilarity, Tile
+from tillwise.functions.arrays import from_blob, one_list, ranks_in_runs, slots_in, to_blob
+from tillwise.functions.tasks import bucket_of, by_task, each_of, parallelism
+from tillwise.operators.baskets import PACKED_SCHEMA, Baskets
+from tillwise.operators.similarity import RANK_DECIMALS, ItemSimilarity
+from tillwise.operators.tiles import Tile
 
+# The fewest basket entries worth a stripe of their own, and the most that one may have.
 STRIPE_ENTRIES = (5_000, 1_000_000)
-PANEL_CELLS = 4_000_000
-PIECE_ENTRIES = 1_000
+PANEL_CELLS = 10_000_000
+PIECE_ENTRIES = 600
 AFFINITY_SCHEMA = "customer_id bigint, stock_code string, affinity double"
 
+_PATCH_SCHEMA = "panel int, source_block int, sources array<string>, candidates array<string>, cosines binary"
+
 
 def leading_affinities(entries: DataFrame, similarity: ItemSimilarity, n: int) -> DataFrame:
     """Positive affinities that include each customer's best `n`, and all that were asked for.
 
     `entries` holds `customer_id`, `stock_code` and a `weight` for each bought product. A null weight
-    instead asks for that product's affinity, unless it is bought too. `entries` is read twice.
+    instead asks for the affinity of an unbought one. `entries` is read twice, so store it first.
     """
     count = entries.count()
-    slices = max(1, math.ceil(similarity.products**2 / (similarity.blocks * PANEL_CELLS)))
-    panels = similarity.blocks * slices
+    panels_per_block = max(1, math.ceil(similarity.products**2 / (similarity.blocks * PANEL_CELLS)))
+    panels = similarity.blocks * panels_per_block
     smallest, largest = STRIPE_ENTRIES
     stripes = max(1, math.ceil(count / largest), min(parallelism(entries) // panels, math.ceil(count / smallest)))
 
@@ -41,86 +45,67 @@ def leading_affinities(entries: DataFrame, similarity: ItemSimilarity, n: int) -
         lambda rows: pa.table({"stripe": rows["stripe"][:1], **Baskets.from_entries(rows).pack()}),
         f"stripe int, {PACKED_SCHEMA}",
     )
-    patches = similarity.tiles.mapInArrow(
-        lambda batches: _cut_into_patches(batches, slices),
-        "panel int, sources array<string>, candidates array<string>, cells array<int>, similarities array<double>",
-    )
+    patches = similarity.map_tiles(lambda tile: _cut_into_patches(tile, panels_per_block), _PATCH_SCHEMA)
     task = F.col("stripe") * panels + F.col("panel")
-    baskets_side = packed.withColumn("panel", each_of(panels)).withColumn("task", task)
+    stripe_side = packed.withColumn("panel", each_of(panels)).withColumn("task", task)
     panel_side = patches.withColumn("stripe", each_of(stripes)).withColumn("task", task)
-    grid = by_task(baskets_side, "task", stripes * panels).cogroup(by_task(panel_side, "task", stripes * panels))
-    return grid.applyInArrow(lambda stripe, panel: _score_panel(stripe, panel, n), AFFINITY_SCHEMA)
-
-
-def _cut_into_patches(batches: Iterator[pa.RecordBatch], slices: int) -> Iterator[pa.RecordBatch]:
-    """Deal each tile's columns out to the `slices` panels of their block."""
-    sides = (side for batch in batches for row in batch.to_struct_array() for side in Tile.unpack(row).both_ways())
-    for side in sides:
-        rows, columns, values = side.cosines()
-        places, parts = np.divmod(columns, slices)
-        by_part = np.argsort(parts, kind="stable")
-        for chosen in np.split(by_part, run_starts(parts[by_part]))[1:]:
-            part = int(parts[chosen[0]])
-            candidates = side.right_codes[part::slices]
-            yield pa.record_batch(
-                {
-                    "panel": pa.array([side.right_block * slices + part], pa.int32()),
-                    "sources": one_list(side.left_codes),
-                    "candidates": one_list(candidates),
-                    "cells": one_list(rows[chosen] * len(candidates) + places[chosen]),
-                    "similarities": one_list(values[chosen]),
-                }
-            )
-
-
-def _score_panel(stripe: pa.Table, patches: pa.Table, n: int) -> pa.Table:
+    grid = by_task(stripe_side, "task", stripes * panels).cogroup(by_task(panel_side, "task", stripes * panels))
+    return grid.applyInArrow(lambda stripe, panel: _score_stripe(stripe, panel, n), AFFINITY_SCHEMA)
+
+
+def _cut_into_patches(tile: Tile, panels_per_block: int) -> Iterator[dict]:
+    """Deal a tile's columns out to the panels of their block, leaving out rows that are all zero."""
+    for way in tile.both_ways():
+        cosines = way.cosines()
+        for part in range(panels_per_block):
+            patch = cosines[:, part::panels_per_block]
+            related = patch.any(axis=1)
+            yield {
+                "panel": pa.array([way.right.block * panels_per_block + part], pa.int32()),
+                "source_block": pa.array([way.left.block], pa.int32()),
+                "sources": one_list(way.left.codes.filter(related)),
+                "candidates": one_list(way.right.codes[part::panels_per_block]),
+                "cosines": to_blob(patch[related]),
+            }
+
+
+class _Panel:
+    """The similarities of all source products to some candidates, looked up by a stripe's own slots."""
+
+    def __init__(self, patches: pa.Table, stripe_codes: pa.Array):
+        ordered = sorted(patches.to_struct_array(), key=lambda patch: patch["source_block"].as_py())
+        sources = pa.concat_arrays([patch["sources"].values for patch in ordered])
+        self.candidates = ordered[0]["candidates"].values
+        cosines = np.concatenate([from_blob(patch["cosines"]) for patch in ordered])
+        self.cosines = cosines.reshape(len(sources), len(self.candidates))
+        self.row_of, self.column_of = slots_in(sources, stripe_codes), slots_in(self.candidates, stripe_codes)
+
+    def score(self, baskets: Baskets, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The customer, candidate and affinity of what to pass on for a few baskets."""
+        customers, owners = np.unique(baskets.customers, return_inverse=True)
+        rows, columns, bought = self.row_of[baskets.slots], self.column_of[baskets.slots], ~np.isnan(baskets.weights)
+        counted = bought & (rows >= 0)
+        used, places = np.unique(rows[counted], return_inverse=True)
+        weights = np.zeros((len(customers), len(used)))
+        weights[owners[counted], places] = baskets.weights[counted]
+        scores = weights @ self.cosines[used]
+
+        owned, asked = bought & (columns >= 0), ~bought & (columns >= 0)
+        scores[owners[owned], columns[owned]] = 0
+        keep = _contenders(scores, weights.sum(axis=1), n)
+        keep[owners[asked], columns[asked]] = scores[owners[asked], columns[asked]] > 0
+        who, which = np.nonzero(keep)
+        return customers[who], which, scores[who, which]
+
+
+def _score_stripe(stripe: pa.Table, patches: pa.Table, n: int) -> pa.Table:
     if not len(stripe) or not len(patches):
         return pa.table({})
     baskets = Baskets.unpack(stripe.to_struct_array()[0])
-    sources, candidates, panel = _assemble_panel(patches)
-    source_of = slots_in(sources, baskets.codes)[baskets.slots]
-    candidate_of = slots_in(candidates, baskets.codes)[baskets.slots]
-    starts = run_starts(baskets.customers)
-    sizes = np.diff(starts, append=len(baskets.customers))
-
-    found = []
-    for piece in weighted_pieces(sizes, PIECE_ENTRIES):
-        rows = np.repeat(np.arange(len(sizes[piece])), sizes[piece])
-        own = slice(starts[piece.start], starts[piece.start] + len(rows))
-        who, which, affinities = _score_customers(panel, rows, source_of[own], candidate_of[own], baskets.weights[own], n)
-        found.append((baskets.customers[starts[piece][who]], which, affinities))
+    panel = _Panel(patches, baskets.codes)
+    found = [panel.score(piece, n) for piece in baskets.pieces(PIECE_ENTRIES)]
     customers, which, affinities = map(np.concatenate, zip(*found))
-    return pa.table({"customer_id": customers, "stock_code": candidates.take(which), "affinity": affinities})
-
-
-def _assemble_panel(patches: pa.Table) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The source codes, the candidate codes, and the matrix of their similarities."""
-    sources, candidates = patches["sources"].combine_chunks(), patches["candidates"][0].values
-    panel = np.zeros((len(sources.flatten()), len(candidates)))
-    first_row = 0
-    for patch in patches.to_struct_array():
-        panel[first_row:].put(patch["cells"].values.to_numpy(), patch["similarities"].values.to_numpy())
-        first_row += len(patch["sources"])
-    return sources.flatten(), candidates, panel
-
-
-def _score_customers(
-    panel: np.ndarray, rows: np.ndarray, sources: np.ndarray, candidates: np.ndarray, weights: np.ndarray, n: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Score a few customers' entries, given each entry's place among sources and candidates or -1."""
-    bought = ~np.isnan(weights)
-    counted = bought & (sources >= 0)
-    used, places = np.unique(sources[counted], return_inverse=True)
-    matrix = np.zeros((rows[-1] + 1, len(used)))
-    matrix[rows[counted], places] = weights[counted]
-    scores = matrix @ panel[used]
-
-    owned, asked = bought & (candidates >= 0), ~bought & (candidates >= 0)
-    scores[rows[owned], candidates[owned]] = 0
-    keep = _contenders(scores, matrix.sum(axis=1), n)
-    keep[rows[asked], candidates[asked]] = scores[rows[asked], candidates[asked]] > 0
-    who, which = np.nonzero(keep)
-    return who, which, scores[who, which]
+    return pa.table({"customer_id": customers, "stock_code": panel.candidates.take(which), "affinity": affinities})
 
 
 def _contenders(scores: np.ndarray, ceilings: np.ndarray, n: int) -> np.ndarray:
@@ -129,8 +114,9 @@ def _contenders(scores: np.ndarray, ceilings: np.ndarray, n: int) -> np.ndarray:
     No affinity of a row exceeds its ceiling. Of exactly equal scores, the first `n` codes are enough.
     """
     nth = max(0, scores.shape[1] - n)
-    slack = 10.0 ** (1 - RANK_DECIMALS) * np.maximum(ceilings, 1)
-    who, which = np.nonzero(scores > np.maximum(np.partition(scores, nth, axis=1)[:, nth] - slack, 0)[:, None])
+    nth_best = np.partition(scores, nth, axis=1)[:, nth : nth + 1]
+    slack = 10.0 ** (1 - RANK_DECIMALS) * np.maximum(ceilings, 1)[:, None]
+    who, which = np.nonzero(scores > np.maximum(nth_best - slack, 0))
     order = np.lexsort((scores[who, which], who))
     who, which = who[order], which[order]
     early = np.minimum(ranks_in_runs(who), ranks_in_runs(scores[who, which])) < n

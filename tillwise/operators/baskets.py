@@ -1,14 +1,14 @@
 """Many customers' baskets packed into one row, which is cheap to send to several tasks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tillwise.functions.arrays import one_list
+from tillwise.functions.arrays import from_blob, one_list, run_starts, slots_in, to_blob, weighted_pieces
 
-PACKED_SCHEMA = "codes array<string>, customers array<bigint>, slots array<int>, weights array<double>"
+PACKED_SCHEMA = "codes array<string>, customers binary, slots binary, weights binary"
 
 
 @dataclass(frozen=True)
@@ -22,22 +22,35 @@ class Baskets:
 
     @classmethod
     def from_entries(cls, entries: pa.Table) -> "Baskets":
-        """From rows of `customer_id`, `stock_code` and `weight`."""
-        codes = pc.unique(entries["stock_code"]).sort()
-        customers, slots = entries["customer_id"].to_numpy(), slots_in(codes, entries["stock_code"])
+        """From rows of `customer_id`, `stock_code` and `weight`. A null weight becomes NaN."""
+        codes = entries["stock_code"].unique().sort()
+        customers, slots = entries["customer_id"].to_numpy().astype(np.int64), slots_in(codes, entries["stock_code"])
         order = np.lexsort((slots, customers))
         return cls(codes, customers[order], slots[order], entries["weight"].to_numpy()[order])
 
+    @classmethod
+    def empty(cls) -> "Baskets":
+        """No entries at all."""
+        return cls(pa.array([], pa.string()), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0))
+
     @classmethod
     def unpack(cls, row: pa.StructScalar) -> "Baskets":
         """From a row of `PACKED_SCHEMA`."""
-        return cls(row["codes"].values, *(row[name].values.to_numpy() for name in ("customers", "slots", "weights")))
+        customers, slots = from_blob(row["customers"], np.int64), from_blob(row["slots"], np.int32)
+        return cls(row["codes"].values, customers, slots, from_blob(row["weights"]))
 
     def pack(self) -> dict[str, pa.Array]:
         """As the columns of one row of `PACKED_SCHEMA`."""
-        return {name: one_list(values) for name, values in vars(self).items()}
-
-
-def slots_in(codes: pa.Array, wanted: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The place of each wanted code in `codes`, or -1."""
-    return pc.index_in(wanted, value_set=codes).fill_null(-1).to_numpy()
+        return {
+            "codes": one_list(self.codes),
+            "customers": to_blob(self.customers),
+            "slots": to_blob(self.slots),
+            "weights": to_blob(self.weights),
+        }
+
+    def pieces(self, entries: int) -> Iterator["Baskets"]:
+        """Runs of whole baskets with about `entries` entries each."""
+        edges = np.append(run_starts(self.customers), len(self.customers))
+        for piece in weighted_pieces(np.diff(edges), entries):
+            rows = slice(edges[piece.start], edges[piece.stop])
+            yield Baskets(self.codes, self.customers[rows], self.slots[rows], self.weights[rows])

@@ -105,8 +105,9 @@ def features_at(totals: DataFrame, reference_date: datetime) -> DataFrame:
 
 def current_features(totals: DataFrame) -> CustomerFeatures:
     """Features as of one day after the latest purchase. `totals` is read twice, so store it first."""
-    latest, customers, bought = totals.agg(F.max("last_purchase"), F.count_if(_has_features()), F.max("products")).first()
-    if not bought:
+    overview = totals.agg(F.max("last_purchase"), F.count_if(_has_features()), F.max("products"))
+    latest, customers, largest_basket = overview.first()
+    if not largest_basket:
         raise NotEnoughDataError("There are no purchases to build customer features from")
     reference_date = latest and latest + REFERENCE_DATE_OFFSET
     return CustomerFeatures(features_at(totals, reference_date), reference_date, customers)

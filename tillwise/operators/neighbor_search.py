@@ -9,29 +9,27 @@ customers. A listed similarity is always the true one; only a good neighbour can
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.frames import broadcast_if_small, top_per_group
+from tillwise.functions.frames import join_skewed, top_per_group
 from tillwise.functions.numeric import stable_sum
 from tillwise.operators.similarity import best_first
-from tillwise.sources.workspace import materialize
 
 BUYERS_PER_PRODUCT = 24
 PRODUCTS_PER_BUYER = 48
 CANDIDATES_PER_NEIGHBOR = 2
+CANDIDATE_LIST_WIDTH = 5
 _LOTS = 2**32
 
 
 def estimate_neighbors(interactions: DataFrame, n: int) -> DataFrame:
     """Up to `n` neighbours per product, by `rank_no`. `interactions` is read often, so store it first."""
     entries = interactions.where(F.col("quantity") > 0).withColumn("quantity", F.col("quantity").cast("double"))
-    products = materialize(
-        entries.groupBy("stock_code").agg(
-            F.sqrt(F.sum(F.col("quantity") ** 2)).alias("length"), F.count("*").alias("buyers")
-        )
+    products = entries.groupBy("stock_code").agg(
+        F.sqrt(F.sum(F.col("quantity") ** 2)).alias("length"), F.count("*").alias("buyers")
     )
-    shares = entries.join(broadcast_if_small(products, products.count()), "stock_code").select(
+    shares = join_skewed(entries, products, "stock_code").select(
         "customer_id", "stock_code", "buyers", (F.col("quantity") / F.col("length")).alias("share")
     )
-    candidates = materialize(_candidates(shares, CANDIDATES_PER_NEIGHBOR * n))
+    candidates = _candidates(shares, CANDIDATES_PER_NEIGHBOR * n)
     both_ways = F.array(
         F.struct("stock_code", "neighbor"),
         F.struct(F.col("neighbor").alias("stock_code"), F.col("stock_code").alias("neighbor")),
@@ -73,9 +71,11 @@ def _candidates(shares: DataFrame, per_product: int) -> DataFrame:
 
 
 def _exact_cosines(shares: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Look each buyer of the rarer product up in the other. The keys are (customer, product), never hot."""
+    """Look each buyer of a product up in its candidates. Those keys are (customer, product), never hot."""
+    lists = candidates.groupBy("stock_code").agg(F.collect_list("neighbor").alias("candidates"))
     return (
-        shares.join(broadcast_if_small(candidates, candidates.count()), "stock_code")
+        join_skewed(shares, lists, "stock_code", width=CANDIDATE_LIST_WIDTH)
+        .withColumn("neighbor", F.explode("candidates"))
         .join(_as_neighbor(shares), ["customer_id", "neighbor"])
         .groupBy("stock_code", "neighbor")
         .agg(stable_sum(F.col("share") * F.col("neighbor_share")).alias("similarity"))

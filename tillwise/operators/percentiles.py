@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.frames import broadcast_if_small
 from tillwise.functions.numeric import clamp
-from tillwise.sources.workspace import materialize
 
 # A group of up to this many values is no larger than a bracket, and needs none.
 UNBRACKETED_VALUES = 20_000
@@ -33,8 +32,8 @@ def exact_percentiles(
     if largest <= UNBRACKETED_VALUES:
         results = [F.percentile(name, fractions).alias(name) for name in columns]
     else:
-        brackets = materialize(_brackets(values, key, columns, fractions, accuracy=3 * math.isqrt(largest)))
-        values = values.join(broadcast_if_small(brackets, brackets.count() * len(columns)), key)
+        brackets = _brackets(values, key, columns, fractions, accuracy=3 * math.isqrt(largest))
+        values = values.join(broadcast_if_small(brackets, width=len(columns)), key)
         results = [_bracketed_percentiles(name, fractions).alias(name) for name in columns]
     return values.groupBy(key).agg(F.count("*").alias("row_count"), *results)
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import nearest_rows, one_list, sum_rows_by, to_matrix
-from tillwise.functions.frames import task_count
 from tillwise.functions.numeric import stable_sum
+from tillwise.functions.tasks import task_count
 
 TASK_POINTS = (250, 500_000)
 # Up to this many tasks hand their sums back directly; more are first added up by a shuffle.

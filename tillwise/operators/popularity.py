@@ -132,7 +132,8 @@ def segment_lists(interactions: DataFrame, segments: DataFrame, n: int = SEGMENT
         .agg(F.count("*").alias("unique_buyers"))
     )
     score = F.col("unique_buyers") / F.max("unique_buyers").over(Window.partitionBy("cluster_id"))
-    return top_per_group(buyers, ["cluster_id"], _by_buyers(), n).select("cluster_id", "stock_code", score.alias("score"))
+    ranked = top_per_group(buyers, ["cluster_id"], _by_buyers(), n)
+    return ranked.select("cluster_id", "stock_code", score.alias("score"))
 
 
 def segment_offers(customers: DataFrame, lists: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ LOG_SKEW = 1.0
 # Bounds this close, relative to their size, differ by floating-point noise only.
 CONSTANT_RANGE = 1e-12
 SKETCH_ACCURACY = 10_000
+# A value counts as outside its bounds only if that shows at this many decimals.
+DRIFT_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,6 @@ class FeatureScale:
     mean_value: float
     scale_value: float
 
-    def scaled(self) -> Column:
-        """The feature's column, clamped, logged if need be, and standardized."""
-        value = clamp(F.col(self.feature).cast("double"), self.lower_bound, self.upper_bound)
-        return ((F.log1p(value) if self.use_log else value) - self.mean_value) / self.scale_value
-
 
 @dataclass(frozen=True)
 class Scaler:
@@ -54,15 +51,28 @@ class Scaler:
         """The feature names in vector order."""
         return [scale.feature for scale in self.scales]
 
-    def transform(self, features: DataFrame) -> DataFrame:
-        """Replace each feature by its scaled value."""
-        require_columns(features, self.features, "feature table")
-        return features.withColumns({scale.feature: scale.scaled() for scale in self.scales})
+    def parameter(self, name: str) -> Column:
+        """One numeric field of every feature's scale, as a constant vector."""
+        return vector_literal(getattr(scale, name) for scale in self.scales)
 
     def with_vector(self, features: DataFrame) -> DataFrame:
-        """Add the scaled values as one `vector` column, leaving the features as they are."""
+        """Add the clamped, logged and standardized values as one `vector`, leaving the features as they are."""
         require_columns(features, self.features, "feature table")
-        return features.withColumn("vector", F.array(*(scale.scaled() for scale in self.scales)))
+
+        def scaled(value: Column, place: Column) -> Column:
+            lower, upper, use_log, mean, scale = (
+                self.parameter(name)[place]
+                for name in ("lower_bound", "upper_bound", "use_log", "mean_value", "scale_value")
+            )
+            clamped = clamp(value, lower, upper)
+            return (F.when(use_log == 1, F.log1p(clamped)).otherwise(clamped) - mean) / scale
+
+        return features.withColumn("vector", F.transform(F.array(*self.features), scaled))
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Replace each feature by its scaled value."""
+        scaled = {name: F.col("vector")[place] for place, name in enumerate(self.features)}
+        return self.with_vector(features).withColumns(scaled).drop("vector")
 
     def points(self, features: CustomerFeatures) -> Points:
         """The customers as clustering takes them."""
@@ -164,27 +174,25 @@ def scaled_summary(scaled: DataFrame) -> DataFrame:
 
 def feature_drift(features: DataFrame, scaler: Scaler) -> DataFrame:
     """How far customers have moved from a saved scaling. Without drift the mean is 0 and the spread 1."""
-
-    def reading(scale: FeatureScale) -> Column:
-        value = round_half_even(F.col(scale.feature), 6)
-        return F.struct(
-            F.lit(scale.feature).alias("feature"),
-            (value < scale.lower_bound).alias("below"),
-            (value > scale.upper_bound).alias("above"),
-            scale.scaled().alias("scaled"),
-        )
-
-    require_columns(features, scaler.features, "feature table")
+    readings = F.arrays_zip(
+        F.lit(scaler.features).alias("feature"),
+        F.array(*scaler.features).alias("value"),
+        scaler.parameter("lower_bound").alias("lower"),
+        scaler.parameter("upper_bound").alias("upper"),
+        F.col("vector").alias("scaled"),
+    )
+    value = round_half_even(F.col("value"), DRIFT_DECIMALS)
     # A blank reading per feature keeps its row in the report when there are no customers.
     blanks = scaler.to_table(features.sparkSession).select("feature")
     return (
-        features.select(F.inline(F.array(*map(reading, scaler.scales))))
+        scaler.with_vector(features)
+        .select(F.inline(readings))
         .unionByName(blanks, allowMissingColumns=True)
         .groupBy("feature")
         .agg(
             F.count("scaled").alias("customers"),
-            F.count_if("below").alias("below_lower"),
-            F.count_if("above").alias("above_upper"),
+            F.count_if(value < F.col("lower")).alias("below_lower"),
+            F.count_if(value > F.col("upper")).alias("above_upper"),
             F.avg("scaled").alias("scaled_mean"),
             F.stddev_samp("scaled").alias("scaled_stddev"),
         )

@@ -2,36 +2,36 @@
 
 Joining baskets with themselves would shuffle a row for every pair in every basket, and put all
 pairs of a wholesaler in one task. Instead, products are hashed into blocks and customers into
-stripes. A task multiplies two blocks of one stripe into a tile of dot products, whose size is
-fixed; the stripes' tiles are then added up. Only sums leave a task, and the work of the largest
-basket is shared among all tiles.
+stripes; the entries of one stripe and block form a slab. A task multiplies two slabs into a tile
+of dot products, whose size is fixed, and the stripes' tiles are added up in a tree. Only sums leave
+a task, and the work of the largest basket is shared among all tiles.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import concatenated_ranges, one_list, ranks_in_runs, weighted_pieces
-from tillwise.functions.frames import bucket_of, by_task, copy_to_tiles, parallelism, tile_count, top_per_group
-from tillwise.operators.baskets import PACKED_SCHEMA, Baskets, slots_in
+from tillwise.functions.arrays import slots_in
+from tillwise.functions.frames import top_per_group
+from tillwise.functions.tasks import bucket_of, by_task, copy_to_tiles, each_of, parallelism, tile_count
+from tillwise.operators.baskets import PACKED_SCHEMA, Baskets
+from tillwise.operators.tiles import TILE_SCHEMA, Tile
+from tillwise.sources.workspace import materialize
 
 NEIGHBORS = 10
+# Scores are ranked at this many decimals, so that equal ones tie whatever the order of their sums.
+RANK_DECIMALS = 9
+# The fewest products worth a block of their own, and the most that one may have.
 BLOCK_PRODUCTS = (200, 1200)
 SLAB_ENTRIES = 500_000
 TILES_PER_SUM = 8
-# Scores are ranked at this many decimals, so that equal ones tie whatever the order of their sums.
-RANK_DECIMALS = 9
+ASKERS_PER_TASK = 2000
 
-TILE_SCHEMA = (
-    "left_block int, left_codes array<string>, left_squares array<double>, "
-    "right_block int, right_codes array<string>, right_squares array<double>, cells array<int>, dots array<double>"
-)
 _PAIR_SCHEMA = "stock_code string, neighbor string, similarity double"
 
 
@@ -40,116 +40,98 @@ def best_first(score: str, code: str) -> list[Column]:
     return [F.rint(F.col(score) * 10.0**RANK_DECIMALS).desc(), F.col(code).asc()]
 
 
-@dataclass(frozen=True)
-class Tile:
-    """The non-zero dot products between two blocks of products, and each product's sum of squares.
-
-    `cells` are positions in the matrix of left by right codes, counted row by row.
-    """
-
-    left_block: int
-    left_codes: pa.Array
-    left_squares: np.ndarray
-    right_block: int
-    right_codes: pa.Array
-    right_squares: np.ndarray
-    cells: np.ndarray
-    dots: np.ndarray
-
-    @classmethod
-    def unpack(cls, row: pa.StructScalar) -> "Tile":
-        """From a row of `TILE_SCHEMA`."""
-
-        def side(name: str) -> tuple:
-            return row[f"{name}_block"].as_py(), row[f"{name}_codes"].values, row[f"{name}_squares"].values.to_numpy()
-
-        return cls(*side("left"), *side("right"), row["cells"].values.to_numpy(), row["dots"].values.to_numpy())
-
-    def pack(self) -> dict[str, pa.Array]:
-        """As the columns of one row of `TILE_SCHEMA`."""
-        return {
-            name: pa.array([value], pa.int32()) if isinstance(value, int) else one_list(value)
-            for name, value in vars(self).items()
-        }
-
-    def both_ways(self) -> list["Tile"]:
-        """This tile and its mirror image. A tile on the diagonal is its own."""
-        if self.left_block == self.right_block:
-            return [self]
-        rows, columns = np.divmod(self.cells, max(1, len(self.right_codes)))
-        left = (self.left_block, self.left_codes, self.left_squares)
-        right = (self.right_block, self.right_codes, self.right_squares)
-        return [self, Tile(*right, *left, columns * len(self.left_codes) + rows, self.dots)]
-
-    def cosines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, column and similarity of each cell."""
-        rows, columns = np.divmod(self.cells, max(1, len(self.right_codes)))
-        return rows, columns, self.dots / (np.sqrt(self.left_squares)[rows] * np.sqrt(self.right_squares)[columns])
-
-
 @dataclass(frozen=True)
 class ItemSimilarity:
-    """Half of the symmetric matrix, as one row per tile, for about `products` products in `blocks` blocks."""
+    """Half of the symmetric matrix, as one row per `tile`, for `products` products in `blocks` blocks."""
 
     tiles: DataFrame
     blocks: int
     products: int
 
+    def stored(self) -> "ItemSimilarity":
+        """The same, computed once for several uses."""
+        return replace(self, tiles=materialize(self.tiles))
+
+    def map_tiles(self, kernel: Callable[[Tile], Iterable[dict]], schema: str) -> DataFrame:
+        """The rows that `kernel` makes of each tile, which it gives as columns by name."""
+
+        def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    yield from map(pa.record_batch, kernel(Tile.unpack(row)))
+
+        return self.tiles.mapInArrow(each_tile, schema)
+
     def pairs(self) -> DataFrame:
         """Each pair of products that share a buyer once, the smaller `stock_code` first."""
 
-        def one_way(tile: Tile, _: pa.StructScalar) -> Iterator[pa.RecordBatch]:
-            rows, columns, values = tile.cosines()
-            keep = (rows < columns) | (tile.left_block != tile.right_block)
-            yield _pair_rows(tile, rows[keep], columns[keep], values[keep])
+        def one_way(tile: Tile) -> Iterator[dict]:
+            cosines = np.triu(tile.cosines()) if tile.left.block == tile.right.block else tile.cosines()
+            yield _best_pairs(tile.left.codes, tile.right.codes, cosines, len(tile.right.codes))
 
-        return _expand(self.tiles, one_way).select(
+        return self.map_tiles(one_way, _PAIR_SCHEMA).select(
             F.least("stock_code", "neighbor").alias("stock_code"),
             F.greatest("stock_code", "neighbor").alias("neighbor"),
             "similarity",
         )
 
-    def neighbors(self, n: int) -> DataFrame:
+    def neighbors(self, n: int = NEIGHBORS) -> DataFrame:
         """Each product's `n` most similar others, by `rank_no`. A tile passes on only its own best."""
 
-        def best(tile: Tile, _: pa.StructScalar) -> Iterator[pa.RecordBatch]:
-            for side in tile.both_ways():
-                rows, columns, values = side.cosines()
-                order = np.lexsort((columns, -values.round(RANK_DECIMALS), rows))
-                keep = order[ranks_in_runs(rows[order]) < n]
-                yield _pair_rows(side, rows[keep], columns[keep], values[keep])
+        def best(tile: Tile) -> Iterator[dict]:
+            return (_best_pairs(way.left.codes, way.right.codes, way.cosines(), n) for way in tile.both_ways())
 
-        ranked = top_per_group(_expand(self.tiles, best), ["stock_code"], best_first("similarity", "neighbor"), n)
+        candidates = self.map_tiles(best, _PAIR_SCHEMA)
+        ranked = top_per_group(candidates, ["stock_code"], best_first("similarity", "neighbor"), n)
         return ranked.select("stock_code", "rank_no", "neighbor", "similarity")
 
-    def rows_of(self, products: DataFrame) -> DataFrame:
-        """Every neighbour of the given `stock_code`s."""
-
-        def wanted_rows(tile: Tile, row: pa.StructScalar) -> Iterator[pa.RecordBatch]:
-            side = next(side for side in tile.both_ways() if side.left_block == row["block"].as_py())
-            rows, columns, values = side.cosines()
-            keep = np.isin(rows, slots_in(side.left_codes, row["wanted"].values))
-            yield _pair_rows(side, rows[keep], columns[keep], values[keep])
-
-        block = bucket_of("stock_code", self.blocks).alias("block")
-        wanted = products.groupBy(block).agg(F.collect_set("stock_code").alias("wanted"))
-        sides = self.tiles.withColumn("block", F.explode(F.array_distinct(F.array("left_block", "right_block"))))
-        return _expand(sides.join(wanted.hint("shuffle_hash"), "block"), wanted_rows)
-
-
-def _expand(tiles: DataFrame, to_pairs: Callable[[Tile, pa.StructScalar], Iterable[pa.RecordBatch]]) -> DataFrame:
-    def each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield from to_pairs(Tile.unpack(row), row)
+    def unowned_neighbors(self, wanted: DataFrame, owned: DataFrame, n: int, askers: int) -> DataFrame:
+        """For each `customer_id` and `stock_code` in `wanted`, the `n` most similar products not `owned`.
 
-    return tiles.mapInArrow(each_tile, _PAIR_SCHEMA)
+        The questions of the `askers` customers travel to the tiles, a block of products at a time.
+        """
+        stripes, tiles = math.ceil(askers / ASKERS_PER_TASK), tile_count(self.blocks)
+        task = F.col("stripe") * tiles + F.col("tile")
 
+        def per_block(entries: DataFrame, block: str, codes: str) -> DataFrame:
+            grouped = entries.groupBy(F.col("customer_id").alias("asker"), bucket_of("stock_code", self.blocks))
+            return grouped.agg(F.collect_list("stock_code")).toDF("asker", block, codes)
 
-def _pair_rows(tile: Tile, rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"stock_code": tile.left_codes.take(rows), "neighbor": tile.right_codes.take(columns), "similarity": values}
-    )
+        baskets = per_block(owned.join(wanted, "customer_id", "left_semi"), "partner", "owned")
+        questions = (
+            copy_to_tiles(per_block(wanted, "block", "wanted"), self.blocks)
+            .join(baskets, ["asker", "partner"], "left")
+            .withColumn("stripe", bucket_of("asker", stripes))
+            .withColumn("task", task)
+        )
+        copies = self.tiles.withColumn("stripe", each_of(stripes)).withColumn("task", task)
+        grid = by_task(questions, "task", stripes * tiles).cogroup(by_task(copies, "task", stripes * tiles))
+        answers = grid.applyInArrow(lambda asked, tile: _answer(asked, tile, n), f"customer_id bigint, {_PAIR_SCHEMA}")
+        return top_per_group(answers, ["customer_id", "stock_code"], best_first("similarity", "neighbor"), n)
+
+
+def _best_pairs(codes: pa.Array, neighbors: pa.Array, cosines: np.ndarray, n: int) -> dict:
+    """The best `n` positive cells of each row, as columns. `neighbors` are sorted, so ties go by place."""
+    keep, width = cosines > 0, len(neighbors)
+    if n < width:
+        merits = (np.rint(cosines * 10.0**RANK_DECIMALS) + keep) * width - np.arange(width)
+        keep &= merits >= np.partition(merits, width - n, axis=1)[:, [width - n]]
+    rows, columns = np.nonzero(keep)
+    return {"stock_code": codes.take(rows), "neighbor": neighbors.take(columns), "similarity": cosines[rows, columns]}
+
+
+def _answer(questions: pa.Table, packed_tile: pa.Table, n: int) -> pa.Table:
+    if not len(questions):
+        return pa.table({})
+    ways = {way.left.block: (way, way.cosines()) for way in Tile.unpack(packed_tile.to_struct_array()[0]).both_ways()}
+    answers = []
+    for question in questions.to_struct_array():
+        tile, cosines = ways[question["block"].as_py()]
+        wanted, owned = question["wanted"].values, question["owned"].values
+        free = True if owned is None else slots_in(owned, tile.right.codes) < 0
+        pairs = _best_pairs(wanted, tile.right.codes, cosines[slots_in(tile.left.codes, wanted)] * free, n)
+        answers.append(pa.table({"customer_id": pa.repeat(question["asker"], len(pairs["neighbor"])), **pairs}))
+    return pa.concat_tables(answers)
 
 
 def item_similarity(interactions: DataFrame) -> ItemSimilarity:
@@ -157,72 +139,40 @@ def item_similarity(interactions: DataFrame) -> ItemSimilarity:
     entries = interactions.where(F.col("quantity") > 0).select(
         "customer_id", "stock_code", F.col("quantity").cast("double").alias("weight")
     )
-    count, products = entries.agg(F.count("*"), F.count_distinct("stock_code")).first()
+    buyers = entries.groupBy("stock_code").agg(F.count("*").alias("buyers"))
+    products, count, most_buyers = buyers.agg(F.count("*"), F.sum("buyers"), F.max("buyers")).fillna(0).first()
     smallest, largest = BLOCK_PRODUCTS
     to_fill_cores = math.isqrt(2 * parallelism(entries))
     blocks = max(1, math.ceil(products / largest), min(to_fill_cores, math.ceil(products / smallest)))
-    stripes = max(1, math.ceil(count / (blocks * SLAB_ENTRIES)))
+    stripes = max(1, math.ceil((count / blocks + most_buyers) / SLAB_ENTRIES))
 
-    placed = entries.withColumns({"stripe": bucket_of("customer_id", stripes), "block": bucket_of("stock_code", blocks)})
-    slabs = _per_stripe(placed, stripes, "block", blocks, lambda rows: Baskets.from_entries(rows).pack(), PACKED_SCHEMA)
+    places = {"stripe": bucket_of("customer_id", stripes), "block": bucket_of("stock_code", blocks)}
+    slabs = _per_stripe(entries.withColumns(places), stripes, "block", blocks, Baskets.from_entries, PACKED_SCHEMA)
     tiles = _per_stripe(copy_to_tiles(slabs, blocks), stripes, "tile", tile_count(blocks), _multiply, TILE_SCHEMA)
     while stripes > 1:
         stripes = math.ceil(stripes / TILES_PER_SUM)
         regrouped = tiles.withColumn("stripe", F.col("stripe") % stripes)
-        tiles = _per_stripe(regrouped, stripes, "tile", tile_count(blocks), _add_tiles, TILE_SCHEMA)
-    return ItemSimilarity(tiles.drop("stripe", "tile"), blocks, products)
+        tiles = _per_stripe(regrouped, stripes, "tile", tile_count(blocks), _add_up, TILE_SCHEMA)
+    return ItemSimilarity(tiles.drop("stripe"), blocks, products)
 
 
 def _per_stripe(
-    frame: DataFrame, stripes: int, part: str, parts: int, kernel: Callable[[pa.Table], dict], schema: str
+    frame: DataFrame, stripes: int, part: str, parts: int, kernel: Callable[[pa.Table], Baskets | Tile], schema: str
 ) -> DataFrame:
-    """Reduce the rows of each stripe and `part` to one row, in a task of their own."""
+    """Reduce the rows of each stripe and `part` to one packed row, in a task of their own."""
     numbered = frame.withColumn("task", F.col("stripe") * parts + F.col(part))
     return by_task(numbered, "task", stripes * parts).applyInArrow(
-        lambda rows: pa.table({"stripe": rows["stripe"][:1], part: rows[part][:1], **kernel(rows)}),
+        lambda rows: pa.table({"stripe": rows["stripe"][:1], part: rows[part][:1], **kernel(rows).pack()}),
         f"stripe int, {part} int, {schema}",
     )
 
 
-def _multiply(slabs: pa.Table) -> dict[str, pa.Array]:
+def _multiply(slabs: pa.Table) -> Tile:
     """One stripe's share of a tile. A block that the stripe did not buy from has no slab."""
     by_block = {row["block"].as_py(): Baskets.unpack(row) for row in slabs.to_struct_array()}
-    nothing = Baskets(pa.array([], pa.string()), np.zeros(0, int), np.zeros(0, int), np.zeros(0))
-    blocks = sorted((slabs["block"][0].as_py(), slabs["partner"][0].as_py()))
-    left, right = (by_block.get(block, nothing) for block in blocks)
-
-    dots = np.zeros(len(left.codes) * len(right.codes))
-    starts = np.searchsorted(right.customers, left.customers)
-    lengths = np.searchsorted(right.customers, left.customers, side="right") - starts
-    for piece in weighted_pieces(lengths):
-        others = concatenated_ranges(starts[piece], lengths[piece])
-        cells = np.repeat(left.slots[piece].astype(int) * len(right.codes), lengths[piece]) + right.slots[others]
-        np.add.at(dots, cells, np.repeat(left.weights[piece], lengths[piece]) * right.weights[others])
-    if left is right:
-        dots[:: len(left.codes) + 1] = 0
-
-    def side(block: int, baskets: Baskets) -> tuple:
-        return block, baskets.codes, np.bincount(baskets.slots, baskets.weights**2).astype(float)
-
-    return _sparse_tile(side(blocks[0], left), side(blocks[1], right), dots)
-
-
-def _add_tiles(rows: pa.Table) -> dict[str, pa.Array]:
-    """The sum of several stripes' shares of a tile, each of which knows only the products it met."""
-    shares = [Tile.unpack(row) for row in rows.to_struct_array()]
-    left_codes, right_codes = (pc.list_flatten(rows[name]).unique().sort() for name in ("left_codes", "right_codes"))
-    left_squares, right_squares = np.zeros(len(left_codes)), np.zeros(len(right_codes))
-    dots = np.zeros((len(left_codes), len(right_codes)))
-    for share in shares:
-        left, right = slots_in(left_codes, share.left_codes), slots_in(right_codes, share.right_codes)
-        left_squares[left] += share.left_squares
-        right_squares[right] += share.right_squares
-        own_rows, own_columns = np.divmod(share.cells, max(1, len(right)))
-        dots[left[own_rows], right[own_columns]] += share.dots
-    left_side = (shares[0].left_block, left_codes, left_squares)
-    return _sparse_tile(left_side, (shares[0].right_block, right_codes, right_squares), dots.ravel())
-
-
-def _sparse_tile(left: tuple, right: tuple, dots: np.ndarray) -> dict[str, pa.Array]:
-    cells = np.flatnonzero(dots).astype(np.int32)
-    return Tile(*left, *right, cells, dots[cells]).pack()
+    left, right = sorted((slabs["block"][0].as_py(), slabs["partner"][0].as_py()))
+    return Tile.multiply(left, by_block.get(left, Baskets.empty()), right, by_block.get(right, Baskets.empty()))
+
+
+def _add_up(shares: pa.Table) -> Tile:
+    return Tile.total([Tile.unpack(row) for row in shares.to_struct_array()])

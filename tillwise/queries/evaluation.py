@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.lines import is_purchase
 from tillwise.operators import evaluation
 from tillwise.operators.cleaning import flag_lines, valid_lines
+from tillwise.plans.split import write_split
 from tillwise.queries.ledger import PURCHASES_SQL
 from tillwise.queries.recommendations import ledger_purchases, recommender_sql
 from tillwise.sources.shop import Shop
@@ -39,18 +40,17 @@ votes AS (SELECT own.customer_id, neighbor AS stock_code, similarity
           QUALIFY row_number() OVER (PARTITION BY own.customer_id, own.stock_code
                                      ORDER BY round(similarity, 9) DESC, neighbor) <= 10),
 offers AS (SELECT customer_id,
-                  row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, stock_code)::INT AS rank_no,
-                  stock_code, score, found IS NOT NULL AS is_hit
+                  row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, stock_code)::INT
+                      AS rank_no, stock_code, score, found IS NOT NULL AS is_hit
            FROM (SELECT customer_id, stock_code, sum(similarity) AS score FROM votes GROUP BY ALL)
            LEFT JOIN truth USING (customer_id, stock_code) QUALIFY rank_no <= 5)"""
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training and the test purchases as two tables, and describe each."""
-    split_time, folder = _split_time(spark, data_dir), new_folder(spark, "split")
-    split = evaluation.split_purchases(ledger_purchases(spark, data_dir), split_time)
-    split.write.partitionBy("split_name").parquet(folder)
-    return evaluation.split_summary(spark.read.schema(split.schema).parquet(folder), split_time)
+    split_time = _split_time(spark, data_dir)
+    tables = write_split(ledger_purchases(spark, data_dir), split_time, new_folder(spark, "split"))
+    return evaluation.split_summary(tables.read("train", "test"), split_time)
 
 
 TEMPORAL_SPLIT_SQL = f"""
@@ -86,7 +86,8 @@ EVALUATE_RECOMMENDER_SQL = f"""{EVALUATION_TABLES_SQL},
 counts AS (SELECT (SELECT max(split_time) FROM later) AS split_time, (SELECT count(*) FROM purchases) AS train_rows,
                   (SELECT count(*) FROM later) AS test_rows, (SELECT count(*) FROM evaluated) AS evaluated_customers,
                   (SELECT count(*) FROM names) AS training_products,
-                  count(DISTINCT customer_id) FILTER (is_hit) AS hits, count(DISTINCT stock_code) AS recommended_products
+                  count(DISTINCT customer_id) FILTER (is_hit) AS hits,
+                  count(DISTINCT stock_code) AS recommended_products
            FROM offers)
 SELECT split_time, train_rows, test_rows, evaluated_customers, hits,
        coalesce(hits / nullif(evaluated_customers, 0), 0) AS hit_rate, recommended_products, training_products,

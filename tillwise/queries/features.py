@@ -12,6 +12,7 @@ from tillwise.sources.model_store import load_model
 from tillwise.sources.shop import Shop
 
 EIGHT_FEATURES = ", ".join(FEATURES)
+DAY_AFTER_LAST_PURCHASE = "max(invoice_date) FILTER (kind = 'purchase') OVER () + INTERVAL 1 DAY"
 
 
 def ledger_features(spark: SparkSession, data_dir: str) -> features.CustomerFeatures:
@@ -42,7 +43,7 @@ def features_as_of_sql(lines: str) -> str:
     WHERE frequency > 0 AND last_time IS NOT NULL"""
 
 
-def features_sql(lines: str, as_of: str = "max(invoice_date) FILTER (kind = 'purchase') OVER () + INTERVAL 1 DAY") -> str:
+def features_sql(lines: str, as_of: str = DAY_AFTER_LAST_PURCHASE) -> str:
     """The features per customer of cleaned lines, by default as of one day after their latest purchase."""
     return f"SELECT * EXCLUDE (as_of) FROM ({features_as_of_sql(f'SELECT *, {as_of} AS as_of FROM ({lines})')})"
 
@@ -50,7 +51,7 @@ def features_sql(lines: str, as_of: str = "max(invoice_date) FILTER (kind = 'pur
 def feature_values_sql(table: str) -> str:
     """A table's feature columns as rows of `feature` and `value`."""
     doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURES)
-    return f"SELECT * FROM (SELECT * REPLACE ({doubles}) FROM ({table})) UNPIVOT (value FOR feature IN ({EIGHT_FEATURES}))"
+    return f"FROM (SELECT * REPLACE ({doubles}) FROM ({table})) UNPIVOT (value FOR feature IN ({EIGHT_FEATURES}))"
 
 
 def scaled_values_sql(table: str, parameters: str) -> str:

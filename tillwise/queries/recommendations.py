@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.functions.frames import in_parallel
+from tillwise.functions.tasks import in_parallel
 from tillwise.operators import popularity, recommend, similarity
 from tillwise.operators.cleaning import clean_purchases
 from tillwise.operators.neighbor_search import estimate_neighbors
@@ -114,7 +114,7 @@ ITEM_SIMILARITY_SQL = f"{RECOMMENDER_TABLES_SQL} SELECT * FROM cosines WHERE sto
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ten most similar products."""
-    return similarity.item_similarity(materialize(interactions(spark, data_dir))).neighbors(similarity.NEIGHBORS)
+    return similarity.item_similarity(materialize(interactions(spark, data_dir))).neighbors()
 
 
 ITEM_NEIGHBORS_SQL = f"{RECOMMENDER_TABLES_SQL} SELECT * FROM neighbors"
@@ -187,11 +187,29 @@ def hybrid_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFra
     return ranked.select("customer_id", "rank_no", "stock_code", "score")
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hybrid recommendation, the purchase behind it: what to print after "because you bought"."""
+    bought = materialize(interactions(spark, data_dir))
+    cosines = similarity.item_similarity(bought).stored()
+    ranked = recommend.hybrid_recommendations(bought, Shop(spark, data_dir).segments(), similarity=cosines)
+    return recommend.explain_recommendations(ranked, bought, cosines)
+
+
+RECOMMENDATION_REASONS_SQL = f"""{RECOMMENDER_TABLES_SQL},
+reasons AS (SELECT customer_id, neighbor AS stock_code, baskets.stock_code AS because_of,
+                   similarity * ln(1 + quantity) AS contribution
+            FROM baskets JOIN cosines USING (stock_code) WHERE quantity > 0)
+SELECT customer_id, rank_no, stock_code, first(because_of ORDER BY round(contribution, 9) DESC, because_of)
+           AS because_of, max(contribution) / sum(contribution) AS affinity_share
+FROM hybrid LEFT JOIN reasons USING (customer_id, stock_code) GROUP BY ALL"""
+
+
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every request: personal for listed customers, the bestsellers for anyone else."""
     shop = Shop(spark, data_dir)
     requests = shop.requests()
-    return prepare_answers(ledger_history(spark, data_dir), shop.segments(), requests.select("customer_id")).answer(requests)
+    book = prepare_answers(ledger_history(spark, data_dir), shop.segments(), requests.select("customer_id"))
+    return book.answer(requests)
 
 
 RECOMMEND_PRODUCTS_SQL = f"""{RECOMMENDER_TABLES_SQL},
@@ -210,12 +228,9 @@ def recommend_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_to_newcomers(shop.ledger_and_feed(), model, history, shop.segments())
 
 
-RECOMMEND_NEW_CUSTOMERS_SQL = (
-    recommender_sql(
-        PURCHASES_SQL,
-        customers=f"FROM ({RESCORE_CUSTOMERS_SQL}) ANTI JOIN stored_segments USING (customer_id)",
-        baskets=f"""SELECT customer_id, stock_code, coalesce(sum(quantity), 0) AS quantity
-                    FROM ({CLEAN_HISTORY_SQL}) WHERE kind = 'purchase' GROUP BY ALL""",
-    )
-    + "SELECT customer_id, cluster_id, rank_no, stock_code, description, score FROM hybrid JOIN served USING (customer_id)"
-)
+NEWCOMERS_SQL = f"FROM ({RESCORE_CUSTOMERS_SQL}) ANTI JOIN stored_segments USING (customer_id)"
+HISTORY_BASKETS_SQL = f"""
+SELECT customer_id, stock_code, coalesce(sum(quantity), 0) AS quantity
+FROM ({CLEAN_HISTORY_SQL}) WHERE kind = 'purchase' GROUP BY ALL"""
+RECOMMEND_NEW_CUSTOMERS_SQL = f"""{recommender_sql(PURCHASES_SQL, NEWCOMERS_SQL, HISTORY_BASKETS_SQL)}
+SELECT customer_id, cluster_id, rank_no, stock_code, description, score FROM hybrid JOIN served USING (customer_id)"""

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from tillwise.functions.frames import broadcast_if_small
 from tillwise.sources.workspace import materialize
 
-CSV_FILES = "*.csv"
-
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 FIELD_PATTERN = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 RECORD_PATTERN = rf"^{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
@@ -26,7 +24,7 @@ _SPLIT = ["file_name", "split"]
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the CSV files in `folder`; see `assemble_records`."""
-    return assemble_records(_with_origin(spark.read.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES)))
+    return assemble_records(_with_origin(spark.read.text(folder, lineSep="\n")))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,7 +32,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, lineSep="\n", pathGlobFilter=CSV_FILES))
+    return _with_origin(reader.text(folder, lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -47,12 +45,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def assemble_records(lines: DataFrame) -> DataFrame:
     """From lines in the order read: `file_name`, `record_text`, and its first line's number as `record_no`."""
     numbered = _number_lines(materialize(lines.withColumn("place", F.monotonically_increasing_id())))
-    spans = materialize(
-        _multi_line_spans(numbered).select(
-            "file_name", "record_no", F.explode(F.sequence("record_no", "last_line_no")).alias("line_no")
-        )
-    )
-    spans, key = broadcast_if_small(spans, spans.count()), ["file_name", "line_no"]
+    covered, key = F.explode(F.sequence("record_no", "last_line_no")).alias("line_no"), ["file_name", "line_no"]
+    spans = broadcast_if_small(_multi_line_spans(numbered).select("file_name", "record_no", covered))
     records = _join_lines(numbered.join(spans, key)).union(numbered.join(spans, key, "left_anti").select(*key, "line"))
     text = F.col("record_text")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -76,8 +70,8 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     """Count lines through each file from 0, by adding up the lengths of its earlier splits."""
     splits = lines.groupBy(*_SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("length"))
     lines_before = F.sum("length").over(Window.partitionBy("file_name").orderBy("split")) - F.col("length")
-    shifts = materialize(splits.select(*_SPLIT, (lines_before - F.col("first_place")).alias("shift")))
-    shifted = lines.join(broadcast_if_small(shifts, shifts.count()), _SPLIT)
+    shifts = splits.select(*_SPLIT, (lines_before - F.col("first_place")).alias("shift"))
+    shifted = lines.join(broadcast_if_small(shifts), _SPLIT)
     return shifted.select(*_SPLIT, (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
@@ -94,7 +88,7 @@ def _multi_line_spans(lines: DataFrame) -> DataFrame:
     mark = F.struct("line_no", "closes")
     marks = (
         lines.where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
-        .select(*_SPLIT, "line_no", line.rlike(_OPENS_RECORD).alias("opens"), line.rlike(_CLOSES_RECORD).alias("closes"))
+        .withColumns({"opens": line.rlike(_OPENS_RECORD), "closes": line.rlike(_CLOSES_RECORD)})
         .withColumns({"nth": F.row_number().over(in_split), "next": F.lead(mark).over(in_split)})
         .withColumn("phase", F.last(F.when(~(opens & closes), F.col("nth") + opens.cast("int")), True).over(in_split))
     )

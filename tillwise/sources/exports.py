@@ -39,7 +39,8 @@ def _fields(text: Column) -> Column:
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({FIELD_PATTERN})"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(text.rlike(RECORD_PATTERN), F.transform(quoted, unquote))
+    without_quotes = F.when(~text.contains('"'), F.split(text, ","))
+    return without_quotes.when(text.rlike(RECORD_PATTERN), F.transform(quoted, unquote))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -113,12 +114,12 @@ def parse_exports(records: DataFrame) -> DataFrame:
             if kind != "string"
         ),
     )
-    outcome = F.when(F.col("record_no") == 0, "header").when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
+    outcome = F.when(F.col("record_no") == 0, "header").when(F.col("reason").isNull(), "loaded")
     return typed.withColumn("reason", reason).select(
         "file_name",
         "record_no",
         "record_text",
-        outcome.alias("outcome"),
+        outcome.otherwise("quarantined").alias("outcome"),
         "reason",
         *LEDGER_TYPES,
         F.map_from_arrays("extra_names", F.transform("extra_places", field)).alias("extra_columns"),

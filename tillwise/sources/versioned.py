@@ -13,7 +13,7 @@ has one writer at a time. Removing superseded versions is left to the storage's
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,19 +46,17 @@ class VersionedFolder:
 
     def versions(self, until: int | None = None) -> list[Version]:
         """The latest whole version and the changes after it, as of version number `until`."""
-        markers = self._hadoop_path(f"{self.path}/{MARKERS}")
-        listing = self._files.listStatus(markers) if self._files.exists(markers) else []
-        live: list[Version] = []
-        for marker in sorted(status.getPath().getName() for status in listing):
-            name, kind = marker.split(".")
-            version = Version(int(name[1 : name.index("-")]), f"{self.path}/{name}", kind == "whole")
+        live = []
+        for version in self._newest_first():
             if until is None or version.number <= until:
-                live = [version] if version.whole else [*live, version]
-        return live
+                live.append(version)
+                if version.whole:
+                    break
+        return live[::-1]
 
     def number(self) -> int:
         """The number of the latest version; 0 if nothing has been committed."""
-        return max((version.number for version in self.versions()), default=0)
+        return next((version.number for version in self._newest_first()), 0)
 
     def current(self) -> str:
         """The path of the latest version."""
@@ -72,6 +70,12 @@ class VersionedFolder:
         self._files.create(self._hadoop_path(marker), False).close()
         return f"{self.path}/{name}"
 
+    def _newest_first(self) -> Iterator[Version]:
+        by_name = self._files.globStatus(self._hadoop_path(f"{self.path}/{MARKERS}/v*")) or []
+        for marker in reversed(by_name):
+            name, kind = marker.getPath().getName().split(".")
+            yield Version(int(name[1 : name.index("-")]), f"{self.path}/{name}", kind == "whole")
+
     def _existing(self, until: int | None = None) -> list[Version]:
         versions = self.versions(until)
         if not versions:
