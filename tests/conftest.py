@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Europe/London",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

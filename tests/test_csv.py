@@ -7,9 +7,11 @@ import random
 import pytest
 
 from tests.odd_shop import HEADER
-from tests.support import rows, write_exports
+from tests.support import line, rows, write_exports
+from tillwise.errors import DirtyLedgerError, MissingColumnsError
 from tillwise.plans.ingest import ingest_folder
 from tillwise.sources.csv_records import read_records
+from tillwise.sources.exports import read_ledger_csv
 
 
 @pytest.fixture
@@ -50,7 +52,7 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path, tiny_splits):
 
 def test_ingest_accounts_for_every_file_and_record(spark, tmp_path):
     files = {
-        "till 1+2 é.csv": [f"﻿Till,{HEADER}\r", 'T1,1,007,"A\r\nB",2.0,2024-01-01 10:00:00,1e1,1.7e1,Veldmark\r'],
+        "till 1+2 é.csv": [f"\ufeffTill,{HEADER}\r", 'T1,1,007,"A\r\nB",2.0,2024-01-01 10:00:00,1e1,1.7e1,Veldmark\r'],
         "faulty.csv": [HEADER, "", "2,1,X,6 pcs", '3,1,"X', "4,1,X,1,,1,1,V,more", "5,1,X,1,,1d", "6,1,X,1,,1,1e-1"],
         "refused.csv": ["Invoice,StockCode,Description,Quantity,InvoiceDate,Customer ID", "7,1,X,1,,1"],
         ".still-uploading": ["not yet an export"],
@@ -67,3 +69,13 @@ def test_ingest_accounts_for_every_file_and_record(spark, tmp_path):
         ("faulty.csv", 6, "6,1,X,1,,1,1e-1", "unreadable_customer_id"),
     ]
     assert rows(store.read("refused_files")) == [("refused.csv", ["Price", "Country"], 1)]
+
+
+def test_reading_a_ledger_directly_sets_nothing_aside(spark, tmp_path):
+    sound = [HEADER, "1001,10001,MUG,1,2024-01-01 12:00:00,5.00,1.0,Veldmark"]
+    write_exports(tmp_path, {"sound.csv": sound, "faulty.csv": [*sound, "1,1,X,many"], "short.csv": [HEADER[:-8]]})
+    assert rows(read_ledger_csv(spark, f"{tmp_path}/sound.csv")) == [line()]
+    with pytest.raises(DirtyLedgerError, match="line 3: unreadable_quantity"):
+        read_ledger_csv(spark, f"{tmp_path}/faulty.csv")
+    with pytest.raises(MissingColumnsError, match="short.csv lacks required columns: Country"):
+        read_ledger_csv(spark, str(tmp_path))

@@ -1,5 +1,8 @@
 """Streams give the batch result however their input is cut up, and survive being stopped."""
 
+import os
+from datetime import datetime
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -94,13 +97,15 @@ def test_answers(spark, odd_shop_dir, tmp_path, arrivals):
     assert_same_table(log.read("answers").toArrow(), run_sql(RECOMMEND_PRODUCTS_SQL, odd_shop_dir))
 
 
-def test_csv_files(spark, odd_shop_dir, tmp_path):
+def test_csv_files_even_if_dated_long_before_the_ones_already_seen(spark, odd_shop_dir, tmp_path):
+    def deliver(part):
+        files = dict(list(EXPORTS.items())[part::3])
+        write_exports(tmp_path / "in", files)
+        for name in files:
+            os.utime(tmp_path / "in" / name, (0, datetime(2024 - part, 1, 1).timestamp()))
+
     store = raw_store(spark, f"{tmp_path}/out")
-    run_with_stops(
-        lambda part: write_exports(tmp_path / "in", dict(list(EXPORTS.items())[part::3])),
-        lambda: ledger.ingest_stream(f"{tmp_path}/in", store),
-        store,
-    )
+    run_with_stops(deliver, lambda: ledger.ingest_stream(f"{tmp_path}/in", store), store)
     assert_same_table(store.read("ledger").drop("extra_columns").toArrow(), run_sql(LOADED_EXPORTS_SQL, odd_shop_dir))
     assert rows(store.read("refused_files"), "file_name") == [("blank header.csv",), ("misspelt.csv",)]
     assert store.read("quarantine").count() == 6

@@ -20,12 +20,13 @@ from tillwise.plans.analysis import run_analysis
 from tillwise.plans.clean import CleanLedger, merge_feed, write_clean_ledger
 from tillwise.plans.ingest import ingest_folder, raw_store
 from tillwise.plans.segmentation import Settings
-from tillwise.schema import FEED_TYPES, REQUEST_TYPES, ddl
+from tillwise.schema import FEED_TYPES, REQUEST_TYPES
 from tillwise.session import build_session
+from tillwise.sources.arrivals import file_stream
 from tillwise.sources.model_store import load_model
 from tillwise.sources.versioned import KeyedTable, TableSet
 from tillwise.streaming.customers import assignment_stream
-from tillwise.streaming.ledger import audit_stream, clean_stream, daily_audit_table
+from tillwise.streaming.ledger import audit_stream, clean_stream, daily_audit_table, ingest_stream
 from tillwise.streaming.products import answer_log, answer_stream
 
 # The options that commands take, by the name of their keyword argument.
@@ -46,6 +47,11 @@ def ingest(spark: SparkSession, csv_folder: str, output: str) -> None:
     print(f"ledger: {store.current()}/table=ledger")
 
 
+def watch(spark: SparkSession, csv_folder: str, output: str, *, interval: str | None) -> None:
+    """Add each CSV export that lands in a folder to a raw ledger, once."""
+    ingest_stream(csv_folder, raw_store(spark, output), interval).awaitTermination()
+
+
 def audit(spark: SparkSession, ledger: str, *, date_format: str | None) -> None:
     """Print the audit and the cleaning report of a raw ledger as JSON."""
     raw = _read_ledger(spark, ledger, date_format)
@@ -112,7 +118,7 @@ def score(spark: SparkSession, ledger: str, model: str, output: str, *, date_for
 
 def follow(spark: SparkSession, feed_folder: str, model: str, output: str, *, interval: str | None) -> None:
     """Stream a feed into OUTPUT/ledger, OUTPUT/daily_audit and OUTPUT/assignments."""
-    feed = spark.readStream.schema(ddl(FEED_TYPES)).parquet(feed_folder)
+    feed = file_stream(spark, FEED_TYPES).parquet(feed_folder)
     assignments = KeyedTable(spark, f"{output}/assignments", ["customer_id"])
     running = [
         assignment_stream(feed, load_model(spark, model), assignments, interval),
@@ -129,11 +135,11 @@ def recommend(
     """Answer each recommendation request that lands in a folder, once."""
     history = purchase_history(cleaning.clean_purchases(spark.read.parquet(ledger)))
     book = prepare_answers(history, spark.read.parquet(segments).select("customer_id", "cluster_id"))
-    requests = spark.readStream.schema(ddl(REQUEST_TYPES)).parquet(request_folder)
+    requests = file_stream(spark, REQUEST_TYPES).parquet(request_folder)
     answer_stream(requests, book, answer_log(spark, output), interval).awaitTermination()
 
 
-COMMANDS = (ingest, audit, validate, clean, update, segment, analyze, score, follow, recommend)
+COMMANDS = (ingest, watch, audit, validate, clean, update, segment, analyze, score, follow, recommend)
 
 
 def _read_ledger(spark: SparkSession, path: str, date_format: str | None) -> DataFrame:

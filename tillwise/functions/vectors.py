@@ -1,4 +1,7 @@
-"""Column expressions over `array<double>` vectors."""
+"""Column expressions over short `array<double>` vectors.
+
+Sums are written out term by term, which Spark evaluates several times faster than `aggregate`.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -11,28 +14,24 @@ def vector_literal(values: Iterable[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product."""
-    return _total(F.zip_with(left, right, lambda x, y: x * y))
+def dot(vector: Column, weights: Iterable[float]) -> Column:
+    """The dot product with constant weights."""
+    return sum(vector[place] * float(weight) for place, weight in enumerate(weights))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
+def squared_distance(left: Column, right: Column, dimensions: int) -> Column:
     """The squared Euclidean distance."""
-    return _total(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
+    gaps = (left[place] - right[place] for place in range(dimensions))
+    return sum(gap * gap for gap in gaps)
 
 
-def nearest_centre(vector: str, centres: Mapping[int, Sequence[float]]) -> Column:
+def nearest_centre(vector: Column, centres: Mapping[int, Sequence[float]]) -> Column:
     """A struct of the `squared_distance` to the nearest centre and its `cluster_id`, lowest on a tie."""
-    cluster_ids = F.expr(f"array({', '.join(f'{int(cluster_id)}L' for cluster_id in centres)})")
-    choices = F.zip_with(
-        F.array(*map(vector_literal, centres.values())),
-        cluster_ids,
-        lambda centre, cluster_id: F.struct(
-            squared_distance(vector, centre).alias("squared_distance"), cluster_id.alias("cluster_id")
-        ),
-    )
-    return F.array_min(choices)
+    (dimensions,) = {len(centre) for centre in centres.values()}
+
+    def choice(centre: Column, cluster_id: Column) -> Column:
+        distance = squared_distance(vector, centre, dimensions)
+        return F.struct(distance.alias("squared_distance"), cluster_id.alias("cluster_id"))
+
+    cluster_ids = F.lit(list(centres)).cast("array<bigint>")
+    return F.array_min(F.zip_with(F.array(*map(vector_literal, centres.values())), cluster_ids, choice))

@@ -18,7 +18,7 @@ from tillwise.errors import NotEnoughDataError
 from tillwise.functions.arrays import nearest_rows, sum_rows_by, to_lists, to_matrix
 from tillwise.functions.vectors import nearest_centre
 from tillwise.operators.points import OrderedPoints, Points, means_or
-from tillwise.operators.seeding import plus_plus, settle
+from tillwise.operators.seeding import starting_centres
 
 DEFAULT_SEED = 42
 STARTS = 10
@@ -27,7 +27,7 @@ MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 SUMMARIES = 512
 # A start is given up once it trails the best of its k by more than this many of its latest gains.
-PATIENCE = 20
+PATIENCE = 10
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -93,12 +93,10 @@ def fit_kmeans(
         raise NotEnoughDataError(f"{len(pivots)} distinct customer vectors are too few for {ks[-1]} clusters")
     with points.cached() as cached:
         summaries, weights = cached.summarize(pivots)
-        seeds = (
-            plus_plus(summaries, weights, k, np.random.default_rng([abs(seed), k, start]))
-            for k in ks
-            for start in range(starts)
-        )
-        running = [settle(summaries, weights, centres, MAX_ITERATIONS) for centres in seeds]
+        running = []
+        for k in ks:
+            rng = np.random.default_rng([abs(seed), k])
+            running.extend(starting_centres(summaries, weights, k, starts, max_iterations, rng))
         best = _race(cached, running, pivots, max_iterations)
     return {k: Fit(dict(enumerate(sorted(best[k].centres.tolist()))), best[k].inertia) for k in ks}
 
@@ -149,7 +147,8 @@ def refit_kmeans(points: Points, start: Centres, max_iterations: int = MAX_ITERA
 
 def assign_clusters(vectors: DataFrame, centres: Centres) -> DataFrame:
     """Add the `cluster_id` of the centre nearest to `vector`, and the `distance` to it. No shuffle."""
-    nearest = vectors.select("*", F.inline(F.array(nearest_centre("vector", centres))))
+    # Behind a generator, a later filter on the cluster cannot be pushed down to repeat the whole search.
+    nearest = vectors.select("*", F.inline(F.array(nearest_centre(F.col("vector"), centres))))
     return nearest.select(*vectors.columns, "cluster_id", F.sqrt("squared_distance").alias("distance"))
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.frames import join_skewed, top_per_group
 from tillwise.functions.numeric import stable_sum
 from tillwise.operators.similarity import best_first
+from tillwise.sources.workspace import materialize
 
 BUYERS_PER_PRODUCT = 24
 PRODUCTS_PER_BUYER = 48
 CANDIDATES_PER_NEIGHBOR = 2
-CANDIDATE_LIST_WIDTH = 5
+_CANDIDATE_LIST_WIDTH = 5
 _LOTS = 2**32
 
 
@@ -41,7 +42,7 @@ def estimate_neighbors(interactions: DataFrame, n: int) -> DataFrame:
 
 def _as_neighbor(shares: DataFrame) -> DataFrame:
     renamed = {"stock_code": "neighbor", "buyers": "neighbor_buyers", "share": "neighbor_share"}
-    return shares.withColumnsRenamed(renamed).drop("rank_no")
+    return shares.withColumnsRenamed(renamed)
 
 
 def _candidates(shares: DataFrame, per_product: int) -> DataFrame:
@@ -52,10 +53,10 @@ def _candidates(shares: DataFrame, per_product: int) -> DataFrame:
     """
     lot = F.pmod(F.xxhash64("customer_id", "stock_code"), F.lit(_LOTS)) + 1
     priority = F.col("share") ** 2 / lot
-    buyers = top_per_group(shares, ["stock_code"], [priority.desc(), "customer_id"], BUYERS_PER_PRODUCT)
-    favourites = top_per_group(shares, ["customer_id"], [F.desc("share"), "stock_code"], PRODUCTS_PER_BUYER)
+    buyers = materialize(top_per_group(shares, ["stock_code"], [priority.desc(), "customer_id"], BUYERS_PER_PRODUCT))
     evidence = (
-        buyers.join(_as_neighbor(favourites), "customer_id")
+        join_skewed(buyers, _favourites(shares, buyers), "customer_id", width=PRODUCTS_PER_BUYER // 2)
+        .select("*", F.inline("favourites"))
         .where(F.col("stock_code") != F.col("neighbor"))
         .groupBy("stock_code", "neighbor", "buyers", "neighbor_buyers")
         .agg(F.sum(F.col("share") * F.col("neighbor_share")).alias("evidence"))
@@ -70,11 +71,19 @@ def _candidates(shares: DataFrame, per_product: int) -> DataFrame:
     return best.select(sides[0]["code"].alias("stock_code"), sides[1]["code"].alias("neighbor")).distinct()
 
 
+def _favourites(shares: DataFrame, buyers: DataFrame) -> DataFrame:
+    """For each drawn buyer, a list of the products in which their share is largest."""
+    theirs = shares.join(buyers, "customer_id", "left_semi")
+    top = top_per_group(theirs, ["customer_id"], [F.desc("share"), "stock_code"], PRODUCTS_PER_BUYER)
+    favourite = F.struct("neighbor", "neighbor_buyers", "neighbor_share")
+    return _as_neighbor(top).groupBy("customer_id").agg(F.collect_list(favourite).alias("favourites"))
+
+
 def _exact_cosines(shares: DataFrame, candidates: DataFrame) -> DataFrame:
     """Look each buyer of a product up in its candidates. Those keys are (customer, product), never hot."""
     lists = candidates.groupBy("stock_code").agg(F.collect_list("neighbor").alias("candidates"))
     return (
-        join_skewed(shares, lists, "stock_code", width=CANDIDATE_LIST_WIDTH)
+        join_skewed(shares, lists, "stock_code", width=_CANDIDATE_LIST_WIDTH)
         .withColumn("neighbor", F.explode("candidates"))
         .join(_as_neighbor(shares), ["customer_id", "neighbor"])
         .groupBy("stock_code", "neighbor")

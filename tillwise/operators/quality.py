@@ -73,7 +73,7 @@ def compactness(labelled: DataFrame, groupings: list[Grouping]) -> list[Compactn
     spreads = (
         memberships(labelled)
         .join(F.broadcast(centres), ["grouping", "cluster_id"])
-        .select("grouping", "cluster_id", F.explode(F.array(squared_distance("vector", "centre"))).alias("square"))
+        .withColumn("square", squared_distance(F.col("vector"), F.col("centre"), len(FEATURES)))
         .groupBy("grouping", "cluster_id")
         .agg(stable_sum(F.col("square")).alias("inertia"), stable_mean(F.sqrt("square")).alias("radius"))
     )

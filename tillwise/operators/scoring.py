@@ -23,13 +23,15 @@ class SegmentModel:
     personas: Mapping[int, str]
     seed: int | None = None
 
+    def with_persona(self, assigned: DataFrame) -> DataFrame:
+        """Add the `persona` of each row's `cluster_id`."""
+        cluster_ids = F.lit(list(self.personas)).cast("array<bigint>")
+        persona_of = F.map_from_arrays(cluster_ids, F.lit(list(self.personas.values())))
+        return assigned.withColumn("persona", persona_of[F.col("cluster_id")])
+
     def score_features(self, features: DataFrame) -> DataFrame:
         """Add the scaled `vector`, the nearest `cluster_id`, the `distance` to it and its `persona`."""
-        persona_of = F.map_from_arrays(
-            F.lit(list(self.personas)).cast("array<bigint>"), F.lit(list(self.personas.values()))
-        )
-        assigned = assign_clusters(self.scaler.with_vector(features), self.centres)
-        return assigned.withColumn("persona", persona_of[F.col("cluster_id")])
+        return self.with_persona(assign_clusters(self.scaler.with_vector(features), self.centres))
 
     def score_totals(self, totals: DataFrame) -> DataFrame:
         """Score customer totals at the model's reference date. This is a plain projection."""

@@ -54,7 +54,7 @@ SELECT file_name, texts[1] AS invoice, texts[2] AS stock_code, texts[3] AS descr
 FROM bound"""
 
 
-def ingest_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exports as a raw ledger, with quarantine and refused files; return the ledger as read back.
 
     `plans.ingest.ingest_folder` does the same for exports that are still CSV files in a folder.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.frames import broadcast_if_small
+from tillwise.sources.arrivals import file_stream
 from tillwise.sources.workspace import materialize
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -20,6 +21,7 @@ _CLOSES_RECORD = rf'^{_QUOTED_TEXT}"(?:,{FIELD_PATTERN})*+\r?\z'
 _STAYS_OPEN = rf'^{_QUOTED_TEXT}(?:",(?:{FIELD_PATTERN},)*+"{_QUOTED_TEXT})?\z'
 
 _SPLIT = ["file_name", "split"]
+_LINE = ["file_name", "line_no"]
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,12 +29,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return assemble_records(_with_origin(spark.read.text(folder, lineSep="\n")))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of CSV files as they land in `folder`. A batch holds whole files."""
-    reader = spark.readStream.schema("value string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder, lineSep="\n"))
+    return _with_origin(file_stream(spark, {"value": "string"}).text(folder, lineSep="\n"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -45,9 +44,10 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def assemble_records(lines: DataFrame) -> DataFrame:
     """From lines in the order read: `file_name`, `record_text`, and its first line's number as `record_no`."""
     numbered = _number_lines(materialize(lines.withColumn("place", F.monotonically_increasing_id())))
-    covered, key = F.explode(F.sequence("record_no", "last_line_no")).alias("line_no"), ["file_name", "line_no"]
+    covered = F.explode(F.sequence("record_no", "last_line_no")).alias("line_no")
     spans = broadcast_if_small(_multi_line_spans(numbered).select("file_name", "record_no", covered))
-    records = _join_lines(numbered.join(spans, key)).union(numbered.join(spans, key, "left_anti").select(*key, "line"))
+    single_lines = numbered.join(spans, _LINE, "left_anti").select(*_LINE, "line")
+    records = _join_lines(numbered.join(spans, _LINE)).union(single_lines)
     text = F.col("record_text")
     without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.withColumn("record_text", without_line_end)
@@ -83,32 +83,39 @@ def _multi_line_spans(lines: DataFrame) -> DataFrame:
     after the n-th mark is therefore (n + phase) mod 2, with the phase of the latest telling mark.
     This is worked out within each split, and carried between splits by one summary row for each.
     """
+    marks = _marks(lines)
+    is_open = (F.col("nth") + F.coalesce("phase", "entry_phase")) % 2 == 1
+    following = F.coalesce("next_mark", "mark_beyond")
+    return (
+        marks.join(_split_borders(marks), _SPLIT)
+        .where(is_open & following["closes"])
+        .select("file_name", F.col("line_no").alias("record_no"), following["line_no"].alias("last_line_no"))
+    )
+
+
+def _marks(lines: DataFrame) -> DataFrame:
+    """Each `mark` with what its own split says: which one it is, the next one, and the `phase` if known."""
     line, opens, closes = F.col("line"), F.col("opens"), F.col("closes")
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    mark = F.struct("line_no", "closes")
-    marks = (
+    told_phase = F.when(~(opens & closes), F.col("nth") + opens.cast("int"))
+    return (
         lines.where(line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1))
         .withColumns({"opens": line.rlike(_OPENS_RECORD), "closes": line.rlike(_CLOSES_RECORD)})
-        .withColumns({"nth": F.row_number().over(in_split), "next": F.lead(mark).over(in_split)})
-        .withColumn("phase", F.last(F.when(~(opens & closes), F.col("nth") + opens.cast("int")), True).over(in_split))
+        .withColumn("mark", F.struct("line_no", "closes"))
+        .withColumns({"nth": F.row_number().over(in_split), "next_mark": F.lead("mark").over(in_split)})
+        .withColumn("phase", F.last(told_phase, ignorenulls=True).over(in_split))
     )
-    in_file = Window.partitionBy("file_name").orderBy("split")
+
+
+def _split_borders(marks: DataFrame) -> DataFrame:
+    """For each split, the phase that the earlier ones leave it with, and the first mark after it."""
+    in_file, before = Window.partitionBy("file_name").orderBy("split"), F.col("marks_before")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("marks_before")
-    borders = (
+    carried_phase = F.coalesce(F.last(F.col("phase") + before, ignorenulls=True).over(earlier), F.lit(0))
+    return (
         marks.groupBy(*_SPLIT)
-        .agg(F.max("nth").alias("marks"), F.max_by("phase", "nth").alias("phase"), F.min(mark).alias("first"))
+        .agg(F.max("nth").alias("marks"), F.max_by("phase", "nth").alias("phase"), F.min("mark").alias("first_mark"))
         .withColumn("marks_before", F.sum("marks").over(in_file) - F.col("marks"))
-        .select(
-            *_SPLIT,
-            (F.coalesce(F.last(F.col("phase") + before, True).over(earlier), F.lit(0)) + before).alias("first_phase"),
-            F.lead("first").over(in_file).alias("next_beyond"),
-        )
-    )
-    is_open = (F.col("nth") + F.coalesce("phase", "first_phase")) % 2 == 1
-    following = F.coalesce("next", "next_beyond")
-    return (
-        marks.join(borders, _SPLIT)
-        .where(is_open & following["closes"])
-        .select("file_name", F.col("line_no").alias("record_no"), following["line_no"].alias("last_line_no"))
+        .withColumns({"entry_phase": carried_phase + before, "mark_beyond": F.lead("first_mark").over(in_file)})
+        .select(*_SPLIT, "entry_phase", "mark_beyond")
     )

@@ -5,12 +5,14 @@ are looked up once and joined to the records, which are then typed where they li
 Input rows have a `file_name`, a `record_no` that is 0 for the header, and the `record_text`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.errors import DirtyLedgerError, MissingColumnsError
 from tillwise.functions.frames import join_skewed
 from tillwise.schema import LEDGER_TYPES
-from tillwise.sources.csv_records import FIELD_PATTERN, RECORD_PATTERN
+from tillwise.sources.csv_records import FIELD_PATTERN, RECORD_PATTERN, read_records
+from tillwise.sources.workspace import materialize
 
 # The header names that an export must have, by ledger column.
 EXPORT_HEADERS = {
@@ -124,3 +126,17 @@ def parse_exports(records: DataFrame) -> DataFrame:
         *LEDGER_TYPES,
         F.map_from_arrays("extra_names", F.transform("extra_places", field)).alias("extra_columns"),
     )
+
+
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder as a raw ledger, with nothing set aside: any refused file or record is an error.
+
+    `plans.ingest` is the lenient way, which loads what it can and accounts for the rest.
+    """
+    records = read_records(spark, path)
+    if refused := check_headers(records).where(~F.col("accepted")).first():
+        raise MissingColumnsError(f"{refused.file_name} lacks required columns: {', '.join(refused.missing_columns)}")
+    parsed = materialize(parse_exports(records).where(F.col("record_no") != 0).drop("record_text", "extra_columns"))
+    if faulty := parsed.where(F.col("reason").isNotNull()).first():
+        raise DirtyLedgerError(f"{faulty.file_name}, line {faulty.record_no + 1}: {faulty.reason}")
+    return parsed.select(*LEDGER_TYPES)

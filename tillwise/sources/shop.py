@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.schema import FEED_TYPES, LEDGER_COLUMNS, ddl, require_columns
+from tillwise.schema import FEED_TYPES, LEDGER_COLUMNS, require_columns
+from tillwise.sources.arrivals import file_stream
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class Shop:
     def stream(self, name: str, types: dict[str, str]) -> DataFrame:
         """Read a table's files as they appear, against a declared schema."""
         # A stream takes a folder or a pattern, but not the path of a single file; hence the braces.
-        return self.spark.readStream.schema(ddl(types)).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return file_stream(self.spark, types).parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def ledger(self) -> DataFrame:
         """The raw ledger: a row per product line of an invoice."""

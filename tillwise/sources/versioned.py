@@ -58,9 +58,13 @@ class VersionedFolder:
         """The number of the latest version; 0 if nothing has been committed."""
         return next((version.number for version in self._newest_first()), 0)
 
+    def latest(self) -> Version:
+        """The latest version; it is an error if there is none."""
+        return self._existing()[-1]
+
     def current(self) -> str:
         """The path of the latest version."""
-        return self._existing()[-1].path
+        return self.latest().path
 
     def commit(self, write: Callable[[str], object], whole: bool = True, number: int | None = None) -> str:
         """Let `write` fill a new subfolder, then make it the next version or version `number`."""

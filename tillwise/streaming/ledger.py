@@ -13,15 +13,13 @@ from tillwise.streaming.batches import once, start_stream
 from tillwise.streaming.sightings import drop_repeats
 
 
-def ingest_stream(
-    csv_folder: str, store: TableSet, interval: str | None = None, files_per_batch: int | None = None
-) -> StreamingQuery:
+def ingest_stream(csv_folder: str, store: TableSet, interval: str | None = None) -> StreamingQuery:
     """Add each CSV file that lands in a folder to the raw store. A refused file is noted and passed over."""
 
     def load(lines: DataFrame, number: int) -> None:
         store.append(route_records(assemble_records(lines)), number)
 
-    return start_stream(stream_lines(store.spark, csv_folder, files_per_batch), once(store, load), store.path, interval)
+    return start_stream(stream_lines(store.spark, csv_folder), once(store, load), store.path, interval)
 
 
 def clean_stream(raw: DataFrame, ledger: CleanLedger, interval: str | None = None) -> StreamingQuery:
