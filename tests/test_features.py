@@ -14,7 +14,7 @@ from tillwise.functions.numeric import round_half_even, stable_sum
 from tillwise.operators import features, scaling
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.percentiles import exact_percentiles
-from tillwise.operators.profiles import estimate_median_profile
+from tillwise.operators.profiles import estimate_median_profile, mean_profile, median_profile
 from tillwise.schema import FEATURES
 
 
@@ -83,6 +83,12 @@ def test_halves_go_to_the_even_digit(spark):
     assert [str(row[0]) for row in table.collect()] == [str(value + 0.0) for value in np.round(values, 2)]
 
 
+def test_a_profile_value_halfway_between_two_cents_goes_to_the_even_one(spark):
+    members = feature_table(spark, [[1.01, 602.19], [1.02, 602.2]]).table.withColumn("cluster_id", F.lit(0))
+    for profile in (median_profile(members, 2), mean_profile(members)):
+        assert rows(profile, *FEATURES[:2]) == [(1.02, 602.2)]
+
+
 def test_percentiles_of_large_groups_are_exact(spark):
     rng = np.random.default_rng(1)
     groups = [

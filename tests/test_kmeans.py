@@ -48,6 +48,12 @@ def test_rare_vectors_are_found_beside_a_crowd_of_equal_ones(spark, tiny_limits)
         kmeans.fit_kmeans(points, [5])
 
 
+def test_a_start_with_a_centre_that_nobody_is_near_recovers(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "starting_centres", lambda *_: [padded([0, 10, 999])])
+    fit = kmeans.fit_kmeans(points_of(spark, [0, 0, 10, 10, 20]), [3])[3]
+    assert (list(fit.centres.values()), fit.inertia) == (padded([0, 10, 20]).tolist(), 0)
+
+
 def test_a_sweep_needs_more_distinct_vectors_than_clusters(spark):
     with pytest.raises(NotEnoughDataError):
         selection.sweep_kmeans(points_of(spark, [*range(10)] * 2))

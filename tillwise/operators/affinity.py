@@ -22,7 +22,7 @@ from tillwise.operators.tiles import Tile
 
 # The fewest basket entries worth a stripe of their own, and the most that one may have.
 STRIPE_ENTRIES = (5_000, 1_000_000)
-PANEL_CELLS = 10_000_000
+PANEL_CELLS = 7_000_000
 PIECE_ENTRIES = 600
 AFFINITY_SCHEMA = "customer_id bigint, stock_code string, affinity double"
 

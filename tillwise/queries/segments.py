@@ -39,7 +39,7 @@ def profile_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_MEDIAN_SQL = f"""
 SELECT cluster_id, count(*) AS customer_count, round_even(1000 * count(*) / sum(count(*)) OVER (), 0) / 10 AS pct,
-       {", ".join(f"round_even(median({name}::DOUBLE) * 100, 0) / 100 AS {name}" for name in FEATURES)}
+       {", ".join(f"round_even(round(median({name}::DOUBLE) * 100, 7), 0) / 100 AS {name}" for name in FEATURES)}
 FROM ({MEMBERS_SQL}) GROUP BY cluster_id"""
 
 
@@ -56,7 +56,7 @@ def profile_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_MEAN_SQL = f"""
-SELECT cluster_id, {", ".join(f"round_even(avg({name}) * 100, 0) / 100 AS {name}" for name in FEATURES)}
+SELECT cluster_id, {", ".join(f"round_even(round(avg({name}) * 100, 7), 0) / 100 AS {name}" for name in FEATURES)}
 FROM ({MEMBERS_SQL}) GROUP BY cluster_id"""
 
 
