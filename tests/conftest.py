@@ -5,34 +5,10 @@ import os
 import pytest
 
 from tests.odd_shop import write_odd_shop
-from tests.support import ledger
+from tests.support import ledger, split_for_scale
 from tillwise.queries.features import ledger_points
 from tillwise.session import local_session
 
-# Size limits so small that a few hundred rows take the paths meant for billions.
-TINY_LIMITS = {
-    "functions.frames.BROADCAST_ROWS": 0,
-    "functions.frames.HOT_KEY_SALTS": 3,
-    "functions.frames.HOT_KEY_SHARE": 0.2,
-    "functions.tasks.MAX_TASKS": 4,
-    "operators.affinity.PANEL_CELLS": 500,
-    "operators.affinity.PIECE_ENTRIES": 20,
-    "operators.affinity.STRIPE_ENTRIES": (50, 200),
-    "operators.cleaning.COPIES_PER_TASK": 7,
-    "operators.percentiles.UNBRACKETED_VALUES": 0,
-    "operators.points.DIRECT_TASKS": 1,
-    "operators.points.TASK_POINTS": (5, 100),
-    "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
-    "operators.silhouette.PIECE_CUSTOMERS": 7,
-    "operators.similarity.ASKERS_PER_TASK": 10,
-    "operators.similarity.BLOCK_PRODUCTS": (2, 20),
-    "operators.similarity.SLAB_ENTRIES": 40,
-    "operators.similarity.TILES_PER_SUM": 2,
-    "operators.voting.LIST_DEPTH": 12,
-    "operators.voting.STRIPE_LIST_CELLS": 500,
-    "operators.ward.CELL_CLUSTERS": (60, 60),
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -52,17 +28,11 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def shop_dir():
+def sample_shop_dir():
     """A shop of about a thousand customers."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def shop_points(spark, shop_dir):
-    """That shop's customers as scaled vectors."""
-    return ledger_points(spark, shop_dir)
-
-
 @pytest.fixture(scope="session")
 def small_shop_dir():
     """A shop of about a hundred customers."""
@@ -77,11 +47,23 @@ def odd_shop_dir(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def shop_dir(request):
+    """The sample shop and the odd one, in turn."""
+    return request.getfixturevalue(f"{request.param}_shop_dir")
+
+
+@pytest.fixture(scope="session")
+def shop_points(spark, shop_dir):
+    """That shop's customers as scaled vectors."""
+    return ledger_points(spark, shop_dir)
+
+
 @pytest.fixture
-def tiny_limits(monkeypatch):
-    """Make operators salt, bracket, stripe and tile as they would on a very large ledger."""
-    for name, value in TINY_LIMITS.items():
-        monkeypatch.setattr(f"tillwise.{name}", value)
+def tiny_limits():
+    """Run a test `split_for_scale`."""
+    with split_for_scale():
+        yield
 
 
 @pytest.fixture(scope="session")

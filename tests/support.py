@@ -1,7 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -25,6 +25,39 @@ USUAL_LINE = {
     "country": "Veldmark",
 }
 
+# Size limits so small that a few hundred rows take the paths meant for billions.
+TINY_LIMITS = {
+    "functions.frames.BROADCAST_ROWS": 0,
+    "functions.frames.HOT_KEY_SALTS": 3,
+    "functions.frames.HOT_KEY_SHARE": 0.2,
+    "functions.tasks.MAX_TASKS": 4,
+    "operators.affinity.PANEL_CELLS": 500,
+    "operators.affinity.PIECE_ENTRIES": 20,
+    "operators.affinity.STRIPE_ENTRIES": (50, 200),
+    "operators.cleaning.COPIES_PER_TASK": 7,
+    "operators.percentiles.UNBRACKETED_VALUES": 0,
+    "operators.points.DIRECT_TASKS": 1,
+    "operators.points.TASK_POINTS": (5, 100),
+    "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
+    "operators.silhouette.PIECE_CUSTOMERS": 7,
+    "operators.similarity.ASKERS_PER_TASK": 10,
+    "operators.similarity.BLOCK_PRODUCTS": (2, 20),
+    "operators.similarity.SLAB_ENTRIES": 40,
+    "operators.similarity.TILES_PER_SUM": 2,
+    "operators.voting.LIST_DEPTH": 12,
+    "operators.voting.STRIPE_LIST_CELLS": 500,
+    "operators.ward.CELL_CLUSTERS": (50, 50),
+}
+
+
+@contextmanager
+def split_for_scale():
+    """Make operators salt, bracket, stripe and tile as they would on a very large ledger."""
+    with ExitStack() as patches:
+        for name, value in TINY_LIMITS.items():
+            patches.enter_context(patch(f"tillwise.{name}", value))
+        yield
+
 
 def line(**changes):
     """A valid raw line, but for `changes`."""

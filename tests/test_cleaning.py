@@ -10,6 +10,7 @@ from tests.support import ledger, line, rows
 from tillwise.errors import DirtyLedgerError, MissingColumnsError
 from tillwise.operators import audit, cleaning
 from tillwise.plans.clean import write_clean_ledger
+from tillwise.queries.ledger import audit_cardinalities_approx
 from tillwise.sources.shop import Shop
 
 
@@ -49,12 +50,19 @@ def test_extra_columns_are_audited_and_can_tell_copies_apart(spark):
 
 def test_estimated_cardinalities_are_close_and_ignore_repeats(spark, shop_dir):
     raw = Shop(spark, shop_dir).ledger()
-    exact, estimates = audit.audit_report(raw).first(), audit.estimate_cardinalities(raw).first().asDict()
+    exact, estimates = audit.audit_report(raw).first(), audit_cardinalities_approx(spark, shop_dir).first().asDict()
     assert estimates == {name: pytest.approx(exact[name], rel=0.03) for name in estimates}
     repeated = audit.estimate_cardinalities(raw.union(raw).repartition(3)).first().asDict()
     assert repeated == estimates | {"row_count": 2 * exact.row_count}
 
 
+def test_estimates_beyond_the_size_of_a_sketch_do_not_depend_on_partitioning(spark):
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(90_000)))
+    raw = ledger(spark, [line()]).withColumn("customer_id", numbers)
+    (estimate,) = {audit.estimate_cardinalities(raw.repartition(parts)).first().unique_customers for parts in (1, 2, 9)}
+    assert estimate == pytest.approx(90_000, rel=0.03)
+
+
 def test_report_follows_the_cleaning_steps(tiny_ledger):
     assert tuple(cleaning.cleaning_report(tiny_ledger).first())[:12] == (15, 13, 12, 0, 11, 10, 0, 7, 3, 3, 4, 1)
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ledger, line, padded, rows
+from tests.support import ledger, line, padded, rows, run_sql
 from tillwise.errors import MissingColumnsError, NotEnoughDataError
 from tillwise.functions.frames import local_table
 from tillwise.functions.numeric import round_half_even, stable_sum
@@ -15,6 +15,8 @@ from tillwise.operators import features, scaling
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.percentiles import exact_percentiles
 from tillwise.operators.profiles import estimate_median_profile, mean_profile, median_profile
+from tillwise.queries.features import CUSTOMER_FEATURES_SQL, clip_bounds_approx
+from tillwise.queries.segments import MEMBERS_SQL, profile_median_approx
 from tillwise.schema import FEATURES
 
 
@@ -117,6 +119,21 @@ def test_sketched_bounds_and_medians_are_close_in_rank(spark):
     assert ranks == [pytest.approx(0.01, abs=2e-4), pytest.approx(0.99, abs=2e-4), pytest.approx(0.5, abs=2e-3)]
 
 
+def test_sketches_of_a_small_shop_are_within_one_rank(spark, shop_dir):
+    def is_near(values, fraction, estimate):
+        low, high = np.quantile(values, np.clip([fraction - 1 / len(values), fraction + 1 / len(values)], 0, 1))
+        return low - 1e-9 <= estimate <= high + 1e-9
+
+    customers, members = (run_sql(sql, shop_dir).to_pandas() for sql in (CUSTOMER_FEATURES_SQL, MEMBERS_SQL))
+    for name, count, lower, upper in clip_bounds_approx(spark, shop_dir).collect():
+        assert count == len(customers)
+        assert is_near(customers[name], 0.01, lower) and is_near(customers[name], 0.99, upper)
+    for cluster in profile_median_approx(spark, shop_dir).collect():
+        own = members[members.cluster_id == cluster.cluster_id]
+        assert cluster.customer_count == len(own)
+        assert all(is_near(own[name], 0.5, cluster[name]) for name in FEATURES)
+
+
 def test_sample_skew_decides_on_the_logarithm(spark):
     current = feature_table(spark, [1, 2, 3, 4, 8])
     scaler = scaling.fit_scaler(current)

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import matrix_of, padded, points_of, rows
+from tests.support import matrix_of, padded, points_of, rows, run_sql
 from tillwise.functions.frames import local_table
 from tillwise.operators import quality, silhouette
 from tillwise.operators.projection import fit_plane
 from tillwise.operators.selection import evaluate_groupings
-from tillwise.queries import features
+from tillwise.queries import clustering, features
 from tillwise.schema import FEATURES
 
 
@@ -62,6 +62,11 @@ def test_estimated_silhouettes_are_close_for_large_and_small_clusters(spark):
     ]
 
 
+def test_estimate_is_exact_where_every_member_is_a_witness(spark, shop_dir):
+    exact = run_sql(f"{clustering.SILHOUETTE_SCORE_SQL} ORDER BY cluster_id", shop_dir).to_pandas().to_numpy()
+    assert np.array(rows(clustering.silhouette_estimate(spark, shop_dir))) == pytest.approx(exact, abs=1e-6)
+
+
 def test_map_agrees_with_a_singular_value_decomposition(spark, shop_dir, shop_points):
     _, points = matrix_of(shop_points)
     _, singular, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
