@@ -35,6 +35,7 @@ TINY_LIMITS = {
     "operators.affinity.PIECE_ENTRIES": 20,
     "operators.affinity.STRIPE_ENTRIES": (50, 200),
     "operators.cleaning.COPIES_PER_TASK": 7,
+    "operators.neighbor_lists.STRIPE_LIST_CELLS": 500,
     "operators.percentiles.UNBRACKETED_VALUES": 0,
     "operators.points.DIRECT_TASKS": 1,
     "operators.points.TASK_POINTS": (5, 100),
@@ -45,7 +46,6 @@ TINY_LIMITS = {
     "operators.similarity.SLAB_ENTRIES": 40,
     "operators.similarity.TILES_PER_SUM": 2,
     "operators.voting.LIST_DEPTH": 12,
-    "operators.voting.STRIPE_LIST_CELLS": 500,
     "operators.ward.CELL_CLUSTERS": (50, 50),
 }
 

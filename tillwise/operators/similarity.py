@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import slots_in
 from tillwise.functions.frames import top_per_group
+from tillwise.functions.numeric import stable_sum
 from tillwise.functions.tasks import bucket_of, by_task, copy_to_tiles, each_of, parallelism, tile_count
 from tillwise.operators.baskets import PACKED_SCHEMA, Baskets
 from tillwise.operators.tiles import TILE_SCHEMA, Tile
@@ -75,6 +76,15 @@ class ItemSimilarity:
             "similarity",
         )
 
+    def totals(self) -> DataFrame:
+        """The `total` of each product's similarities to all others."""
+
+        def row_sums(tile: Tile) -> Iterator[dict]:
+            return ({"stock_code": way.left.codes, "part": way.cosines().sum(axis=1)} for way in tile.both_ways())
+
+        parts = self.map_tiles(row_sums, "stock_code string, part double")
+        return parts.groupBy("stock_code").agg(stable_sum(F.col("part")).alias("total"))
+
     def neighbors(self, n: int = NEIGHBORS) -> DataFrame:
         """Each product's `n` most similar others, by `rank_no`. A tile passes on only its own best."""
 

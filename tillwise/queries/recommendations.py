@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.tasks import in_parallel
 from tillwise.operators import popularity, recommend, similarity
+from tillwise.operators.affinity_estimate import estimate_affinities
 from tillwise.operators.cleaning import clean_purchases
 from tillwise.operators.neighbor_search import estimate_neighbors
 from tillwise.operators.requests import prepare_answers
-from tillwise.operators.voting import estimate_affinities
 from tillwise.plans.newcomers import recommend_to_newcomers
 from tillwise.queries.ledger import CLEAN_HISTORY_SQL, PURCHASES_SQL
 from tillwise.queries.segments import RESCORE_CUSTOMERS_SQL
