@@ -16,7 +16,7 @@ from tillwise.sources.workspace import materialize
 
 BUYERS_PER_PRODUCT = 24
 PRODUCTS_PER_BUYER = 48
-CANDIDATES_PER_NEIGHBOR = 2
+SPARE_CANDIDATES = 5
 _CANDIDATE_LIST_WIDTH = 5
 _LOTS = 2**32
 
@@ -30,7 +30,7 @@ def estimate_neighbors(interactions: DataFrame, n: int) -> DataFrame:
     shares = join_skewed(entries, products, "stock_code").select(
         "customer_id", "stock_code", "buyers", (F.col("quantity") / F.col("length")).alias("share")
     )
-    candidates = _candidates(shares, CANDIDATES_PER_NEIGHBOR * n)
+    candidates = _candidates(shares, n + SPARE_CANDIDATES)
     both_ways = F.array(
         F.struct("stock_code", "neighbor"),
         F.struct(F.col("neighbor").alias("stock_code"), F.col("stock_code").alias("neighbor")),
@@ -45,29 +45,36 @@ def _as_neighbor(shares: DataFrame) -> DataFrame:
     return shares.withColumnsRenamed(renamed)
 
 
-def _candidates(shares: DataFrame, per_product: int) -> DataFrame:
-    """Promising pairs, each once, with the product that has fewer buyers as `stock_code`.
+def _evidence(shares: DataFrame) -> DataFrame:
+    """For each pair that a drawn buyer links, two `parts` of its cosine that the drawn buyers account for.
 
-    Buyers are drawn by priority sampling (Duffield et al. 2007): a weighty buyer nearly always, and
-    a fair choice of the others. That also serves products whose buyers are all alike.
+    The second leaves out the weightiest buyer, whose favourites would otherwise crowd out all the rest.
+    Buyers are drawn by priority sampling (Duffield et al. 2007): a weighty buyer nearly always, and a
+    fair choice of the others. That also serves products whose buyers are all alike.
     """
     lot = F.pmod(F.xxhash64("customer_id", "stock_code"), F.lit(_LOTS)) + 1
     priority = F.col("share") ** 2 / lot
     buyers = materialize(top_per_group(shares, ["stock_code"], [priority.desc(), "customer_id"], BUYERS_PER_PRODUCT))
-    evidence = (
+    part = F.col("share") * F.col("neighbor_share")
+    return (
         join_skewed(buyers, _favourites(shares, buyers), "customer_id", width=PRODUCTS_PER_BUYER // 2)
         .select("*", F.inline("favourites"))
         .where(F.col("stock_code") != F.col("neighbor"))
         .groupBy("stock_code", "neighbor", "buyers", "neighbor_buyers")
-        .agg(F.sum(F.col("share") * F.col("neighbor_share")).alias("evidence"))
+        .agg(F.array(F.sum(part), F.sum(part) - F.max(part)).alias("parts"))
     )
+
+
+def _candidates(shares: DataFrame, count: int) -> DataFrame:
+    """Each product's best `count` pairs by either part. A pair comes once, the rarer product as `stock_code`."""
+    merits = _evidence(shares).select("*", F.posexplode("parts").alias("way", "merit")).where(F.col("merit") > 0)
+    best = top_per_group(merits, ["stock_code", "way"], best_first("merit", "neighbor"), count)
     sides = F.sort_array(
         F.array(
             F.struct("buyers", F.col("stock_code").alias("code")),
             F.struct(F.col("neighbor_buyers").alias("buyers"), F.col("neighbor").alias("code")),
         )
     )
-    best = top_per_group(evidence, ["stock_code"], best_first("evidence", "neighbor"), per_product)
     return best.select(sides[0]["code"].alias("stock_code"), sides[1]["code"].alias("neighbor")).distinct()
 
 
