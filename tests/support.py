@@ -27,9 +27,9 @@ USUAL_LINE = {
 
 # Size limits so small that a few hundred rows take the paths meant for billions.
 TINY_LIMITS = {
-    "functions.frames.BROADCAST_ROWS": 0,
-    "functions.frames.HOT_KEY_SALTS": 3,
-    "functions.frames.HOT_KEY_SHARE": 0.2,
+    "functions.frames.BROADCAST_BYTES": 0,
+    "functions.frames.HOT_KEY_ROWS": 2,
+    "functions.frames.HOT_KEY_SHARE": 0.1,
     "functions.tasks.MAX_TASKS": 4,
     "operators.affinity.PANEL_CELLS": 500,
     "operators.affinity.PIECE_ENTRIES": 20,

@@ -58,7 +58,7 @@ def test_totals_and_lists_are_attached_without_cross_joins_or_row_wise_python(sp
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_a_hot_key_is_spread_over_all_tasks_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch, hot_key):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -69,6 +69,14 @@ def test_a_hot_key_is_spread_over_all_tasks_when_the_lookup_is_too_large_to_broa
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 0.3 * 9000
 
 
+@pytest.mark.parametrize("wrapped", ["{}", "array(named_struct('note', {}))", "map(1, {})"])
+def test_a_few_rows_with_long_texts_are_too_large_to_broadcast(spark, wrapped):
+    def lookup(length):
+        return spark.range(100).selectExpr("id", wrapped.format(f"repeat(string(id % 10), {length})") + " AS text")
+
+    assert frames.is_small(lookup(10)) and not frames.is_small(lookup(frames.BROADCAST_BYTES // 100))
+
+
 def test_an_oversized_model_is_not_collected(spark):
     with pytest.raises(ModelError, match="more than 3 clusters"):
         frames.collect_at_most(spark.range(4), 3, "clusters")

@@ -1,20 +1,23 @@
 """DataFrame idioms that keep sizes in check: what is collected, broadcast or put in one task."""
 
+import math
 from collections.abc import Iterable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillwise.errors import ModelError
 from tillwise.sources.workspace import materialize
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 << 20
 HOT_KEY_SHARE = 0.001
-HOT_KEY_SALTS = 1024
+# A key with fewer rows than this burdens no task, whatever its share.
+HOT_KEY_ROWS = 200
+_HASH_SLOT_BYTES = 32
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -32,35 +35,58 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def is_small(frame: DataFrame, width: int = 1) -> bool:
-    """Count whether a table may be broadcast, if each of its rows is as large as `width` narrow ones."""
-    return frame.count() * width <= BROADCAST_ROWS
+def is_small(frame: DataFrame) -> bool:
+    """Measure whether a table may be broadcast: its texts and lists count with their real lengths."""
+    row_bytes = _bytes_of(F.struct("*"), frame.schema) + _HASH_SLOT_BYTES
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(frame: DataFrame, width: int = 1) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Store a join side and ask for its broadcast if it `is_small`. A larger one is shuffled."""
     stored = materialize(frame)
-    return F.broadcast(stored) if is_small(stored, width) else stored
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+class HotKeys(NamedTuple):
+    """The keys that hold `HOT_KEY_SHARE` of a table or more, of which there are at most 1 / `HOT_KEY_SHARE`."""
+
+    keys: Sequence[str]
+    digests: list[int]
+    salts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Find them with a frequent-items sketch: one pass over the key columns, and no shuffle of rows."""
+        most = math.ceil(1 / HOT_KEY_SHARE)
+        sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(most), F.lit(3 * most))
+        total, frequent = rows.agg(F.count("*"), sketch).first()
+        hot = {digest: count for digest, count in frequent or [] if count >= max(HOT_KEY_ROWS, total * HOT_KEY_SHARE)}
+        return cls(keys, sorted(hot), math.ceil(max(hot.values()) / (total * HOT_KEY_SHARE)) if hot else 1)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
+        return F.xxhash64(*self.keys).isin(self.digests)
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", width: int = 1
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join distinct `rows`, of which one key may hold a large share, to at most one lookup row per key.
 
-    A lookup that `is_small` is broadcast. Otherwise the hot keys, of which there are at most
-    1 / `HOT_KEY_SHARE`, are salted, and only their lookup rows are repeated.
+    A lookup that `is_small` is broadcast. Otherwise the `HotKeys` are salted, and only their lookup rows
+    are repeated. Where `rows` are dear to compute, `keys_from` names a cheaper table with the same hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = materialize(lookup)
-    if is_small(lookup, width):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    digest = F.xxhash64(*keys)
-    hot_digests = rows.select(digest.alias("digest")).freqItems(["digest"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(digest.isin(hot_digests), HOT_KEY_SALTS).otherwise(1)
+    row_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    hot = HotKeys.of(rows if keys_from is None else keys_from.withColumns(row_types), keys)
+    if not hot.digests:
+        return rows.join(lookup, keys, how)
+    salts = F.when(hot.is_hot(), hot.salts).otherwise(1)
     salted_rows = rows.withColumn("salt", F.pmod(F.xxhash64("*"), salts).cast("int"))
-    same_types = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salted_lookup = same_types.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted_lookup = lookup.withColumns(row_types).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_lookup, [*keys, "salt"], how).drop("salt")
 
 
@@ -76,3 +102,18 @@ def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
         beside = other.select(F.struct("*")).scalar().alias("beside")
         first = first.select("*", F.inline(F.array(beside)))
     return first
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint") + 16
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16).cast("bigint"))
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        empty = F.lit(24).cast("bigint")
+        return F.coalesce(F.aggregate(value, empty, lambda size, item: size + _bytes_of(item, kind.elementType)), empty)
+    return F.lit(8)

@@ -17,7 +17,6 @@ from tillwise.sources.workspace import materialize
 BUYERS_PER_PRODUCT = 24
 PRODUCTS_PER_BUYER = 48
 SPARE_CANDIDATES = 5
-_CANDIDATE_LIST_WIDTH = 5
 _LOTS = 2**32
 
 
@@ -57,7 +56,7 @@ def _evidence(shares: DataFrame) -> DataFrame:
     buyers = materialize(top_per_group(shares, ["stock_code"], [priority.desc(), "customer_id"], BUYERS_PER_PRODUCT))
     part = F.col("share") * F.col("neighbor_share")
     return (
-        join_skewed(buyers, _favourites(shares, buyers), "customer_id", width=PRODUCTS_PER_BUYER // 2)
+        join_skewed(buyers, _favourites(shares, buyers), "customer_id")
         .select("*", F.inline("favourites"))
         .where(F.col("stock_code") != F.col("neighbor"))
         .groupBy("stock_code", "neighbor", "buyers", "neighbor_buyers")
@@ -90,7 +89,7 @@ def _exact_cosines(shares: DataFrame, candidates: DataFrame) -> DataFrame:
     """Look each buyer of a product up in its candidates. Those keys are (customer, product), never hot."""
     lists = candidates.groupBy("stock_code").agg(F.collect_list("neighbor").alias("candidates"))
     return (
-        join_skewed(shares, lists, "stock_code", width=_CANDIDATE_LIST_WIDTH)
+        join_skewed(shares, lists, "stock_code")
         .withColumn("neighbor", F.explode("candidates"))
         .join(_as_neighbor(shares), ["customer_id", "neighbor"])
         .groupBy("stock_code", "neighbor")

@@ -33,7 +33,7 @@ def exact_percentiles(
         results = [F.percentile(name, fractions).alias(name) for name in columns]
     else:
         brackets = _brackets(values, key, columns, fractions, accuracy=3 * math.isqrt(largest))
-        values = values.join(broadcast_if_small(brackets, width=len(columns)), key)
+        values = values.join(broadcast_if_small(brackets), key)
         results = [_bracketed_percentiles(name, fractions).alias(name) for name in columns]
     return values.groupBy(key).agg(F.count("*").alias("row_count"), *results)
 

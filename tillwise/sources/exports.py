@@ -30,7 +30,6 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 _WHOLE_NUMBER = r"^ *[+-]?\d+(\.0*)? *\z"
 _NUMBER = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *\z"
-_HEADER_WIDTH = 5
 
 
 def _fields(text: Column) -> Column:
@@ -103,7 +102,7 @@ def parse_exports(records: DataFrame) -> DataFrame:
         return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), text), text)
 
     filled = records.where(F.col("record_text") != "")
-    bound = join_skewed(filled, _layouts(records), "file_name", width=_HEADER_WIDTH)
+    bound = join_skewed(filled, _layouts(records), "file_name")
     split = bound.withColumn("fields", _fields(F.col("record_text"))).withColumn("texts", F.transform("places", field))
     texts = {name: F.get("texts", place) for place, name in enumerate(EXPORT_HEADERS)}
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in LEDGER_TYPES.items()})
