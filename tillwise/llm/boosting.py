@@ -77,8 +77,8 @@ def _best_splits(
     binned: np.ndarray, nodes: np.ndarray, width: int, slopes: np.ndarray, curvatures: np.ndarray, settings: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level the feature and the last bin that go left; all bins if no split gains anything."""
-    cells = binned + nodes * settings.bins
-    sums = [[np.bincount(cell, values, width * settings.bins) for cell in cells] for values in (slopes, curvatures, None)]
+    cells, size = binned + nodes * settings.bins, width * settings.bins
+    sums = [[np.bincount(cell, values, size) for cell in cells] for values in (slopes, curvatures, None)]
     left = np.reshape(sums, (3, len(binned), width, settings.bins)).swapaxes(1, 2).cumsum(axis=3)
     whole = left[..., -1:]
 

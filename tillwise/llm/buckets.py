@@ -34,7 +34,8 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
         F.count("*").alias("nodes"), F.min("node").alias("leader"), F.bit_xor(F.xxhash64("node")).alias("digest")
     )
     wanted = buckets.where("nodes > 1").groupBy("leader", "nodes", "digest").agg(F.min("bucket").alias("bucket"))
-    return join_skewed(entries, wanted.select("bucket", "leader", block_count(F.col("nodes")).alias("blocks")), "bucket")
+    blocks = block_count(F.col("nodes")).alias("blocks")
+    return join_skewed(entries, wanted.select("bucket", "leader", blocks), "bucket")
 
 
 def all_tiles(members: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class ChatTemplate:
     def __post_init__(self):
         escape, *markers = self._controls()
         if len(escape) != 1 or escape.isdigit() or any(not m or m[0].isdigit() or escape in m for m in markers):
-            raise TillwiseError("The escape must be one character that no marker holds, and none may begin with a digit")
+            raise TillwiseError("The escape must be one character that no marker holds; none may begin with a digit")
         # Otherwise the end of a text and the marker after it could spell another marker.
         tails = [marker[cut:] for marker in markers for cut in range(len(marker))]
         clashes = sum(tail.startswith(marker) or marker.startswith(tail) for tail in tails for marker in markers)

@@ -28,15 +28,18 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("version"), "text")
 
 
-def with_lookup(
-    rows: DataFrame, lookup: DataFrame, matches: Callable[[Column], Column], columns: Columns
-) -> DataFrame:
+def spare_name(rows: DataFrame) -> str:
+    """A column name that is longer than any of `rows`, and so cannot clash."""
+    return "spare".ljust(max(map(len, rows.columns)) + 1, "_")
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, matches: Callable[[Column], Column], columns: Columns) -> DataFrame:
     """Give each row the `columns` made from the one `lookup` row that `matches` it, or from null if none does.
 
     Both functions get the lookup row as a struct, so its names cannot clash with those of `rows`.
     The rows are shuffled only if the lookup is too large to broadcast.
     """
-    name = "lookup".ljust(max(map(len, rows.columns)) + 1, "_")
+    name = spare_name(rows)
     packed = hint_if_small(settle(lookup.select(F.struct("*").alias(name))))
     return rows.join(packed, matches(F.col(name)), "left").withColumns(columns(F.col(name))).drop(name)
 

@@ -112,7 +112,8 @@ def _seeded(texts: DataFrame, schemes: list[_Winnowing], screen: Broadcast | Non
         for piece in text_pieces(batches):
             words = Words.of(piece["text"], NOT_ALPHANUMERIC)
             seeds = _seeds(words, schemes, None if screen is None else screen.value)
-            yield piece.drop_columns("text").append_column("n_words", pa.array(words.counts())).append_column("seeds", seeds)
+            counted = piece.drop_columns("text").append_column("n_words", pa.array(words.counts()))
+            yield counted.append_column("seeds", seeds)
 
     return texts.mapInArrow(seed, f"{texts.drop('text').schema.toNullable().toDDL()}, n_words bigint, seeds {_SEEDS}")
 

@@ -27,7 +27,7 @@ from tillwise.functions.arrays import row_pieces, to_lists
 from tillwise.functions.frames import join_skewed
 from tillwise.llm.buckets import Linker, block_count, link_buckets, shared_buckets
 from tillwise.llm.components import connected_components
-from tillwise.llm.corpus import DOCUMENT_KEY, as_fraction, hint_if_small, keyed_texts, settle, with_findings
+from tillwise.llm.corpus import DOCUMENT_KEY, as_fraction, hint_if_small, keyed_texts, settle, spare_name, with_findings
 from tillwise.llm.words import WHITE_SPACE, Words, hash_grams, mix, text_pieces
 
 # In a block, a set of so many shingles takes the room of one more node.
@@ -134,12 +134,12 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
     groups = near_duplicate_groups(documents, shingle_words, similarity)
     verdicts = groups.groupBy(*DOCUMENT_KEY).agg(F.count_if("kept").alias("kept_rows"))
     unusual = settle(verdicts.where("kept_rows != 1"))
-    wrapped = documents.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    marked = with_findings(wrapped, unusual, lambda found: {"kept_rows": found["kept_rows"]})
-    staying = marked.where("kept_rows IS NULL")
+    kept_rows = spare_name(documents)
+    marked = with_findings(documents, unusual, lambda found: {kept_rows: found["kept_rows"]})
+    staying = marked.where(F.col(kept_rows).isNull())
     if not unusual.where("kept_rows > 1").isEmpty():
-        staying = staying.union(marked.where("kept_rows > 1").dropDuplicates(["doc_id", "text"]))
-    return staying.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in documents.columns))
+        staying = staying.union(marked.where(F.col(kept_rows) > 1).dropDuplicates(["doc_id", "text"]))
+    return staying.drop(kept_rows)
 
 
 def _sign(texts: DataFrame, shingle_words: int, index: HammingIndex, with_sets: bool = False) -> DataFrame:
@@ -172,7 +172,8 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 def _index_entries(signatures: DataFrame, index: HammingIndex) -> DataFrame:
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (batch[rows] for batch in batches for rows in row_pieces(len(batch), index.symbols)):
-            yield pa.record_batch({"node": piece["node"], "keys": to_lists(index.keys(index.unpack(piece["signature"])))})
+            symbols = index.unpack(piece["signature"])
+            yield pa.record_batch({"node": piece["node"], "keys": to_lists(index.keys(symbols))})
 
     keyed = signatures.mapInArrow(keys, "node bigint, keys array<bigint>")
     return keyed.select(F.explode("keys").alias("bucket"), "node")

@@ -41,7 +41,7 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mix(
     sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max_epochs: float = 2, seed: int = 42
 ) -> DataFrame:
-    """For each of the `budgets` and each `source`: `source_size`, `target`, and the `epochs` and `threshold` to meet it.
+    """For each of the `budgets` and each `source`: `source_size`, `target`, and `epochs` and `threshold` to meet it.
 
     `sizes` has the `doc_id`, `source` and `size` of every document, in words or tokens. A budget is a multiple of
     all sizes together. Sources share it by their `weights` (`source`, `weight`), but none gives more than
@@ -73,8 +73,8 @@ def with_copies(documents: DataFrame, plan: DataFrame, budget: float) -> DataFra
     require_columns(documents, ["doc_id", "source"], "corpus")
 
     def columns(planned: Column) -> dict[str, Column]:
-        copies = planned["epochs"] + (_draw(planned["seed"]) < planned["threshold"]).cast("int")
-        return {"source_size": planned["source_size"], "target": planned["target"], "copies": F.coalesce(copies, F.lit(0))}
+        copies = F.coalesce(planned["epochs"] + (_draw(planned["seed"]) < planned["threshold"]).cast("int"), F.lit(0))
+        return {"source_size": planned["source_size"], "target": planned["target"], "copies": copies}
 
     chosen = plan.where(F.col("budget") == budget)
     return with_lookup(documents, chosen, lambda planned: F.col("source").eqNullSafe(planned["source"]), columns)
@@ -138,6 +138,6 @@ def _thresholds(drawn: DataFrame, targets: DataFrame) -> DataFrame:
         boundaries = crossing.where("lowest < highest").select("key", "budget", F.col("bucket").alias("prefix"), "rest")
         if boundaries.isEmpty():
             break
-        inside = hint_if_small(boundaries.select("key", "prefix"))
-        drawn = settle(drawn.withColumn("prefix", F.shiftright("draw", shift)).join(inside, ["key", "prefix"], "left_semi"))
+        bucketed = drawn.withColumn("prefix", F.shiftright("draw", shift))
+        drawn = settle(bucketed.join(hint_if_small(boundaries), ["key", "prefix"], "left_semi"))
     return reduce(DataFrame.union, finished)

@@ -1,4 +1,4 @@
-"""Ready-made queries of the form `query(spark, data_dir)` over a corpus folder, with DuckDB SQL where it can state them.
+"""Ready-made queries `query(spark, data_dir)` over a corpus folder, with DuckDB SQL where it can state them.
 
 The folder holds `documents`, `labels`, `benchmark`, `embeddings` and `conversations`, each as `<name>.parquet`.
 """
@@ -103,13 +103,15 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that has not seen the held-out labels."""
     documents = read_table(spark, data_dir, "documents")
-    return _predictions(documents, fit_quality_model(documents, training_labels(spark, data_dir)).score(), MIN_QUALITY)
+    model = fit_quality_model(documents, training_labels(spark, data_dir))
+    return _predictions(documents, model.score(), MIN_QUALITY)
 
 
 def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, from a model that has not seen the held-out labels."""
     documents = read_table(spark, data_dir, "documents")
-    return _predictions(documents, fit_toxicity_model(documents, training_labels(spark, data_dir)).score(), MIN_TOXICITY)
+    model = fit_toxicity_model(documents, training_labels(spark, data_dir))
+    return _predictions(documents, model.score(), MIN_TOXICITY)
 
 
 def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +137,7 @@ def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataF
 
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 TEXTS_WITHOUT_SIMILAR_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents),
@@ -158,8 +161,8 @@ FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
 
 BENCHMARK_OVERLAP_SQL = rf"""
-WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
-items AS (SELECT item_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM benchmark),
+WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark),
 windows AS (
     SELECT item_id, least(len(words), 10) AS size,
            unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS run

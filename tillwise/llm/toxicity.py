@@ -92,13 +92,12 @@ def fit_toxicity_model(
 
 
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
-    """Each `sentence` that holds an identity term, `swapped` to each of its stand-ins. A term's `weight`s add up to 1."""
+    """Each `sentence` with an identity term, `swapped` to each of its stand-ins, whose `weight`s add up to 1."""
     stand_ins = {term: [other for other in row if other != term] for row in identity_terms for term in row}
     before, after = r"(?i)(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
     any_term = f"{before}({'|'.join(map(re.escape, stand_ins)) or '(?!)'}){after}"
-    others = F.map_from_arrays(F.lit(list(stand_ins)), F.lit(list(stand_ins.values()))).cast("map<string, array<string>>")
-    lowered = texts.select("text", F.lower("text").alias("lowered"))
-    mentioning = lowered.where(F.arrays_overlap(F.split("lowered", r"[^\p{L}\p{N}]+"), F.map_keys(others)))
+    others = F.map_from_arrays(F.lit([*stand_ins]), F.lit([*stand_ins.values()])).cast("map<string, array<string>>")
+    mentioning = texts.where(F.arrays_overlap(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), F.map_keys(others)))
     sentences = mentioning.select(F.explode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("sentence"))
     terms = F.array_distinct(F.regexp_extract_all(F.lower("sentence"), F.lit(any_term)))
     swaps = sentences.withColumn("term", F.explode(terms)).withColumn("other", F.explode(others[F.col("term")]))
@@ -143,7 +142,8 @@ def _vocabulary(examples: DataFrame, size: int) -> np.ndarray:
             owners, features, _ = _features(piece["text"])
             firsts = run_starts(features)
             toxic = np.add.reduceat(piece["label"].to_numpy()[owners], firsts)
-            yield pa.record_batch({"feature": features[firsts], "toxic": toxic, "texts": np.diff(firsts, append=len(owners))})
+            texts = np.diff(firsts, append=len(owners))
+            yield pa.record_batch({"feature": features[firsts], "toxic": toxic, "texts": texts})
 
     tallies = examples.mapInArrow(tally, "feature bigint, toxic double, texts bigint")
     rate = examples.agg(F.avg("label")).first()[0] or 0.0
@@ -182,7 +182,9 @@ def _pairing_matrix(swaps: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return np.bincount(places, values, len(vocabulary) ** 2).reshape(len(vocabulary), len(vocabulary))
 
 
-def _descend(matrix: np.ndarray, labels: np.ndarray, pairing: np.ndarray, settings: Fitting) -> tuple[np.ndarray, float]:
+def _descend(
+    matrix: np.ndarray, labels: np.ndarray, pairing: np.ndarray, settings: Fitting
+) -> tuple[np.ndarray, float]:
     """Minimise log loss + w'Pw + l1 Σw + l2 Σw² / 2 over w >= 0, by damped Newton steps on one weight at a time."""
     columns = [(rows := np.flatnonzero(column), column[rows].astype(float)) for column in matrix.T]
     bias = float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1)))
