@@ -73,13 +73,22 @@ def join_skewed(
 ) -> DataFrame:
     """Join distinct `rows`, of which one key may hold a large share, to at most one lookup row per key.
 
-    A lookup that `is_small` is broadcast. Otherwise the `HotKeys` are salted, and only their lookup rows
-    are repeated. Where `rows` are dear to compute, `keys_from` names a cheaper table with the same hot keys.
+    A lookup that `is_small` is broadcast; a larger one goes to `join_salted`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     lookup = materialize(lookup)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how, keys_from)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that spreads the `HotKeys` of the distinct `rows`, and repeats only their lookup rows.
+
+    Where `rows` are dear to compute, `keys_from` names a cheaper table with the same hot keys.
+    """
     row_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     hot = HotKeys.of(rows if keys_from is None else keys_from.withColumns(row_types), keys)
     if not hot.digests:
@@ -96,6 +105,13 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.withColumn("rank_no", rank).where(F.col("rank_no") <= n)
 
 
+def row_digest(frame: DataFrame, columns: Iterable[str]) -> Column:
+    """A SHA-256 of the values in `columns`. As in `distinct`, nulls are equal to each other and so are both zeros."""
+    kinds = dict(frame.dtypes)
+    values = (F.col(name) + 0.0 if kinds[name] == "double" else F.col(name) for name in columns)
+    return F.unhex(F.sha2(F.to_json(F.array(*(value.cast("string") for value in values))), 256))
+
+
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
     """Put the columns of one-row tables next to each other, as scalar subqueries."""
     for other in others:

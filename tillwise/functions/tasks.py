@@ -1,14 +1,18 @@
 """Cutting work into tasks of a bounded size, and running independent jobs side by side."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain, groupby, pairwise
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.arrays import run_starts
+
 MAX_TASKS = 100_000
 
 
@@ -42,11 +46,55 @@ def tile_count(blocks: int) -> int:
     return blocks * (blocks + 1) // 2
 
 
+def tile_of_blocks() -> Column:
+    """The tile of a symmetric matrix in which a row's `block` meets its `partner`."""
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return (high.cast("bigint") * (high + 1) / 2).cast("int") + low
+
+
 def copy_to_tiles(frame: DataFrame, blocks: int) -> DataFrame:
     """Send each row to every `tile` of a symmetric matrix in which its `block` takes part."""
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    tile = (high.cast("bigint") * (high + 1) / 2).cast("int") + low
-    return frame.withColumn("partner", each_of(blocks)).withColumn("tile", tile)
+    return frame.withColumn("partner", each_of(blocks)).withColumn("tile", tile_of_blocks())
+
+
+def stream_past(
+    fixed: DataFrame,
+    passing: DataFrame,
+    part: str,
+    parts: int,
+    lanes: int,
+    prepare: Callable[[pa.Table], Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]],
+    schema: str,
+) -> DataFrame:
+    """Let all `passing` rows of each `part` meet its `fixed` rows, which a task holds while they stream by.
+
+    `prepare` turns the fixed rows into the function that answers a batch of passing ones. These are dealt out
+    to `lanes` tasks per part by their column `lane`, so the fixed rows are sent `lanes` times, however many pass.
+    """
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch.slice(start, stop - start)
+            for batch in batches
+            for start, stop in pairwise([*run_starts(batch["turn"].to_numpy()), len(batch)])
+        )
+        prepared_turn, answer = None, None
+        for turn, rows in groupby(runs, key=lambda run: run["turn"][0].as_py()):
+            if turn % 2 == 0:
+                prepared_turn, answer = turn, prepare(pa.Table.from_batches(rows))
+            elif turn - 1 == prepared_turn:
+                yield from chain.from_iterable(map(answer, rows))
+
+    task = F.col("lane") * parts + F.col(part)
+    both = fixed.withColumn("lane", each_of(lanes)).withColumn("turn", 2 * task)
+    both = both.unionByName(passing.withColumn("turn", 2 * task + 1), allowMissingColumns=True)
+    dealt = both.repartitionById(min(lanes * parts, MAX_TASKS), task)
+    return dealt.sortWithinPartitions("turn").mapInArrow(meet, schema)
+
+
+def lane_count(frame: DataFrame, parts: int, at_most: int) -> int:
+    """Lanes per part that keep all cores busy. They depend on the size of the cluster, not on that of the data."""
+    return max(1, min(at_most, parallelism(frame) // parts))
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
