@@ -34,11 +34,13 @@ TINY_LIMITS = {
     "operators.affinity.PANEL_CELLS": 500,
     "operators.affinity.PIECE_ENTRIES": 20,
     "operators.affinity.STRIPE_ENTRIES": (50, 200),
+    "operators.cells.LEVELS_PER_STEP": 3,
     "operators.cleaning.COPIES_PER_TASK": 7,
     "operators.neighbor_lists.STRIPE_LIST_CELLS": 500,
     "operators.percentiles.UNBRACKETED_VALUES": 0,
     "operators.points.DIRECT_TASKS": 1,
     "operators.points.TASK_POINTS": (5, 100),
+    "operators.quality.BLOCK_CLUSTERS": 2,
     "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
     "operators.silhouette.PIECE_CUSTOMERS": 7,
     "operators.similarity.ASKERS_PER_TASK": 10,

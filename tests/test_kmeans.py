@@ -41,6 +41,17 @@ def test_centres_do_not_depend_on_row_order_or_on_the_other_ks(shop_points):
     assert kmeans.fit_kmeans(shuffled, [3, 5])[5] == kmeans.fit_kmeans(shop_points, [5])[5]
 
 
+def test_ten_starts_of_each_k_run_to_rest_on_all_customers_and_the_best_wins(shop_points, monkeypatch):
+    passes, iterate = [], kmeans._iterate
+    monkeypatch.setattr(kmeans, "_iterate", lambda *arguments: passes.append(iterate(*arguments)) or passes[-1])
+    for k, fit in kmeans.fit_kmeans(shop_points, [2, 8]).items():
+        steps = [step for each in passes for step in each if len(step.centres) == k]
+        at_rest = [step for step in steps if step.movements.sum() <= kmeans.TOLERANCE]
+        assert sum(len(step.centres) == k for step in passes[0]) == len(at_rest) == 10
+        assert {step.sizes.sum() for step in steps} == {shop_points.count}
+        assert fit.inertia == min(step.inertia for step in at_rest)
+
+
 def test_rare_vectors_are_found_beside_a_crowd_of_equal_ones(spark, tiny_limits):
     points = points_of(spark, [0] * 900 + [1, 2, 3])
     assert np.array(list(kmeans.fit_kmeans(points, [4])[4].centres.values())) == pytest.approx(padded([0, 1, 2, 3]))

@@ -46,8 +46,8 @@ def test_coinciding_customers_score_zero_and_a_single_cluster_null(spark, method
 
 
 def test_degenerate_groupings_have_defined_scores(spark):
-    table, groupings = labelled(spark, [0.1] * 3, [0, 0, 1], [0, 0, 0], [0, 1, 2])
-    assert quality.compactness(table, groupings) == [(3, 2, 0, 1, 0), (3, 1, 0, None, None), (3, 3, 0, None, None)]
+    table, _ = labelled(spark, [0.1] * 3, [0, 0, 1], [0, 0, 0], [0, 1, 2])
+    assert quality.compactness(table) == [(3, 2, 0, 1, 0), (3, 1, 0, None, None), (3, 3, 0, None, None)]
 
 
 def test_estimated_silhouettes_are_close_for_large_and_small_clusters(spark):

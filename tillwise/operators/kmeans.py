@@ -3,7 +3,7 @@
 MLlib fits one start of one k per job, and its result changes with partitioning. Here every start
 of every k advances in the same pass over the customers, and only per-centre sums come back. As in
 k-means|| (Bahmani et al. 2012), one pass first condenses all customers into weighted summaries on
-which the starting centres are chosen. Lloyd's iterations then run on the customers themselves.
+which the starting centres are drawn. Every start then runs to rest on the customers themselves.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import NotEnoughDataError
@@ -26,8 +26,6 @@ MAX_ITERATIONS = 300
 # Centres are at rest when their squared movements add up to no more than this.
 TOLERANCE = 1e-4
 SUMMARIES = 512
-# A start is given up once it trails the best of its k by more than this many of its latest gains.
-PATIENCE = 10
 
 Centres = Mapping[int, Sequence[float]]
 
@@ -53,11 +51,6 @@ class _Iteration:
     def movements(self) -> np.ndarray:
         return ((self.means - self.centres) ** 2).sum(axis=1)
 
-    @property
-    def gain(self) -> float:
-        """By how much inertia falls, at least, when the centres move to the means."""
-        return self.sizes @ self.movements
-
 
 def _iterate(cached: OrderedPoints, centre_sets: list[np.ndarray]) -> list[_Iteration]:
     """Assign every customer under each set of centres, all in one pass."""
@@ -96,32 +89,27 @@ def fit_kmeans(
         running = []
         for k in ks:
             rng = np.random.default_rng([abs(seed), k])
-            running.extend(starting_centres(summaries, weights, k, starts, max_iterations, rng))
-        best = _race(cached, running, pivots, max_iterations)
+            running.extend(starting_centres(summaries, weights, k, starts, rng))
+        finished = _run_to_rest(cached, running, pivots, max_iterations)
+    best = {len(step.centres): step for step in sorted(finished, key=lambda step: -step.inertia)}
     return {k: Fit(dict(enumerate(sorted(best[k].centres.tolist()))), best[k].inertia) for k in ks}
 
 
-def _race(
+def _run_to_rest(
     cached: OrderedPoints, running: list[np.ndarray], pivots: np.ndarray, max_iterations: int
-) -> dict[int, _Iteration]:
-    """Iterate all starts until each has come to rest or fallen hopelessly behind."""
+) -> list[_Iteration]:
+    """The last iteration of every start."""
     finished: list[_Iteration] = []
-    lead: dict[int, float] = {}
     for remaining in reversed(range(max_iterations)):
         iterations, running = _iterate(cached, running), []
-        for step in iterations:
-            k = len(step.centres)
-            lead[k] = min(lead.get(k, np.inf), step.inertia)
         for step in iterations:
             if not remaining or (step.sizes.all() and step.movements.sum() <= TOLERANCE):
                 finished.append(step)
-            elif not step.sizes.all():
-                running.append(_revive_empty_cluster(step, pivots))
-            elif step.inertia - PATIENCE * step.gain <= lead[len(step.centres)]:
-                running.append(step.means)
+            else:
+                running.append(step.means if step.sizes.all() else _revive_empty_cluster(step, pivots))
         if not running:
             break
-    return {len(step.centres): step for step in sorted(finished, key=lambda step: -step.inertia)}
+    return finished
 
 
 def _revive_empty_cluster(step: _Iteration, pivots: np.ndarray) -> np.ndarray:
@@ -152,8 +140,8 @@ def assign_clusters(vectors: DataFrame, centres: Centres) -> DataFrame:
     return nearest.select(*vectors.columns, "cluster_id", F.sqrt("squared_distance").alias("distance"))
 
 
-def label_points(points: Points, models: Iterable[Centres]) -> DataFrame:
-    """Each customer's `vector` and `labels`, the nearest centre under each of several models."""
+def nearest_labels(models: Iterable[Centres]) -> Column:
+    """The centre nearest to `vector` under each of several models."""
     choices = [(np.array(list(centres)), np.array(list(centres.values()))) for centres in models]
 
     @F.arrow_udf("array<bigint>")
@@ -161,4 +149,4 @@ def label_points(points: Points, models: Iterable[Centres]) -> DataFrame:
         matrix = to_matrix(vectors)
         return to_lists(np.column_stack([ids[nearest_rows(matrix, centres)] for ids, centres in choices]))
 
-    return points.table.select("customer_id", "vector", labels_of("vector").alias("labels"))
+    return labels_of("vector")

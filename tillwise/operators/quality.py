@@ -1,22 +1,29 @@
 """How compact and well separated clusters are, for several groupings of the same customers at once."""
 
+import math
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.frames import collect_at_most, local_table
+from tillwise.functions.arrays import to_matrix
+from tillwise.functions.frames import collect_at_most, join_skewed
 from tillwise.functions.numeric import stable_mean, stable_sum
+from tillwise.functions.tasks import bucket_of, copy_to_tiles
 from tillwise.functions.vectors import squared_distance
 from tillwise.schema import FEATURES
+from tillwise.sources.workspace import materialize
 
-# Centres travel to every task, so their number is bounded. Segmentations stay far below this.
-MAX_CLUSTERS = 10_000
+# How many centres may travel to every task, unless the caller allows more.
+MAX_CLUSTERS = 1_000_000
+BLOCK_CLUSTERS = 1000
 # Distances below this are what floating point leaves of zero.
 NO_DISTANCE = 1e-12
+_CLUSTER_KEY = ("grouping", "cluster_id")
 
 
 @dataclass(frozen=True)
@@ -52,48 +59,61 @@ def memberships(labelled: DataFrame) -> DataFrame:
     return labelled.select("*", F.posexplode("labels").alias("grouping", "cluster_id")).drop("labels")
 
 
-def describe_groupings(labelled: DataFrame) -> list[Grouping]:
-    """Size and mean of every cluster, for each place in `labels`. Sums combine map-side."""
+def _clusters(labelled: DataFrame) -> DataFrame:
     centre = F.array(*(stable_mean(F.col("vector")[place]) for place in range(len(FEATURES))))
-    clusters = memberships(labelled).groupBy("grouping", "cluster_id").agg(F.count("*"), centre)
-    rows = sorted(collect_at_most(clusters, MAX_CLUSTERS, "clusters"))
+    return memberships(labelled).groupBy(*_CLUSTER_KEY).agg(F.count("*").alias("size"), centre.alias("centre"))
+
+
+def describe_groupings(labelled: DataFrame, max_clusters: int = MAX_CLUSTERS) -> list[Grouping]:
+    """Size and mean of every cluster, for each place in `labels`; an error if there are over `max_clusters`."""
+    rows = sorted(collect_at_most(_clusters(labelled), max_clusters, "clusters"))
     return [
         Grouping(*map(np.array, zip(*(row[1:] for row in members))))
         for _, members in groupby(rows, key=lambda row: row.grouping)
     ]
 
 
-def compactness(labelled: DataFrame, groupings: list[Grouping]) -> list[Compactness]:
-    """Inertia and the Calinski-Harabasz (1974) and Davies-Bouldin (1979) scores of each grouping."""
-    centres = local_table(
-        labelled.sparkSession,
-        [(place, *centre) for place, grouping in enumerate(groupings) for centre in grouping.centres_by_id().items()],
-        "grouping int, cluster_id bigint, centre array<double>",
-    )
-    spreads = (
-        memberships(labelled)
-        .join(F.broadcast(centres), ["grouping", "cluster_id"])
-        .withColumn("square", squared_distance(F.col("vector"), F.col("centre"), len(FEATURES)))
-        .groupBy("grouping", "cluster_id")
+def compactness(labelled: DataFrame) -> list[Compactness]:
+    """Inertia and the Calinski-Harabasz (1974) and Davies-Bouldin (1979) scores of each grouping.
+
+    The centres stay in a table, so there may be any number of them. `labelled` is read twice; store it first.
+    """
+    square = squared_distance(F.col("vector"), F.col("centre"), len(FEATURES))
+    clusters = materialize(
+        join_skewed(memberships(labelled), _clusters(labelled), _CLUSTER_KEY)
+        .withColumn("square", square)
+        .groupBy(*_CLUSTER_KEY, "size", "centre")
         .agg(stable_sum(F.col("square")).alias("inertia"), stable_mean(F.sqrt("square")).alias("radius"))
     )
-    return [
-        _score(groupings[place], *np.array([(row.inertia, row.radius) for row in rows]).T)
-        for place, rows in groupby(sorted(spreads.collect()), key=lambda row: row.grouping)
-    ]
+    blocks = max(1, math.ceil(clusters.count() / BLOCK_CLUSTERS))
+    tiles = copy_to_tiles(clusters.withColumn("block", bucket_of("cluster_id", blocks)), blocks).groupBy("tile")
+    overlaps = tiles.applyInArrow(_worst_overlaps, "grouping int, cluster_id bigint, overlap double")
+    worst = overlaps.groupBy(*_CLUSTER_KEY).agg(F.max("overlap").alias("overlap"))
+    weighted = [F.col("size") * F.col("centre")[place] for place in range(len(FEATURES))]
+    totals = clusters.unionByName(worst, allowMissingColumns=True).groupBy("grouping").agg(
+        F.sum("size"),
+        F.count("size"),
+        F.when(F.max("radius") > NO_DISTANCE, stable_sum(F.col("inertia"))).otherwise(0.0),
+        stable_mean(F.col("overlap")),
+        stable_sum(sum(value * value for value in weighted) / F.col("size")),
+        F.array(*map(stable_sum, weighted)),
+    )
+    return [_score(*row[1:]) for row in sorted(totals.collect())]
 
 
-def _score(grouping: Grouping, inertias: np.ndarray, radii: np.ndarray) -> Compactness:
-    sizes, centres = grouping.sizes, grouping.centres
-    n, k = int(sizes.sum()), len(sizes)
-    within = float(inertias.sum()) if radii.max() > NO_DISTANCE else 0.0
-    if not 2 <= k < n:
-        return Compactness(n, k, within, None, None)
-    between = float(sizes @ ((centres - sizes @ centres / n) ** 2).sum(axis=1))
+def _worst_overlaps(tile: pa.Table) -> pa.Table:
+    """For each cluster the highest sum of radii over distance, among the others of its grouping in this tile."""
+    centres, radii, groupings = to_matrix(tile["centre"]), tile["radius"].to_numpy(), tile["grouping"].to_numpy()
     overlaps = []
-    for centre, radius in zip(centres, radii):
+    for centre, radius, grouping in zip(centres, radii, groupings):
         gaps = np.linalg.norm(centres - centre, axis=1)
-        apart = gaps > NO_DISTANCE
-        overlaps.append(((radius + radii[apart]) / gaps[apart]).max(initial=0.0))
-    calinski_harabasz = (between / (k - 1)) / (within / (n - k)) if within else 1.0
-    return Compactness(n, k, within, calinski_harabasz, float(np.mean(overlaps)))
+        rivals = (gaps > NO_DISTANCE) & (groupings == grouping)
+        overlaps.append(((radius + radii[rivals]) / gaps[rivals]).max(initial=0.0))
+    return tile.select(_CLUSTER_KEY).append_column("overlap", pa.array(overlaps))
+
+
+def _score(n: int, k: int, within: float, overlap: float, centre_squares: float, sums: list[float]) -> Compactness:
+    if not 2 <= k < n:
+        return Compactness(n, k, within, None, None)
+    between = max(0.0, centre_squares - math.sumprod(sums, sums) / n)
+    return Compactness(n, k, within, (between / (k - 1)) / (within / (n - k)) if within else 1.0, overlap)

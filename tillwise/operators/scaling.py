@@ -15,6 +15,7 @@ from tillwise.operators.features import CustomerFeatures
 from tillwise.operators.percentiles import exact_percentiles
 from tillwise.operators.points import Points
 from tillwise.schema import FEATURES, require_columns
+from tillwise.sources.workspace import materialize
 
 CLIP_FRACTIONS = (0.01, 0.99)
 LOG_SKEW = 1.0
@@ -75,8 +76,8 @@ class Scaler:
         return self.with_vector(features).withColumns(scaled).drop("vector")
 
     def points(self, features: CustomerFeatures) -> Points:
-        """The customers as clustering takes them."""
-        return Points(self.with_vector(features.table), features.customers)
+        """The customers as clustering takes them, stored once for all its passes."""
+        return Points(materialize(self.with_vector(features.table).select("customer_id", "vector")), features.customers)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature."""
