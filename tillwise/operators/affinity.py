@@ -2,12 +2,13 @@
 
 As a join this would be a row for every bought product and each of its neighbours. Here it is the
 matrix product of baskets and similarities, on a grid of customer stripes by candidate panels. A
-task scores one stripe against one panel and passes on only the few products that can still be
-among a customer's best. Every neighbour counts, and both sides of a task have a bounded size.
+task holds one panel while stripes stream past it, and passes on only the few products that can still
+be among a customer's best. Every neighbour counts, and panels and stripes have a bounded size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arrays import from_blob, one_list, ranks_in_runs, slots_in, to_blob
-from tillwise.functions.tasks import bucket_of, by_task, each_of, parallelism
+from tillwise.functions.tasks import bucket_of, by_task, each_of, lane_count, parallelism, stream_past
 from tillwise.operators.baskets import PACKED_SCHEMA, Baskets
-from tillwise.operators.similarity import RANK_DECIMALS, ItemSimilarity
+from tillwise.operators.similarity import RANK_DECIMALS, ItemSimilarity, item_similarity
 from tillwise.operators.tiles import Tile
 
 # The fewest basket entries worth a stripe of their own, and the most that one may have.
@@ -28,8 +29,16 @@ AFFINITY_SCHEMA = "customer_id bigint, stock_code string, affinity double"
 
 _PATCH_SCHEMA = "panel int, source_block int, sources array<string>, candidates array<string>, cosines binary"
 
+# What has been learnt from purchases: it turns entries and a count into what `leading_affinities` returns.
+Affinities = Callable[[DataFrame, int], DataFrame]
 
-def leading_affinities(entries: DataFrame, similarity: ItemSimilarity, n: int) -> DataFrame:
+
+def exact_affinities(interactions: DataFrame) -> Affinities:
+    """`leading_affinities` by the similarities of the stored `interactions`."""
+    return partial(leading_affinities, item_similarity(interactions))
+
+
+def leading_affinities(similarity: ItemSimilarity, entries: DataFrame, n: int) -> DataFrame:
     """Positive affinities that include each customer's best `n`, and all that were asked for.
 
     `entries` holds `customer_id`, `stock_code` and a `weight` for each bought product. A null weight
@@ -46,11 +55,9 @@ def leading_affinities(entries: DataFrame, similarity: ItemSimilarity, n: int) -
         f"stripe int, {PACKED_SCHEMA}",
     )
     patches = similarity.map_tiles(lambda tile: _cut_into_patches(tile, panels_per_block), _PATCH_SCHEMA)
-    task = F.col("stripe") * panels + F.col("panel")
-    stripe_side = packed.withColumn("panel", each_of(panels)).withColumn("task", task)
-    panel_side = patches.withColumn("stripe", each_of(stripes)).withColumn("task", task)
-    grid = by_task(stripe_side, "task", stripes * panels).cogroup(by_task(panel_side, "task", stripes * panels))
-    return grid.applyInArrow(lambda stripe, panel: _score_stripe(stripe, panel, n), AFFINITY_SCHEMA)
+    lanes = lane_count(entries, panels, stripes)
+    passing = packed.withColumn("panel", each_of(panels)).withColumn("lane", F.col("stripe") % lanes)
+    return stream_past(patches, passing, "panel", panels, lanes, lambda rows: _Panel(rows, n).score, AFFINITY_SCHEMA)
 
 
 def _cut_into_patches(tile: Tile, panels_per_block: int) -> Iterator[dict]:
@@ -70,20 +77,28 @@ def _cut_into_patches(tile: Tile, panels_per_block: int) -> Iterator[dict]:
 
 
 class _Panel:
-    """The similarities of all source products to some candidates, looked up by a stripe's own slots."""
+    """The similarities of all source products to some candidates, of which a customer's best `n` are wanted."""
 
-    def __init__(self, patches: pa.Table, stripe_codes: pa.Array):
+    def __init__(self, patches: pa.Table, n: int):
         ordered = sorted(patches.to_struct_array(), key=lambda patch: patch["source_block"].as_py())
-        sources = pa.concat_arrays([patch["sources"].values for patch in ordered])
-        self.candidates = ordered[0]["candidates"].values
+        self.sources = pa.concat_arrays([patch["sources"].values for patch in ordered])
+        self.candidates, self.n = ordered[0]["candidates"].values, n
         cosines = np.concatenate([from_blob(patch["cosines"]) for patch in ordered])
-        self.cosines = cosines.reshape(len(sources), len(self.candidates))
-        self.row_of, self.column_of = slots_in(sources, stripe_codes), slots_in(self.candidates, stripe_codes)
-
-    def score(self, baskets: Baskets, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The customer, candidate and affinity of what to pass on for a few baskets."""
+        self.cosines = cosines.reshape(len(self.sources), len(self.candidates))
+
+    def score(self, stripes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The affinities to pass on for each packed stripe."""
+        for baskets in map(Baskets.unpack, stripes.to_struct_array()):
+            row_of, column_of = slots_in(self.sources, baskets.codes), slots_in(self.candidates, baskets.codes)
+            pieces = baskets.pieces(PIECE_ENTRIES)
+            found = [self._score_piece(piece, row_of[piece.slots], column_of[piece.slots]) for piece in pieces]
+            customers, which, affinities = map(np.concatenate, zip(*found))
+            codes = self.candidates.take(which)
+            yield pa.record_batch({"customer_id": customers, "stock_code": codes, "affinity": affinities})
+
+    def _score_piece(self, baskets: Baskets, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
         customers, owners = np.unique(baskets.customers, return_inverse=True)
-        rows, columns, bought = self.row_of[baskets.slots], self.column_of[baskets.slots], ~np.isnan(baskets.weights)
+        bought = ~np.isnan(baskets.weights)
         counted = bought & (rows >= 0)
         used, places = np.unique(rows[counted], return_inverse=True)
         weights = np.zeros((len(customers), len(used)))
@@ -92,22 +107,12 @@ class _Panel:
 
         owned, asked = bought & (columns >= 0), ~bought & (columns >= 0)
         scores[owners[owned], columns[owned]] = 0
-        keep = _contenders(scores, weights.sum(axis=1), n)
+        keep = _contenders(scores, weights.sum(axis=1), self.n)
         keep[owners[asked], columns[asked]] = scores[owners[asked], columns[asked]] > 0
         who, which = np.nonzero(keep)
         return customers[who], which, scores[who, which]
 
 
-def _score_stripe(stripe: pa.Table, patches: pa.Table, n: int) -> pa.Table:
-    if not len(stripe) or not len(patches):
-        return pa.table({})
-    baskets = Baskets.unpack(stripe.to_struct_array()[0])
-    panel = _Panel(patches, baskets.codes)
-    found = [panel.score(piece, n) for piece in baskets.pieces(PIECE_ENTRIES)]
-    customers, which, affinities = map(np.concatenate, zip(*found))
-    return pa.table({"customer_id": customers, "stock_code": panel.candidates.take(which), "affinity": affinities})
-
-
 def _contenders(scores: np.ndarray, ceilings: np.ndarray, n: int) -> np.ndarray:
     """Mark each row's best `n`, and whatever could tie with them once scores are rescaled and rounded.
 

@@ -3,32 +3,47 @@
 Treating unlisted pairs as unrelated fails where one large buyer makes all products somewhat alike.
 So such a pair is estimated as the bought product's `floor`, the last similarity on its list, times
 the candidate's `appeal`. The appeal is set so that each product's similarities keep their true total.
+The lists are estimated and the totals need no pairs, so the matrix of all similarities is never built.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.frames import join_skewed
 from tillwise.functions.numeric import clamp, ratio, stable_sum
+from tillwise.operators.affinity import Affinities
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.neighbor_lists import NeighborLists, Scored, pack_lists, score_from_lists
-from tillwise.operators.similarity import ItemSimilarity
+from tillwise.operators.neighbor_search import Search, search_neighbors, unit_shares
 from tillwise.sources.workspace import materialize
 
-LIST_DEPTH = 100
+LIST_DEPTH = 64
+# One buyer's favourites must be able to fill a list.
+LIST_SEARCH = Search(buyers_per_product=16, products_per_buyer=72)
 
 
-def estimate_affinities(entries: DataFrame, similarity: ItemSimilarity, n: int) -> DataFrame:
-    """Like `leading_affinities`, with candidates drawn from each bought product's `LIST_DEPTH` nearest."""
-    similarity = similarity.stored()
-    last_similarity = F.when(F.col("rank_no") == LIST_DEPTH, F.col("similarity")).otherwise(0.0)
+def estimate_affinities(interactions: DataFrame, depth: int = LIST_DEPTH, search: Search = LIST_SEARCH) -> Affinities:
+    """Like `exact_affinities`, with candidates drawn from the `depth` nearest that `search` finds for a product."""
+    shares = unit_shares(interactions)
+    last_similarity = F.when(F.col("rank_no") == depth, F.col("similarity")).otherwise(0.0)
     floor = F.max(last_similarity).over(Window.partitionBy("stock_code"))
-    neighbors = materialize(similarity.neighbors(LIST_DEPTH).withColumn("floor", floor))
-    tails = materialize(_tails(neighbors, similarity.totals()))
-    with_appeal = neighbors.join(tails.select(F.col("owner").alias("neighbor"), "appeal"), "neighbor")
-    lists = pack_lists(with_appeal, "similarity", "appeal").join(tails, "owner")
-    return score_from_lists(entries, lists, similarity.products, LIST_DEPTH, lambda near, rows: _Scorer(near, rows, n))
+    neighbors = materialize(search_neighbors(shares, depth, search).withColumn("floor", floor))
+    tails = materialize(_tails(neighbors, _totals(shares)))
+    appeals = tails.select(F.col("owner").alias("neighbor"), "appeal")
+    lists = pack_lists(join_skewed(neighbors, appeals, "neighbor"), "similarity", "appeal").join(tails, "owner")
+    products = tails.count()
+    return lambda entries, n: score_from_lists(entries, lists, products, depth, partial(_Scorer, depth=depth, n=n))
+
+
+def _totals(shares: DataFrame) -> DataFrame:
+    """The `total` of each product's similarities to all others: its unit vector times the sum of all, less 1."""
+    sums = shares.groupBy("customer_id").agg(stable_sum(F.col("share")).alias("all_shares"))
+    total = stable_sum(F.col("share") * F.col("all_shares")) - 1
+    return join_skewed(shares, sums, "customer_id").groupBy("stock_code").agg(total.alias("total"))
 
 
 def _tails(neighbors: DataFrame, totals: DataFrame) -> DataFrame:
@@ -46,8 +61,8 @@ def _tails(neighbors: DataFrame, totals: DataFrame) -> DataFrame:
 class _Scorer:
     """Estimates each customer's best `n` affinities, and those that were asked for."""
 
-    def __init__(self, lists: NeighborLists, tails: pa.Table, n: int):
-        self.lists, self.n = lists, n
+    def __init__(self, lists: NeighborLists, tails: pa.Table, depth: int, n: int):
+        self.lists, self.depth, self.n = lists, depth, n
         self.floors, self.appeals = np.zeros((2, lists.width))
         self.floors[lists.owners], self.appeals[lists.owners] = tails["floor"].to_numpy(), tails["appeal"].to_numpy()
         self.appeals[lists.neighbors] = lists.values["appeal"]
@@ -57,7 +72,7 @@ class _Scorer:
         customers, entries = lists.cells_of(baskets)
         owned, asked, weights = entries[bought], entries[~bought], baskets.weights[bought]
         floors = self.floors[owned % lists.width]
-        sources, listed, items = lists.unowned(owned, LIST_DEPTH)
+        sources, listed, items = lists.unowned(owned, self.depth)
         cells, places = np.unique(np.r_[listed, asked], return_inverse=True)
         who, products = np.divmod(cells, lists.width)
 

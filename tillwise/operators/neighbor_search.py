@@ -6,35 +6,66 @@ large the ledger is. The most promising of these candidates are then scored exac
 customers. A listed similarity is always the true one; only a good neighbour can be missed.
 """
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.frames import join_skewed, top_per_group
 from tillwise.functions.numeric import stable_sum
+from tillwise.functions.tasks import task_count
+from tillwise.operators.affinity import PIECE_ENTRIES
+from tillwise.operators.baskets import Baskets
+from tillwise.operators.neighbor_lists import NeighborLists, map_stripes
 from tillwise.operators.similarity import best_first
 from tillwise.sources.workspace import materialize
 
-BUYERS_PER_PRODUCT = 24
-PRODUCTS_PER_BUYER = 48
-SPARE_CANDIDATES = 5
+# The fewest products whose candidates are worth a task of their own, and the most that one may have.
+TASK_PRODUCTS = (100, 2000)
 _LOTS = 2**32
+_PART_SCHEMA = "stock_code string, neighbor string, part double"
+
+
+@dataclass(frozen=True)
+class Search:
+    """How far the search looks. It weighs `buyers_per_product` times `products_per_buyer` pairs for each product.
+
+    Beyond the neighbours that are asked for, `spare_candidates` more are scored exactly.
+    """
+
+    buyers_per_product: int = 24
+    products_per_buyer: int = 48
+    spare_candidates: int = 5
+
+
+def estimate_neighbors(interactions: DataFrame, n: int, search: Search = Search()) -> DataFrame:
+    """Up to `n` neighbours per product, by `rank_no`. `interactions` is read twice, so store it first."""
+    return search_neighbors(unit_shares(interactions), n, search)
 
 
-def estimate_neighbors(interactions: DataFrame, n: int) -> DataFrame:
-    """Up to `n` neighbours per product, by `rank_no`. `interactions` is read often, so store it first."""
+def unit_shares(interactions: DataFrame) -> DataFrame:
+    """Each buyer's `share` in a product's quantity vector of length 1, and the product's `buyers`; stored."""
     entries = interactions.where(F.col("quantity") > 0).withColumn("quantity", F.col("quantity").cast("double"))
     products = entries.groupBy("stock_code").agg(
         F.sqrt(F.sum(F.col("quantity") ** 2)).alias("length"), F.count("*").alias("buyers")
     )
-    shares = join_skewed(entries, products, "stock_code").select(
-        "customer_id", "stock_code", "buyers", (F.col("quantity") / F.col("length")).alias("share")
-    )
-    candidates = _candidates(shares, n + SPARE_CANDIDATES)
+    share = (F.col("quantity") / F.col("length")).alias("share")
+    sized = join_skewed(entries, products, "stock_code")
+    return materialize(sized.select("customer_id", "stock_code", "buyers", share))
+
+
+def search_neighbors(shares: DataFrame, n: int, search: Search) -> DataFrame:
+    """`estimate_neighbors`, from `unit_shares`."""
+    products, count = shares.select("stock_code").distinct().count(), n + search.spare_candidates
+    evidence = _evidence(shares, search, task_count(shares, products, *TASK_PRODUCTS))
+    cosines = _exact_cosines(shares, _candidates(evidence, count), products, 2 * count)
     both_ways = F.array(
         F.struct("stock_code", "neighbor"),
         F.struct(F.col("neighbor").alias("stock_code"), F.col("stock_code").alias("neighbor")),
     )
-    scored = _exact_cosines(shares, candidates).select(F.inline(both_ways), "similarity")
+    scored = cosines.select(F.inline(both_ways), "similarity")
     ranked = top_per_group(scored, ["stock_code"], [F.desc("similarity"), "neighbor"], n)
     return ranked.select("stock_code", "rank_no", "neighbor", "similarity")
 
@@ -44,7 +75,7 @@ def _as_neighbor(shares: DataFrame) -> DataFrame:
     return shares.withColumnsRenamed(renamed)
 
 
-def _evidence(shares: DataFrame) -> DataFrame:
+def _evidence(shares: DataFrame, search: Search, tasks: int) -> DataFrame:
     """For each pair that a drawn buyer links, two `parts` of its cosine that the drawn buyers account for.
 
     The second leaves out the weightiest buyer, whose favourites would otherwise crowd out all the rest.
@@ -53,10 +84,13 @@ def _evidence(shares: DataFrame) -> DataFrame:
     """
     lot = F.pmod(F.xxhash64("customer_id", "stock_code"), F.lit(_LOTS)) + 1
     priority = F.col("share") ** 2 / lot
-    buyers = materialize(top_per_group(shares, ["stock_code"], [priority.desc(), "customer_id"], BUYERS_PER_PRODUCT))
+    drawn = top_per_group(shares, ["stock_code"], [priority.desc(), "customer_id"], search.buyers_per_product)
+    buyers = materialize(drawn)
+    favourites = _favourites(shares, buyers, search.products_per_buyer)
     part = F.col("share") * F.col("neighbor_share")
+    # Dealt out by product first, the pairs are added up and ranked where they arise.
     return (
-        join_skewed(buyers, _favourites(shares, buyers), "customer_id")
+        join_skewed(buyers.repartition(tasks, "stock_code"), favourites, "customer_id", keys_from=buyers)
         .select("*", F.inline("favourites"))
         .where(F.col("stock_code") != F.col("neighbor"))
         .groupBy("stock_code", "neighbor", "buyers", "neighbor_buyers")
@@ -64,9 +98,9 @@ def _evidence(shares: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(shares: DataFrame, count: int) -> DataFrame:
+def _candidates(evidence: DataFrame, count: int) -> DataFrame:
     """Each product's best `count` pairs by either part. A pair comes once, the rarer product as `stock_code`."""
-    merits = _evidence(shares).select("*", F.posexplode("parts").alias("way", "merit")).where(F.col("merit") > 0)
+    merits = evidence.select("*", F.posexplode("parts").alias("way", "merit")).where(F.col("merit") > 0)
     best = top_per_group(merits, ["stock_code", "way"], best_first("merit", "neighbor"), count)
     sides = F.sort_array(
         F.array(
@@ -77,21 +111,28 @@ def _candidates(shares: DataFrame, count: int) -> DataFrame:
     return best.select(sides[0]["code"].alias("stock_code"), sides[1]["code"].alias("neighbor")).distinct()
 
 
-def _favourites(shares: DataFrame, buyers: DataFrame) -> DataFrame:
+def _favourites(shares: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
     """For each drawn buyer, a list of the products in which their share is largest."""
     theirs = shares.join(buyers, "customer_id", "left_semi")
-    top = top_per_group(theirs, ["customer_id"], [F.desc("share"), "stock_code"], PRODUCTS_PER_BUYER)
+    top = top_per_group(theirs, ["customer_id"], [F.desc("share"), "stock_code"], count)
     favourite = F.struct("neighbor", "neighbor_buyers", "neighbor_share")
     return _as_neighbor(top).groupBy("customer_id").agg(F.collect_list(favourite).alias("favourites"))
 
 
-def _exact_cosines(shares: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Look each buyer of a product up in its candidates. Those keys are (customer, product), never hot."""
-    lists = candidates.groupBy("stock_code").agg(F.collect_list("neighbor").alias("candidates"))
-    return (
-        join_skewed(shares, lists, "stock_code")
-        .withColumn("neighbor", F.explode("candidates"))
-        .join(_as_neighbor(shares), ["customer_id", "neighbor"])
-        .groupBy("stock_code", "neighbor")
-        .agg(stable_sum(F.col("share") * F.col("neighbor_share")).alias("similarity"))
-    )
+def _exact_cosines(shares: DataFrame, candidates: DataFrame, products: int, depth: int) -> DataFrame:
+    """Candidates are looked up inside each stripe of customers, and only a sum per pair and stripe is shuffled."""
+    items = F.collect_list(F.struct("neighbor")).alias("items")
+    lists = candidates.groupBy(F.col("stock_code").alias("owner")).agg(items)
+    entries = shares.select("customer_id", "stock_code", F.col("share").alias("weight"))
+    parts = map_stripes(entries, lists, products, depth, _stripe_sums, _PART_SCHEMA)
+    return parts.groupBy("stock_code", "neighbor").agg(stable_sum(F.col("part")).alias("similarity"))
+
+
+def _stripe_sums(baskets: Baskets, lists: NeighborLists, _: pa.Table) -> pa.Table:
+    sums = np.zeros(len(lists.neighbors))
+    for piece in baskets.pieces(PIECE_ENTRIES):
+        owners, others, items = lists.co_owned(lists.cells_of(piece)[1])
+        np.add.at(sums, items, piece.weights[owners] * piece.weights[others])
+    owners, found = np.repeat(lists.owners, lists.lengths[lists.owners]), np.flatnonzero(sums)
+    sides = {"stock_code": lists.codes.take(owners[found]), "neighbor": lists.codes.take(lists.neighbors[found])}
+    return pa.table(sides | {"part": sums[found]})

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.errors import TillwiseError
 from tillwise.functions.frames import join_skewed, top_per_group
 from tillwise.functions.numeric import round_half_even, sum_or_zero
 from tillwise.sources.workspace import materialize
@@ -16,6 +17,19 @@ RECOMMENDATIONS = 5
 SCORE_DECIMALS = 4
 
 
+@dataclass(frozen=True)
+class ListLengths:
+    """How many products a customer is offered, a segment's list holds, and a stranger is offered."""
+
+    offers: int = RECOMMENDATIONS
+    segment: int = SEGMENT_LIST_LENGTH
+    cold_start: int = RECOMMENDATIONS
+
+    def __post_init__(self) -> None:
+        if min(self.offers, self.segment, self.cold_start) < 1:
+            raise TillwiseError("A list needs room for at least one product")
+
+
 @dataclass(frozen=True)
 class PurchaseHistory:
     """All that recommending needs of the ledger: `interactions` and product `descriptions`."""
@@ -131,9 +145,13 @@ def segment_lists(interactions: DataFrame, segments: DataFrame, n: int = SEGMENT
         .groupBy("cluster_id", "stock_code")
         .agg(F.count("*").alias("unique_buyers"))
     )
+    return relative_to_first(top_per_group(buyers, ["cluster_id"], _by_buyers(), n))
+
+
+def relative_to_first(top_products: DataFrame) -> DataFrame:
+    """Each listed product's `score`: its buyers as a share of the most that one of its segment has."""
     score = F.col("unique_buyers") / F.max("unique_buyers").over(Window.partitionBy("cluster_id"))
-    ranked = top_per_group(buyers, ["cluster_id"], _by_buyers(), n)
-    return ranked.select("cluster_id", "stock_code", score.alias("score"))
+    return top_products.select("cluster_id", "stock_code", score.alias("score"))
 
 
 def segment_offers(customers: DataFrame, lists: DataFrame) -> DataFrame:

@@ -10,16 +10,26 @@ a task, and the work of the largest basket is shared among all tiles.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arrays import slots_in
+from tillwise.functions.arrays import slots_in, weighted_pieces
 from tillwise.functions.frames import top_per_group
 from tillwise.functions.numeric import stable_sum
-from tillwise.functions.tasks import bucket_of, by_task, copy_to_tiles, each_of, parallelism, tile_count
+from tillwise.functions.tasks import (
+    bucket_of,
+    by_task,
+    copy_to_tiles,
+    lane_count,
+    parallelism,
+    stream_past,
+    tile_count,
+    tile_of_blocks,
+)
 from tillwise.operators.baskets import PACKED_SCHEMA, Baskets
 from tillwise.operators.tiles import TILE_SCHEMA, Tile
 from tillwise.sources.workspace import materialize
@@ -34,6 +44,8 @@ TILES_PER_SUM = 8
 ASKERS_PER_TASK = 2000
 
 _PAIR_SCHEMA = "stock_code string, neighbor string, similarity double"
+# A tile and its mirror image, with their cosines, by the block on their left.
+_Ways = dict[int, tuple[Tile, np.ndarray]]
 
 
 def best_first(score: str, code: str) -> list[Column]:
@@ -76,14 +88,16 @@ class ItemSimilarity:
             "similarity",
         )
 
-    def totals(self) -> DataFrame:
-        """The `total` of each product's similarities to all others."""
+    def degrees(self) -> DataFrame:
+        """Each product's number of `neighbors`, those that share a buyer with it, and its `similarity_sum`."""
 
         def row_sums(tile: Tile) -> Iterator[dict]:
-            return ({"stock_code": way.left.codes, "part": way.cosines().sum(axis=1)} for way in tile.both_ways())
+            for way in tile.both_ways():
+                related = np.count_nonzero(way.dots, axis=1)
+                yield {"stock_code": way.left.codes, "related": related, "part": way.cosines().sum(axis=1)}
 
-        parts = self.map_tiles(row_sums, "stock_code string, part double")
-        return parts.groupBy("stock_code").agg(stable_sum(F.col("part")).alias("total"))
+        parts = self.map_tiles(row_sums, "stock_code string, related bigint, part double").groupBy("stock_code")
+        return parts.agg(F.sum("related").alias("neighbors"), stable_sum(F.col("part")).alias("similarity_sum"))
 
     def neighbors(self, n: int = NEIGHBORS) -> DataFrame:
         """Each product's `n` most similar others, by `rank_no`. A tile passes on only its own best."""
@@ -98,10 +112,10 @@ class ItemSimilarity:
     def unowned_neighbors(self, wanted: DataFrame, owned: DataFrame, n: int, askers: int) -> DataFrame:
         """For each `customer_id` and `stock_code` in `wanted`, the `n` most similar products not `owned`.
 
-        The questions of the `askers` customers travel to the tiles, a block of products at a time.
+        The questions of the `askers` customers stream past the tiles, a block of products at a time.
         """
-        stripes, tiles = math.ceil(askers / ASKERS_PER_TASK), tile_count(self.blocks)
-        task = F.col("stripe") * tiles + F.col("tile")
+        tiles = tile_count(self.blocks)
+        lanes = lane_count(wanted, tiles, math.ceil(askers / ASKERS_PER_TASK))
 
         def per_block(entries: DataFrame, block: str, codes: str) -> DataFrame:
             grouped = entries.groupBy(F.col("customer_id").alias("asker"), bucket_of("stock_code", self.blocks))
@@ -111,14 +125,37 @@ class ItemSimilarity:
         questions = (
             copy_to_tiles(per_block(wanted, "block", "wanted"), self.blocks)
             .join(baskets, ["asker", "partner"], "left")
-            .withColumn("stripe", bucket_of("asker", stripes))
-            .withColumn("task", task)
+            .withColumn("lane", bucket_of("asker", lanes))
+        )
+        schema = f"customer_id bigint, {_PAIR_SCHEMA}"
+        answers = stream_past(
+            self.tiles, questions, "tile", tiles, lanes, lambda tile: partial(_answer, _by_left_block(tile), n), schema
         )
-        copies = self.tiles.withColumn("stripe", each_of(stripes)).withColumn("task", task)
-        grid = by_task(questions, "task", stripes * tiles).cogroup(by_task(copies, "task", stripes * tiles))
-        answers = grid.applyInArrow(lambda asked, tile: _answer(asked, tile, n), f"customer_id bigint, {_PAIR_SCHEMA}")
         return top_per_group(answers, ["customer_id", "stock_code"], best_first("similarity", "neighbor"), n)
 
+    def between(self, pairs: DataFrame) -> DataFrame:
+        """The rows of `pairs` whose `stock_code` and `neighbor` share a buyer, with their `similarity`."""
+        names, tiles = pairs.columns, tile_count(self.blocks)
+        lanes = lane_count(pairs, tiles, parallelism(pairs))
+
+        def look_up(ways: _Ways, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for block, (tile, cosines) in ways.items():
+                own = asked.filter(asked["block"].to_numpy() == block)
+                rows = slots_in(tile.left.codes, own["stock_code"])
+                columns = slots_in(tile.right.codes, own["neighbor"])
+                known = (rows >= 0) & (columns >= 0)
+                values = pa.array(cosines[rows[known], columns[known]])
+                yield own.select(names).filter(known).append_column("similarity", values)
+
+        sides = {"block": bucket_of("stock_code", self.blocks), "partner": bucket_of("neighbor", self.blocks)}
+        lane = F.pmod(F.hash(*names), F.lit(lanes))
+        placed = pairs.withColumns(sides).withColumns({"tile": tile_of_blocks(), "lane": lane})
+        schema = f"{pairs.schema.toNullable().toDDL()}, similarity double"
+        found = stream_past(
+            self.tiles, placed, "tile", tiles, lanes, lambda tile: partial(look_up, _by_left_block(tile)), schema
+        )
+        return found.where(F.col("similarity") > 0)
+
 
 def _best_pairs(codes: pa.Array, neighbors: pa.Array, cosines: np.ndarray, n: int) -> dict:
     """The best `n` positive cells of each row, as columns. `neighbors` are sorted, so ties go by place."""
@@ -130,18 +167,24 @@ def _best_pairs(codes: pa.Array, neighbors: pa.Array, cosines: np.ndarray, n: in
     return {"stock_code": codes.take(rows), "neighbor": neighbors.take(columns), "similarity": cosines[rows, columns]}
 
 
-def _answer(questions: pa.Table, packed_tile: pa.Table, n: int) -> pa.Table:
-    if not len(questions):
-        return pa.table({})
-    ways = {way.left.block: (way, way.cosines()) for way in Tile.unpack(packed_tile.to_struct_array()[0]).both_ways()}
-    answers = []
-    for question in questions.to_struct_array():
-        tile, cosines = ways[question["block"].as_py()]
-        wanted, owned = question["wanted"].values, question["owned"].values
-        free = True if owned is None else slots_in(owned, tile.right.codes) < 0
-        pairs = _best_pairs(wanted, tile.right.codes, cosines[slots_in(tile.left.codes, wanted)] * free, n)
-        answers.append(pa.table({"customer_id": pa.repeat(question["asker"], len(pairs["neighbor"])), **pairs}))
-    return pa.concat_tables(answers)
+def _by_left_block(packed_tile: pa.Table) -> _Ways:
+    return {way.left.block: (way, way.cosines()) for way in Tile.unpack(packed_tile.to_struct_array()[0]).both_ways()}
+
+
+def _answer(ways: _Ways, n: int, questions: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for block, (tile, cosines) in ways.items():
+        own = questions.filter(questions["block"].to_numpy() == block)
+        for rows in weighted_pieces(own["wanted"].value_lengths().to_numpy().astype(int) * len(tile.right.codes)):
+            askers, wanted, owned = (own[rows][name] for name in ("asker", "wanted", "owned"))
+            # The spare last column takes the owned products that the tile does not have.
+            free = np.ones((len(askers), len(tile.right.codes) + 1), bool)
+            free[owned.value_parent_indices().to_numpy(), slots_in(tile.right.codes, owned.flatten())] = False
+            asked_by, codes = wanted.value_parent_indices().to_numpy(), wanted.flatten()
+            offered = cosines[slots_in(tile.left.codes, codes)] * free[asked_by, :-1]
+            pairs = _best_pairs(pa.array(np.arange(len(codes))), tile.right.codes, offered, n)
+            asked = pairs.pop("stock_code").to_numpy()
+            question = {"customer_id": askers.take(asked_by[asked]), "stock_code": codes.take(asked)}
+            yield pa.record_batch(question | pairs)
 
 
 def item_similarity(interactions: DataFrame) -> ItemSimilarity:

@@ -1,9 +1,12 @@
 """Product similarity, bestsellers and recommendations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.tasks import in_parallel
 from tillwise.operators import popularity, recommend, similarity
+from tillwise.operators.affinity import leading_affinities
 from tillwise.operators.affinity_estimate import estimate_affinities
 from tillwise.operators.cleaning import clean_purchases
 from tillwise.operators.neighbor_search import estimate_neighbors
@@ -26,10 +29,16 @@ def ledger_history(spark: SparkSession, data_dir: str) -> popularity.PurchaseHis
     return popularity.purchase_history(ledger_purchases(spark, data_dir))
 
 
-def recommender_sql(purchases: str, customers: str = "FROM stored_segments", baskets: str = "FROM interactions") -> str:
+def recommender_sql(
+    purchases: str,
+    customers: str = "FROM segments",
+    baskets: str = "FROM interactions",
+    segments: str = "FROM stored_segments",
+) -> str:
     """A WITH clause that names every table which the recommender derives from `purchases`."""
     return f"""
     WITH purchases AS ({purchases}),
+    segments AS ({segments}),
     interactions AS (SELECT customer_id, stock_code, coalesce(sum(quantity), 0)::BIGINT AS quantity
                      FROM purchases GROUP BY ALL),
     shares AS (SELECT customer_id, stock_code,
@@ -52,7 +61,7 @@ def recommender_sql(purchases: str, customers: str = "FROM stored_segments", bas
                     FROM interactions JOIN names USING (stock_code) GROUP BY stock_code, description
                     QUALIFY rank_no <= 5),
     segment_lines AS (SELECT *, count(description) OVER (PARTITION BY cluster_id, stock_code, description) AS lines
-                      FROM purchases JOIN stored_segments USING (customer_id)),
+                      FROM purchases JOIN segments USING (customer_id)),
     segment_tops AS (SELECT cluster_id, row_number() OVER (PARTITION BY cluster_id
                                 ORDER BY count(DISTINCT customer_id) DESC, stock_code)::INT AS rank_no, stock_code,
                             coalesce(first(description ORDER BY lines DESC, description), 'N/A') AS description,
@@ -191,7 +200,8 @@ def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hybrid recommendation, the purchase behind it: what to print after "because you bought"."""
     bought = materialize(interactions(spark, data_dir))
     cosines = similarity.item_similarity(bought).stored()
-    ranked = recommend.hybrid_recommendations(bought, Shop(spark, data_dir).segments(), similarity=cosines)
+    learnt = partial(leading_affinities, cosines)
+    ranked = recommend.hybrid_recommendations(bought, Shop(spark, data_dir).segments(), affinities=lambda _: learnt)
     return recommend.explain_recommendations(ranked, bought, cosines)
 
 
