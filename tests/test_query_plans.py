@@ -1,19 +1,25 @@
 """What makes a plan hold up on a large ledger: pushdown, few scans, and no hot task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows
+from tests.support import assert_same_table, rows
 from tillwise.errors import ModelError
 from tillwise.functions import frames
-from tillwise.operators import kmeans
+from tillwise.operators import affinity, kmeans
 from tillwise.operators.cleaning import clean_lines, clean_purchases
 from tillwise.operators.features import customer_totals
 from tillwise.operators.points import OrderedPoints
 from tillwise.operators.popularity import segment_top_products
+from tillwise.operators.recommend import similarity_recommendations
 from tillwise.queries import evaluation, features, ledger, recommendations
+from tillwise.schema import LEDGER_TYPES
 from tillwise.sources.model_store import load_model
 from tillwise.sources.shop import Shop
+from tillwise.sources.workspace import materialize
+from tillwise.streaming.sightings import drop_repeats
 
 
 @pytest.fixture
@@ -77,6 +83,29 @@ def test_a_few_rows_with_long_texts_are_too_large_to_broadcast(spark, wrapped):
     assert frames.is_small(lookup(10)) and not frames.is_small(lookup(frames.BROADCAST_BYTES // 100))
 
 
+def test_other_customers_leave_a_history_before_the_shuffle(spark, small_shop_dir, plan_of):
+    plan = plan_of(ledger.customer_history(spark, small_shop_dir))
+    assert plan.index("+- Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_stream_state_is_keyed_by_a_digest(spark, small_shop_dir, capsys):
+    drop_repeats(Shop(spark, small_shop_dir).stream("invoice_lines", LEDGER_TYPES)).explain()
+    assert re.search(r"StreamingDeduplicate \[digest#\d+\]", capsys.readouterr().out)
+
+
+def test_more_stripes_do_not_send_the_similarity_matrix_more_often(spark, small_shop_dir, monkeypatch):
+    bought, sent, results = materialize(recommendations.interactions(spark, small_shop_dir)), [], []
+    for entries in (800, 100):
+        received, panel = spark.sparkContext.accumulator(0), affinity._Panel
+        with monkeypatch.context() as patched:
+            patched.setattr(affinity, "STRIPE_ENTRIES", (entries, entries))
+            patched.setattr(affinity, "_Panel", lambda patches, n: received.add(len(patches)) or panel(patches, n))
+            results.append(similarity_recommendations(bought).toArrow())
+        sent.append(received.value)
+    assert sent[0] == sent[1] > 0
+    assert_same_table(*results)
+
+
 def test_an_oversized_model_is_not_collected(spark):
     with pytest.raises(ModelError, match="more than 3 clusters"):
         frames.collect_at_most(spark.range(4), 3, "clusters")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import ModelError
 from tillwise.functions.frames import join_skewed
+from tillwise.operators.cleaning import flag_lines, valid_lines
 from tillwise.operators.features import customer_totals, features_at
 from tillwise.operators.kmeans import Centres, assign_clusters
 from tillwise.operators.scaling import Scaler
+from tillwise.schema import CLEAN_COLUMNS
 from tillwise.sources.workspace import materialize
 
 
@@ -80,7 +82,11 @@ def segment_changes(stored: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(lines: DataFrame, customers: DataFrame, segments: DataFrame) -> DataFrame:
-    """The cleaned lines of the given customers, each with their stored `cluster_id` or null."""
+def customer_history(raw: DataFrame, customers: DataFrame, segments: DataFrame) -> DataFrame:
+    """The cleaned lines of the given customers, each with their stored `cluster_id` or null.
+
+    Other customers' lines are dropped before copies are looked for, so they stay out of that shuffle.
+    """
     audience = customers.select("customer_id").distinct().join(segments, "customer_id", "left")
-    return join_skewed(lines, audience, "customer_id").select(*lines.columns, "cluster_id")
+    lines = flag_lines(join_skewed(valid_lines(raw), audience, "customer_id").distinct())
+    return lines.select(*CLEAN_COLUMNS, "cluster_id")

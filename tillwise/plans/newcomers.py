@@ -18,7 +18,8 @@ def recommend_to_newcomers(
 
     Their baskets come from `raw`; similarities, segment lists and names stay those of `history`.
     """
-    lines = materialize(join_skewed(clean_lines(raw), segments.select("customer_id"), "customer_id", "left_anti"))
+    listed = segments.select("customer_id")
+    lines = materialize(join_skewed(clean_lines(raw), listed, "customer_id", "left_anti", keys_from=raw))
     newcomers = materialize(model.score_lines(lines).select("customer_id", "cluster_id"))
     baskets = interactions(lines.where(is_purchase()))
     ranked = hybrid_recommendations(history.interactions, segments, customers=newcomers, baskets=baskets)

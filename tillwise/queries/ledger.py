@@ -30,12 +30,12 @@ def judged_rows_sql(source: str) -> str:
           FROM {source})"""
 
 
-def clean_lines_sql(source: str) -> str:
+def clean_lines_sql(source: str, *extra_columns: str) -> str:
     """The purchases and returns among the rows of `source`."""
     return f"""
     SELECT DISTINCT invoice, stock_code, description, quantity, moment AS invoice_date, price, customer_id, country,
            cancelled AS is_cancelled, coalesce(quantity < 0, false) AS is_return, verdict AS kind,
-           quantity * price AS line_total
+           {", ".join(["quantity * price AS line_total", *extra_columns])}
     FROM ({judged_rows_sql(source)}) WHERE verdict IN ('purchase', 'return')"""
 
 
@@ -178,7 +178,7 @@ GROUP BY customer_id"""
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases, returns and stored segment of everyone who asked for recommendations."""
     shop = Shop(spark, data_dir)
-    return scoring.customer_history(cleaning.clean_lines(shop.ledger()), shop.requests(), shop.segments())
+    return scoring.customer_history(shop.ledger(), shop.requests(), shop.segments())
 
 
 CUSTOMER_HISTORY_SQL = f"""

@@ -50,7 +50,7 @@ SEGMENT_TYPES = {"customer_id": "bigint", **FEATURE_TYPES, "cluster_id": "bigint
 
 def ddl(types: dict[str, str]) -> str:
     """Write column types as a schema string."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> None:

@@ -9,14 +9,15 @@ So each write goes to a new subfolder, and counts only once an empty marker file
     segments/_committed/v00000002-b07d5e44.change
 
 A stopped write leaves the earlier table readable, and readers in mid-query keep their files. A folder
-has one writer at a time. Removing superseded versions is left to the storage's retention rules.
+has one writer at a time. Age does not tell what may be deleted, since the oldest folder is often the
+live base of the table; `superseded` does.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import TillwiseError
@@ -66,13 +67,20 @@ class VersionedFolder:
         """The path of the latest version."""
         return self.latest().path
 
+    def superseded(self) -> list[str]:
+        """The folders and markers that the current table no longer needs, and that its owner may therefore delete."""
+        old = list(self._newest_first())[len(self.versions()) :]
+        return [path for version in old for path in (self._marker(version.path, version.whole), version.path)]
+
     def commit(self, write: Callable[[str], object], whole: bool = True, number: int | None = None) -> str:
         """Let `write` fill a new subfolder, then make it the next version or version `number`."""
-        name = f"v{number or self.number() + 1:08d}-{uuid.uuid4().hex[:8]}"
-        write(f"{self.path}/{name}")
-        marker = f"{self.path}/{MARKERS}/{name}.{'whole' if whole else 'change'}"
-        self._files.create(self._hadoop_path(marker), False).close()
-        return f"{self.path}/{name}"
+        path = f"{self.path}/v{number or self.number() + 1:08d}-{uuid.uuid4().hex[:8]}"
+        write(path)
+        self._files.create(self._hadoop_path(self._marker(path, whole)), False).close()
+        return path
+
+    def _marker(self, path: str, whole: bool) -> str:
+        return f"{self.path}/{MARKERS}/{path.rpartition('/')[2]}.{'whole' if whole else 'change'}"
 
     def _newest_first(self) -> Iterator[Version]:
         by_name = self._files.globStatus(self._hadoop_path(f"{self.path}/{MARKERS}/v*")) or []
@@ -126,11 +134,16 @@ class KeyedTable(VersionedFolder):
 
 
 class TableSet(VersionedFolder):
-    """Tables that one pass writes together, each row going to the one that its `table` column names."""
+    """Tables that one pass writes together, each row going to the one that its `table` column names.
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, dict[str, str]]):
+    Given a `section` for each row, such as its month, a table has a folder for each, and reads can skip the others.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, tables: Mapping[str, dict[str, str]], section: Column | None = None
+    ):
         super().__init__(spark, path)
-        self.tables = tables
+        self.tables, self.section = tables, section
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the tables."""
@@ -140,13 +153,20 @@ class TableSet(VersionedFolder):
         """Add `rows` to the tables."""
         self.commit(lambda path: self._write(rows, path), whole=False, number=number)
 
-    def read(self, *names: str, after: int = 0) -> DataFrame:
-        """The rows of tables that have the same columns, or just those added after version `after`."""
+    def read(self, *names: str, after: int = 0, sections: Iterable[str] | None = None) -> DataFrame:
+        """The rows of tables with the same columns; on request just those after a version or in some `sections`."""
         versions = [version for version in self.versions() if version.number > after]
         paths = [f"{version.path}/table={name}" for version in versions for name in names]
-        return self.spark.read.schema(ddl(self.tables[names[0]])).parquet(*paths)
+        if sections is not None:
+            wanted = {f"section={section}" for section in sections}
+            folders = (found.getPath() for path in paths for found in self._files.listStatus(self._hadoop_path(path)))
+            paths = [folder.toString() for folder in folders if folder.getName() in wanted]
+        return self.spark.read.schema(ddl(self.tables[names[0]])).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy("table").parquet(path)
+        if self.section is None:
+            rows.write.partitionBy("table").parquet(path)
+        else:
+            rows.withColumn("section", self.section).write.partitionBy("table", "section").parquet(path)
         for name in self.tables:
             self._files.mkdirs(self._hadoop_path(f"{path}/table={name}"))
