@@ -9,9 +9,10 @@ import pytest
 from tests.odd_shop import HEADER
 from tests.support import line, rows, write_exports
 from tillwise.errors import DirtyLedgerError, MissingColumnsError
-from tillwise.plans.ingest import ingest_folder
+from tillwise.functions.frames import local_table
+from tillwise.plans.ingest import clean_folder, ingest_folder
 from tillwise.sources.csv_records import read_records
-from tillwise.sources.exports import read_ledger_csv
+from tillwise.sources.exports import parse_exports, read_ledger_csv
 
 
 @pytest.fixture
@@ -56,6 +57,8 @@ def test_ingest_accounts_for_every_file_and_record(spark, tmp_path):
         "faulty.csv": [HEADER, "", "2,1,X,6 pcs", '3,1,"X', "4,1,X,1,,1,1,V,more", "5,1,X,1,,1d", "6,1,X,1,,1,1e-1"],
         "refused.csv": ["Invoice,StockCode,Description,Quantity,InvoiceDate,Customer ID", "7,1,X,1,,1"],
         ".still-uploading": ["not yet an export"],
+        "_north.csv": [HEADER, "8,1,X,1,,1,1,V"],
+        "empty.csv": [],
     }
     store = ingest_folder(spark, write_exports(tmp_path / "in", files), f"{tmp_path}/out")
     assert rows(store.read("ledger")) == [
@@ -68,7 +71,42 @@ def test_ingest_accounts_for_every_file_and_record(spark, tmp_path):
         ("faulty.csv", 5, "5,1,X,1,,1d", "unreadable_price"),
         ("faulty.csv", 6, "6,1,X,1,,1,1e-1", "unreadable_customer_id"),
     ]
-    assert rows(store.read("refused_files")) == [("refused.csv", ["Price", "Country"], 1)]
+    assert rows(store.read("refused_files")) == [
+        (".still-uploading", None, None, "hidden_name"),
+        ("_north.csv", None, None, "hidden_name"),
+        ("empty.csv", None, None, "empty_file"),
+        ("refused.csv", ["Price", "Country"], 1, "missing_columns"),
+    ]
+
+
+def test_files_of_one_name_in_two_folders_keep_their_own_headers(spark, tmp_path):
+    swapped = HEADER.replace("Invoice,StockCode", "StockCode,Invoice")
+    write_exports(tmp_path / "east", {"jan.csv": [HEADER, "1,A"]})
+    write_exports(tmp_path / "west", {"jan.csv": [swapped, "B,2"], "_feb.csv": [HEADER]})
+    write_exports(tmp_path / "west" / "old", {"dec.csv": [HEADER, "3,C"]})
+    store = ingest_folder(spark, f"{tmp_path}/*st", f"{tmp_path}/out")
+    loaded = rows(store.read("ledger"), "file_name", "invoice", "stock_code")
+    assert loaded == [("east/jan.csv", "1", "A"), ("west/jan.csv", "2", "B")]
+    refused = rows(store.read("refused_files"), "file_name", "reason")
+    assert refused == [("west/_feb.csv", "hidden_name"), ("west/old", "subfolder")]
+
+
+def test_a_number_with_an_exponent_is_whole_only_if_it_really_is(spark):
+    quantities = {"1e-30": None, "1.00000000000000000001e1": None, "1e19": None, "0e-30": 0, "250e-1": 25, "-.5e1": -5}
+    content = [("a.csv", 0, HEADER), *(("a.csv", 1, f"{text},1,X,{text}") for text in quantities)]
+    parsed = parse_exports(local_table(spark, content, "file_name string, record_no bigint, record_text string"))
+    assert dict(rows(parsed.where("record_no = 1"), "invoice", "quantity")) == quantities
+
+
+def test_extra_columns_stay_and_tell_copies_apart(spark, tmp_path):
+    sale = "1,10001,MUG,1,1/2/2024 7:45,5.0,1,V"
+    files = {
+        "a.csv": [f"{HEADER},Till,Clerk", f"{sale},T1,Ann", f"{sale},T2,NA", sale],
+        "b.csv": [f"Clerk,Till,{HEADER}", f"Ann,T1,{sale}", f",,{sale}"],
+    }
+    cleaned = clean_folder(spark, write_exports(tmp_path / "in", files), f"{tmp_path}/out", "M/d/yyyy H:mm")
+    expected = [([], []), (["Clerk", "Till"], ["Ann", "T1"]), (["Till"], ["T2"])]
+    assert rows(cleaned.read("purchases"), "extra_names", "extra_values") == expected
 
 
 def test_reading_a_ledger_directly_sets_nothing_aside(spark, tmp_path):

@@ -3,15 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.frames import local_table
+from tillwise.operators.cleaning import standardize_dates
+from tillwise.plans.clean import CleanLedger, write_clean_ledger
 from tillwise.schema import LEDGER_TYPES
 from tillwise.sources.csv_records import read_records
-from tillwise.sources.exports import check_headers, parse_exports
+from tillwise.sources.deliveries import Delivery
+from tillwise.sources.exports import describe_files, parse_exports
 from tillwise.sources.versioned import TableSet
+from tillwise.sources.workspace import materialize
 
+# A cleaned line's further fields: their names in ascending order, and their values.
+EXTRA_COLUMNS = ("extra_names", "extra_values")
 RAW_TABLES = {
     "ledger": {"file_name": "string", **LEDGER_TYPES, "extra_columns": "map<string,string>"},
     "quarantine": {"file_name": "string", "record_no": "bigint", "record_text": "string", "reason": "string"},
-    "refused_files": {"file_name": "string", "missing_columns": "array<string>", "data_records": "bigint"},
+    "refused_files": {
+        "file_name": "string",
+        "missing_columns": "array<string>",
+        "data_records": "bigint",
+        "reason": "string",
+    },
 }
 
 
@@ -20,18 +32,25 @@ def raw_store(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, folder, RAW_TABLES)
 
 
+def unreadable_files(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """The entries of a folder that give no lines at all, as rows for the `refused_files`."""
+    refusals = (("refused_files", *entry) for entry in Delivery(spark, csv_folder).unreadable())
+    return local_table(spark, refusals, "table string, file_name string, reason string")
+
+
 def route_records(records: DataFrame) -> DataFrame:
     """What export records add to the raw store, each row naming its `table`."""
-    loaded = F.col("outcome") == "loaded"
+    files, loaded = materialize(describe_files(records)), F.col("outcome") == "loaded"
     rows = (
-        parse_exports(records)
+        parse_exports(records, files)
         .where(F.col("record_no") != 0)
         .withColumn("table", F.when(loaded, "ledger").otherwise("quarantine"))
         .withColumn("record_text", F.when(~loaded, F.col("record_text")))
         .drop("outcome")
     )
-    refused = check_headers(records).where(~F.col("accepted")).select(*RAW_TABLES["refused_files"])
-    return rows.unionByName(refused.withColumn("table", F.lit("refused_files")), allowMissingColumns=True)
+    labels = {"table": F.lit("refused_files"), "reason": F.lit("missing_columns")}
+    refused = files.where(~F.col("accepted")).withColumns(labels).select("table", *RAW_TABLES["refused_files"])
+    return rows.unionByName(refused, allowMissingColumns=True)
 
 
 def ingest_records(records: DataFrame, output: str) -> TableSet:
@@ -42,5 +61,19 @@ def ingest_records(records: DataFrame, output: str) -> TableSet:
 
 
 def ingest_folder(spark: SparkSession, csv_folder: str, output: str) -> TableSet:
-    """Replace the raw store in `output` with the content of a folder of headed CSV files."""
-    return ingest_records(read_records(spark, csv_folder), output)
+    """Replace the raw store in `output` with a folder of headed CSV files. Each file is loaded or refused."""
+    store, rows = raw_store(spark, output), route_records(read_records(spark, csv_folder))
+    store.replace(rows.unionByName(unreadable_files(spark, csv_folder), allowMissingColumns=True))
+    return store
+
+
+def clean_folder(spark: SparkSession, csv_folder: str, output: str, date_format: str | None = None) -> CleanLedger:
+    """From CSV exports to the raw store in `output`/raw and the cleaned ledger in `output`/ledger.
+
+    Every filled field under a header beyond the required ones is kept, in the `EXTRA_COLUMNS`. Lines are copies
+    only if they agree in those too, whichever files they come from.
+    """
+    loaded = ingest_folder(spark, csv_folder, f"{output}/raw").read("ledger")
+    extras = F.sort_array(F.filter(F.map_entries("extra_columns"), lambda extra: extra["value"].isNotNull()))
+    lines = loaded.withColumns(dict(zip(EXTRA_COLUMNS, [extras["key"], extras["value"]])))
+    return write_clean_ledger(standardize_dates(lines, date_format), f"{output}/ledger", extra_columns=EXTRA_COLUMNS)

@@ -38,14 +38,14 @@ FROM files"""
 PARSED_EXPORTS_SQL = rf"""
 WITH records AS ({EXPORT_FIELDS_SQL}),
 bound AS (
-    SELECT file_name, len(data.fields) <= len(header.fields) AS fits,
+    SELECT file_name, data.record_no, len(data.fields) <= len(header.fields) AS fits,
            [CASE WHEN text NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan') THEN text END FOR text IN
                [data.fields[list_position(header.fields, name)] FOR name IN
                    ['Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'Price', 'Customer ID', 'Country']
            ]] AS texts
     FROM records AS data JOIN records AS header USING (file_name) JOIN ({CHECK_EXPORT_HEADERS_SQL}) USING (file_name)
     WHERE accepted AND header.record_no = 0 AND data.record_no <> 0)
-SELECT file_name, texts[1] AS invoice, texts[2] AS stock_code, texts[3] AS description,
+SELECT file_name, record_no, texts[1] AS invoice, texts[2] AS stock_code, texts[3] AS description,
        try_cast(regexp_extract(texts[4], '^([+-]?\d+)(\.0*)?$', 1) AS BIGINT) AS quantity, texts[5] AS invoice_date,
        try_cast(texts[6] AS DOUBLE) AS price,
        try_cast(regexp_extract(texts[7], '^([+-]?\d+)(\.0*)?$', 1) AS BIGINT) AS customer_id, texts[8] AS country,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.frames import broadcast_if_small
 from tillwise.sources.arrivals import file_stream
+from tillwise.sources.deliveries import Delivery
 from tillwise.sources.workspace import materialize
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
@@ -25,17 +26,17 @@ _LINE = ["file_name", "line_no"]
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the CSV files in `folder`; see `assemble_records`."""
-    return assemble_records(_with_origin(spark.read.text(folder, lineSep="\n")))
+    """The records of the CSV files in `folder`, which are named as `Delivery` does; see `assemble_records`."""
+    return assemble_records(_with_origin(spark.read.text(folder, lineSep="\n"), folder))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of CSV files as they land in `folder`. A batch holds whole files."""
-    return _with_origin(file_stream(spark, {"value": "string"}).text(folder, lineSep="\n"))
+    return _with_origin(file_stream(spark, {"value": "string"}).text(folder, lineSep="\n"), folder)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+    file_name = Delivery(text.sparkSession, folder).file_name()
     return text.select(
         file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
     )

@@ -12,6 +12,7 @@ from tillwise.errors import DirtyLedgerError, MissingColumnsError
 from tillwise.functions.frames import join_skewed
 from tillwise.schema import LEDGER_TYPES
 from tillwise.sources.csv_records import FIELD_PATTERN, RECORD_PATTERN, read_records
+from tillwise.sources.deliveries import Delivery
 from tillwise.sources.workspace import materialize
 
 # The header names that an export must have, by ledger column.
@@ -51,7 +52,12 @@ def _typed(text: Column, kind: str) -> Column:
         return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
     if kind == "bigint":
         exact = text.try_cast("decimal(38,18)")
-        scientific = text.rlike("[eE]") & text.rlike(_NUMBER) & (exact % 1 == 0)
+        # The cast rounds, so wholeness is read off the digits: the exponent must move the point past all but zeros.
+        decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
+        zeros = F.length(F.regexp_extract(F.replace(text, F.lit(".")), "(0*)[eE]", 1))
+        exponent = F.regexp_extract(text, r"[eE]([+-]?\d+)", 1).try_cast("int")
+        whole = (exponent + zeros >= decimals) | ~text.rlike("[1-9].*[eE]")
+        scientific = text.rlike("[eE]") & text.rlike(_NUMBER) & whole
         plain = F.substring_index(text, ".", 1).try_cast(kind)
         return F.when(text.rlike(_WHOLE_NUMBER), plain).when(scientific, exact.try_cast(kind))
     return text
@@ -59,6 +65,11 @@ def _typed(text: Column, kind: str) -> Column:
 
 def check_headers(records: DataFrame) -> DataFrame:
     """Per file: whether it is `accepted`, its missing and extra columns, and its `data_records`."""
+    return describe_files(records).drop("names")
+
+
+def describe_files(records: DataFrame) -> DataFrame:
+    """`check_headers`, with all the `names` in each header."""
     is_header, text = F.col("record_no") == 0, F.col("record_text")
     files = (
         records.groupBy("file_name", F.when(is_header, text).alias("header"))
@@ -74,15 +85,15 @@ def check_headers(records: DataFrame) -> DataFrame:
         missing.alias("missing_columns"),
         F.filter(names, lambda name: ~name.isin("", *required)).alias("extra_columns"),
         "data_records",
+        "names",
     )
 
 
-def _layouts(records: DataFrame) -> DataFrame:
+def _layouts(files: DataFrame) -> DataFrame:
     """For each accepted file: its `width`, and where its required and extra columns stand."""
     names, required = F.col("names"), list(EXPORT_HEADERS.values())
     extras = F.array_except(names, F.lit(["", *required]))
-    headers = records.where(F.col("record_no") == 0).select("file_name", _fields(F.col("record_text")).alias("names"))
-    return headers.where(F.size(F.array_except(F.lit(required), names)) == 0).select(
+    return files.where("accepted").select(
         "file_name",
         F.size(names).alias("width"),
         F.array(*(F.array_position(names, name) - 1 for name in required)).cast("array<int>").alias("places"),
@@ -91,10 +102,11 @@ def _layouts(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_exports(records: DataFrame) -> DataFrame:
+def parse_exports(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """The non-empty records of accepted files, with the eight typed values and a map of `extra_columns`.
 
     `outcome` is 'header', 'loaded' or 'quarantined'; a quarantined record has a `reason`.
+    Pass what `describe_files` gives as `files` if it is at hand.
     """
 
     def field(place: Column) -> Column:
@@ -102,7 +114,8 @@ def parse_exports(records: DataFrame) -> DataFrame:
         return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), text), text)
 
     filled = records.where(F.col("record_text") != "")
-    bound = join_skewed(filled, _layouts(records), "file_name")
+    files = describe_files(records.where(F.col("record_no") == 0)) if files is None else files
+    bound = join_skewed(filled, _layouts(files), "file_name")
     split = bound.withColumn("fields", _fields(F.col("record_text"))).withColumn("texts", F.transform("places", field))
     texts = {name: F.get("texts", place) for place, name in enumerate(EXPORT_HEADERS)}
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in LEDGER_TYPES.items()})
@@ -132,10 +145,13 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
 
     `plans.ingest` is the lenient way, which loads what it can and accounts for the rest.
     """
+    for file_name, reason in Delivery(spark, path).unreadable():
+        raise DirtyLedgerError(f"{file_name} cannot be read: {reason}")
     records = read_records(spark, path)
-    if refused := check_headers(records).where(~F.col("accepted")).first():
+    files = materialize(describe_files(records))
+    if refused := files.where(~F.col("accepted")).first():
         raise MissingColumnsError(f"{refused.file_name} lacks required columns: {', '.join(refused.missing_columns)}")
-    parsed = materialize(parse_exports(records).where(F.col("record_no") != 0).drop("record_text", "extra_columns"))
+    parsed = materialize(parse_exports(records, files).where("record_no != 0").drop("record_text", "extra_columns"))
     if faulty := parsed.where(F.col("reason").isNotNull()).first():
         raise DirtyLedgerError(f"{faulty.file_name}, line {faulty.record_no + 1}: {faulty.reason}")
     return parsed.select(*LEDGER_TYPES)

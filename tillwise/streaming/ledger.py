@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.operators.audit import audit_by_day
 from tillwise.operators.cleaning import triage_lines
 from tillwise.plans.clean import CleanLedger, route_lines
-from tillwise.plans.ingest import route_records
+from tillwise.plans.ingest import route_records, unreadable_files
 from tillwise.sources.csv_records import assemble_records, stream_lines
 from tillwise.sources.versioned import KeyedTable, TableSet
 from tillwise.streaming.batches import once, start_stream
@@ -17,7 +17,9 @@ def ingest_stream(csv_folder: str, store: TableSet, interval: str | None = None)
     """Add each CSV file that lands in a folder to the raw store. A refused file is noted and passed over."""
 
     def load(lines: DataFrame, number: int) -> None:
-        store.append(route_records(assemble_records(lines)), number)
+        unreadable = unreadable_files(lines.sparkSession, csv_folder)
+        unreported = unreadable.join(store.read("refused_files"), ["file_name", "reason"], "left_anti")
+        store.append(route_records(assemble_records(lines)).unionByName(unreported, allowMissingColumns=True), number)
 
     return start_stream(stream_lines(store.spark, csv_folder), once(store, load), store.path, interval)
 
