@@ -84,11 +84,12 @@ def write_odd_shop(spark, folder):
     segments = {customer: customer % 3 * 10 - 10 for customer in CUSTOMERS[:50]} | {RESELLER: 2**33, 555: 0, 556: 77}
     scales = [(name, number, 0.0, 90.0, number % 2 == 1, 2.0, 3.0, closed) for number, name in enumerate(FEATURES, 1)]
     askers = [None, 404, 555, 701, RESELLER, RESELLER, *CUSTOMERS[:20]]
+    requests = [(number, asker, closed + timedelta(hours=number // 2 * 7)) for number, asker in enumerate(askers * 3)]
     tables = {
         "invoice_lines": (ledger, ddl(LEDGER_TYPES)),
         "new_invoice_lines": (feed, ddl(FEED_TYPES)),
         "stored_segments": (segments.items(), "customer_id bigint, cluster_id bigint"),
-        "recommendation_requests": ([(*request, closed) for request in enumerate(askers)] * 2, ddl(REQUEST_TYPES)),
+        "recommendation_requests": (requests * 2, ddl(REQUEST_TYPES)),
         "export_records": (
             [("headless.csv", 1, "1,1,X,1,,1,1,V")]
             + [(name, number, text) for name, records in EXPORTS.items() for number, text in enumerate(records)],

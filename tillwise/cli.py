@@ -13,18 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.errors import TillwiseError
 from tillwise.operators import cleaning
 from tillwise.operators.audit import audit_report
-from tillwise.operators.popularity import purchase_history
-from tillwise.operators.requests import prepare_answers
+from tillwise.operators.popularity import ListLengths
+from tillwise.operators.requests import saved_answers
 from tillwise.plans import artifacts, refresh
 from tillwise.plans.analysis import run_analysis
 from tillwise.plans.clean import CleanLedger, merge_feed, write_clean_ledger
-from tillwise.plans.ingest import ingest_folder, raw_store
+from tillwise.plans.ingest import clean_folder, ingest_folder, raw_store
 from tillwise.plans.segmentation import Settings
+from tillwise.plans.serving import publish_recommender, serve_requests
+from tillwise.plans.warehouse import Warehouse, apply_feed, start_warehouse
 from tillwise.schema import FEED_TYPES, REQUEST_TYPES
 from tillwise.session import build_session
 from tillwise.sources.arrivals import file_stream
 from tillwise.sources.model_store import load_model
-from tillwise.sources.versioned import KeyedTable, TableSet
+from tillwise.sources.recommender_store import load_recommender
+from tillwise.sources.versioned import KeyedTable, TableSet, VersionedFolder
 from tillwise.streaming.customers import assignment_stream
 from tillwise.streaming.ledger import audit_stream, clean_stream, daily_audit_table, ingest_stream
 from tillwise.streaming.products import answer_log, answer_stream
@@ -32,6 +35,9 @@ from tillwise.streaming.products import answer_log, answer_stream
 # The options that commands take, by the name of their keyword argument.
 OPTIONS = {
     "preferred_k": {"type": int, "default": Settings.preferred_k, "help": "clusters to use unless clearly worse"},
+    "ks": {"type": int, "nargs": "+", "default": Settings.ks, "help": "numbers of clusters to try"},
+    "offers": {"type": int, "default": ListLengths.offers, "help": "products to offer each customer"},
+    "segment_list": {"type": int, "default": ListLengths.segment, "help": "bestsellers to consider per segment"},
     "seed": {"type": int, "default": Settings.seed, "help": "seed of the K-Means starts"},
     "estimate": {"action": "store_true", "help": "estimate silhouettes and Ward, for very many customers"},
     "strict": {"action": "store_true", "help": "stop at a bad date or empty purchase instead of quarantining it"},
@@ -69,6 +75,12 @@ def clean(spark: SparkSession, ledger: str, warehouse: str, *, strict: bool, dat
     write_clean_ledger(_read_ledger(spark, ledger, date_format), f"{warehouse}/ledger", strict)
 
 
+def clean_exports(spark: SparkSession, csv_folder: str, output: str, *, date_format: str | None) -> None:
+    """Write the purchases and returns in a folder of CSV exports to OUTPUT/ledger, with all extra columns."""
+    clean_folder(spark, csv_folder, output, date_format)
+    _print_refusals(raw_store(spark, f"{output}/raw"))
+
+
 def update(spark: SparkSession, feed: str, warehouse: str, *, date_format: str | None) -> None:
     """Merge a feed into WAREHOUSE/ledger, then refresh the features and neighbour lists beside it."""
     cleaned = CleanLedger(spark, f"{warehouse}/ledger")
@@ -84,11 +96,12 @@ def segment(
     *,
     preferred_k: int,
     seed: int,
+    ks: Sequence[int],
     estimate: bool,
     date_format: str | None,
 ) -> None:
     """Go from a folder of CSV exports to a saved model and a customer segment file."""
-    settings = Settings(preferred_k, seed, estimate=estimate)
+    settings = Settings(preferred_k, seed, tuple(ks), estimate)
     for name, path in artifacts.segment_from_csv(spark, csv_folder, output, settings, date_format)._asdict().items():
         print(f"{name}: {path}")
     _print_refusals(raw_store(spark, f"{output}/{artifacts.RAW_FOLDER}"))
@@ -101,11 +114,15 @@ def analyze(
     *,
     preferred_k: int,
     seed: int,
+    ks: Sequence[int],
     estimate: bool,
+    offers: int,
+    segment_list: int,
     date_format: str | None,
 ) -> None:
     """Run or resume the whole analysis of a raw ledger."""
-    run = run_analysis(_read_ledger(spark, ledger, date_format), output, Settings(preferred_k, seed, estimate=estimate))
+    settings = Settings(preferred_k, seed, tuple(ks), estimate)
+    run = run_analysis(_read_ledger(spark, ledger, date_format), output, settings, _lengths(offers, segment_list))
     run.table("segmentation", "actions").orderBy("cluster_id").show(truncate=False)
     run.table("evaluation", "scores").show(truncate=False, vertical=True)
 
@@ -116,9 +133,11 @@ def score(spark: SparkSession, ledger: str, model: str, output: str, *, date_for
     print(f"segments: {artifacts.export_segments(load_model(spark, model).score_lines(lines), output)}")
 
 
-def follow(spark: SparkSession, feed_folder: str, model: str, output: str, *, interval: str | None) -> None:
+def follow(
+    spark: SparkSession, feed_folder: str, model: str, output: str, *, date_format: str | None, interval: str | None
+) -> None:
     """Stream a feed into OUTPUT/ledger, OUTPUT/daily_audit and OUTPUT/assignments."""
-    feed = file_stream(spark, FEED_TYPES).parquet(feed_folder)
+    feed = cleaning.standardize_dates(file_stream(spark, FEED_TYPES).parquet(feed_folder), date_format)
     assignments = KeyedTable(spark, f"{output}/assignments", ["customer_id"])
     running = [
         assignment_stream(feed, load_model(spark, model), assignments, interval),
@@ -129,17 +148,87 @@ def follow(spark: SparkSession, feed_folder: str, model: str, output: str, *, in
         running = [stream for stream in running if not stream.awaitTermination(1)]
 
 
+def train(
+    spark: SparkSession,
+    ledger: str,
+    segments: str,
+    recommender: str,
+    *,
+    offers: int,
+    segment_list: int,
+    date_format: str | None,
+) -> None:
+    """Build the recommender from a raw ledger and a segment list, and publish it in RECOMMENDER."""
+    tables = spark.read.parquet(ledger), spark.read.parquet(segments)
+    publish_recommender(*tables, recommender, date_format, _lengths(offers, segment_list))
+
+
+def serve(
+    spark: SparkSession,
+    recommender: str,
+    requests: str,
+    feed: str,
+    output: str,
+    *,
+    offers: int,
+    date_format: str | None,
+) -> None:
+    """Answer a log of requests from a published recommender and the feed purchases received by then."""
+    tables = spark.read.parquet(requests), spark.read.parquet(feed)
+    serve_requests(load_recommender(spark, recommender), *tables, output, date_format, offers)
+    print(f"answers: {VersionedFolder(spark, output).current()}")
+
+
 def recommend(
-    spark: SparkSession, request_folder: str, ledger: str, segments: str, output: str, *, interval: str | None
+    spark: SparkSession,
+    request_folder: str,
+    ledger: str,
+    segments: str,
+    output: str,
+    *,
+    offers: int,
+    segment_list: int,
+    date_format: str | None,
+    interval: str | None,
 ) -> None:
-    """Answer each recommendation request that lands in a folder, once."""
-    history = purchase_history(cleaning.clean_purchases(spark.read.parquet(ledger)))
-    book = prepare_answers(history, spark.read.parquet(segments).select("customer_id", "cluster_id"))
+    """Answer each request that lands in a folder, once. The ledger is read only if OUTPUT/recommender is empty."""
+    folder = f"{output}/recommender"
+    if not VersionedFolder(spark, folder).number():
+        train(spark, ledger, segments, folder, offers=offers, segment_list=segment_list, date_format=date_format)
+    book = saved_answers(load_recommender(spark, folder), n=offers)
     requests = file_stream(spark, REQUEST_TYPES).parquet(request_folder)
     answer_stream(requests, book, answer_log(spark, output), interval).awaitTermination()
 
 
-COMMANDS = (ingest, watch, audit, validate, clean, update, segment, analyze, score, follow, recommend)
+def start(spark: SparkSession, ledger: str, segments: str, warehouse: str, *, date_format: str | None) -> None:
+    """Write the cleaned ledger, features and segments that `advance` keeps current."""
+    start_warehouse(spark.read.parquet(ledger), spark.read.parquet(segments), warehouse, date_format)
+
+
+def advance(
+    spark: SparkSession,
+    feed: str,
+    model: str,
+    warehouse: str,
+    *,
+    offers: int,
+    segment_list: int,
+    date_format: str | None,
+) -> None:
+    """Take a feed into WAREHOUSE: ledger, features, segments, recommender and every customer's offers."""
+    lengths = _lengths(offers, segment_list)
+    apply_feed(Warehouse(spark, warehouse), spark.read.parquet(feed), load_model(spark, model), date_format, lengths)
+
+
+COMMANDS = (
+    *(ingest, watch, audit, validate, clean, clean_exports, update),
+    *(segment, analyze, score, follow),
+    *(train, serve, recommend, start, advance),
+)
+
+
+def _lengths(offers: int, segment_list: int) -> ListLengths:
+    return ListLengths(offers, segment_list, cold_start=offers)
 
 
 def _read_ledger(spark: SparkSession, path: str, date_format: str | None) -> DataFrame:
@@ -148,12 +237,12 @@ def _read_ledger(spark: SparkSession, path: str, date_format: str | None) -> Dat
 
 def _print_refusals(store: TableSet) -> None:
     for refused in store.read("refused_files").toLocalIterator():
-        print(f"refused {refused.file_name}: it lacks {', '.join(refused.missing_columns)}")
+        print(f"refused {refused.file_name}:", refused.reason, ", ".join(refused.missing_columns or []))
 
 
 def _add_command(commands: argparse._SubParsersAction, command: Callable[..., None]) -> None:
     """A function's positional parameters become paths, and its keyword-only ones become options."""
-    parser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+    parser = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
     parser.set_defaults(command=command)
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         if parameter.kind is parameter.KEYWORD_ONLY:
