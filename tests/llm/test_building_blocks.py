@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import smallest_reachable
 from tests.support import rows
 from tillwise.functions.frames import local_table
-from tillwise.llm import components
+from tillwise.llm import buckets, components
 from tillwise.llm.buckets import link_buckets, shared_buckets
 from tillwise.llm.corpus import merged_ranges
 from tillwise.llm.words import WHITE_SPACE, Words, hash_grams
@@ -44,12 +44,14 @@ def test_components_over_many_tasks_follow_paths_and_hubs(spark, monkeypatch):
     assert rows(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
-def test_a_large_bucket_is_searched_in_small_tiles_with_few_comparisons(spark, at_scale):
-    places = {node: 0 for node in range(150)} | {200: 1, 201: 2, 202: 3, 300: 10, 301: 11, 400: 20}
+def test_a_large_bucket_is_searched_in_small_tiles_with_few_comparisons(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(buckets, "SCOUT_SHARE", 1)
+    # The leader is no member of the crowd.
+    places = {node: 0 for node in range(150)} | {0: -5} | {200: 1, 201: 2, 202: 3, 300: 10, 301: 11, 400: 20}
     compared = spark.sparkContext.accumulator(0)
 
     def linker(tile):
-        assert len(tile) < 30
+        assert len(tile) < 40
         place = tile["place"].to_numpy()
 
         def linked(one, others):

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.frames import join_skewed
-from tillwise.llm.corpus import settle
+from tillwise.llm.corpus import hint_if_small, settle
 
 BLOCK_NODES = 200
+# Besides its leader, about this share of a block is sent to all blocks of a bucket.
+SCOUT_SHARE = 0.04
 
 # Given a tile, a function that tells which of its rows `others` are linked with its row `one`.
 Linker = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
@@ -68,50 +70,58 @@ def scan_tiles(
     return ordered.mapInArrow(scan, ", ".join(f"{name} bigint" for name in columns))
 
 
-def link_buckets(members: DataFrame, payloads: DataFrame, linker: Linker) -> DataFrame:
+def link_buckets(members: DataFrame, payloads: DataFrame, linker: Linker, adopted_share: float = 0) -> DataFrame:
     """Edges (`node`, `root`) that connect exactly what the links inside the buckets connect.
 
     `members` are as `shared_buckets` gives them; `payloads` holds for each `node` what the `linker` reads.
-    First every block is searched together with its bucket's leader. Nodes that reach the leader need not be
-    compared with each other any more, so a group of near copies costs linear time however large it is.
-    Only the strays that remain then meet the other blocks.
+    First every block is searched together with a few scouts of its bucket. The nodes that reach the most popular
+    scout need not be compared with each other any more, so a large group of near copies costs linear time.
+    Only the strays that remain then meet the other blocks. A caller that tests the links again can spare
+    that step: strays that are at most `adopted_share` of a bucket are then tied to that scout untested.
     """
 
     def search(tiles: DataFrame) -> DataFrame:
         def kernel(tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            roots = _search(tile["joined"].to_numpy(zero_copy_only=False), linker(tile))
+            marks = (tile[name].to_numpy(zero_copy_only=False) for name in ("joined", "scout"))
+            roots = _search(*marks, linker(tile))
             return *(tile[name].to_numpy() for name in carried), tile["node"].to_numpy()[roots]
 
-        carried = ["bucket", "leader", "blocks", "node"]
+        carried = ["bucket", "blocks", "node"]
         return settle(scan_tiles(tiles, kernel, [*carried, "root"]))
 
-    is_leader = F.col("node") == F.col("leader")
-    own_blocks = F.when(is_leader, _up_to(F.col("blocks"))).otherwise(F.array(_block_of("blocks")))
-    in_blocks = members.join(payloads, "node").withColumn("low", F.explode(own_blocks))
+    drawn = F.pmod(F.hash("node"), F.ceil(F.col("blocks") / SCOUT_SHARE)) == 0
+    scouted = members.join(payloads, "node").withColumn("scout", drawn | (F.col("node") == F.col("leader")))
+    own_blocks = F.when(F.col("scout"), _up_to(F.col("blocks"))).otherwise(F.array(_block_of("blocks")))
+    in_blocks = scouted.withColumn("low", F.explode(own_blocks))
     within = search(in_blocks.withColumns({"high": F.col("low"), "joined": F.lit(False)}))
-    edges = within.select("node", "root")
+    edges, split = within.select("node", "root"), within.where("blocks > 1")
 
-    split = within.where("blocks > 1").withColumn("joined", F.col("root") == F.col("leader")).drop("root")
-    stray_share = F.avg((~F.col("joined")).cast("int"))
-    unsettled = settle(split.groupBy("bucket").agg(stray_share.alias("strays")).where("strays > 0"))
-    if not unsettled.isEmpty():
+    cores = split.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"), (1 - F.max("count") / F.sum("count")).alias("strays")
+    )
+    cores = settle(cores.where("strays > 0"))
+    if adopted_share:
+        adopting = join_skewed(split, cores.where(F.col("strays") <= adopted_share), "bucket")
+        edges = edges.union(adopting.select("root", "core"))
+    if not (unsettled := cores.where(F.col("strays") > adopted_share)).isEmpty():
         # The strays fill the first blocks, and every tile has one of those on a side.
-        again = join_skewed(split.distinct(), unsettled, "bucket")
-        again = again.withColumn("strays", F.ceil(F.col("strays") * F.col("blocks")))
+        marks = {"joined": F.col("root") == F.col("core"), "strays": F.ceil(F.col("strays") * F.col("blocks"))}
+        again = settle(join_skewed(split, unsettled, "bucket").withColumns(marks).drop("root").distinct())
         block = F.when(F.col("joined"), F.col("strays") + _block_of("blocks")).otherwise(_block_of("strays"))
         partners = F.col("strays") + F.when(F.col("joined"), 0).otherwise(F.col("blocks"))
-        across = search(_copy_to_tiles(again.withColumn("block", block).join(payloads, "node"), partners))
-        edges = edges.union(across.select("node", "root"))
-    return edges.where("node != root")
+        loaded = hint_if_small(again).join(payloads, "node").withColumns({"block": block, "scout": F.lit(False)})
+        edges = edges.union(search(_copy_to_tiles(loaded, partners)).select("node", "root"))
+    return edges.where("node != root").distinct()
 
 
-def _search(joined: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+def _search(joined: np.ndarray, scouts: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
     """For each row, the row from which a graph search reached it. Rows marked `joined` count as reached.
 
-    A row that has been reached is not tested again, so mutually similar rows take one test each.
+    Searches set out from the `scouts` first. A row that has been reached is not tested again, so mutually
+    similar rows take one test each.
     """
-    roots = np.arange(len(joined))
-    frontier, waiting = list(np.flatnonzero(joined)), np.flatnonzero(~joined)
+    roots, order = np.arange(len(joined)), np.argsort(~scouts, kind="stable")
+    frontier, waiting = list(np.flatnonzero(joined)), order[~joined[order]]
     while len(waiting):
         if not frontier:
             frontier, waiting = [waiting[0]], waiting[1:]

@@ -32,6 +32,8 @@ from tillwise.llm.words import WHITE_SPACE, Words, hash_grams, mix, text_pieces
 
 # In a block, a set of so many shingles takes the room of one more node.
 SHINGLES_PER_NODE = 10_000
+# A few strays among many near copies join their family at once, and so meet them once and not under every key.
+ADOPTED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -116,12 +118,13 @@ def near_duplicate_groups(
     copies = join_skewed(signed.where(comparable).select("digest", "doc_id"), nodes.select("digest", "node"), "digest")
 
     signatures = nodes.select("node", "signature")
-    close = link_buckets(shared_buckets(_index_entries(signatures, index)), signatures, index.within_radius)
+    members = shared_buckets(_index_entries(signatures, index))
+    close = link_buckets(members, signatures, index.within_radius, ADOPTED_SHARE)
     families = _families(connected_components(close), nodes)
     wanted = hint_if_small(families.select(F.col("node").alias("doc_id")))
     sets = settle(_sign(texts.join(wanted, "doc_id", "left_semi").distinct(), shingle_words, index, with_sets=True))
     sets = sets.select(F.col("doc_id").alias("node"), "signature", "shingles")
-    links = link_buckets(families, sets, _confirmed(index, threshold))
+    links = link_buckets(hint_if_small(families), sets, _confirmed(index, threshold))
 
     roots = connected_components(links.union(copies.where("doc_id != node").select("doc_id", "node")))
     placed = signed.join(hint_if_small(roots.withColumnRenamed("node", "doc_id")), "doc_id", "left")
