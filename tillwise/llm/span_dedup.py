@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.frames import join_skewed
+from tillwise.functions.frames import join_salted
 from tillwise.llm.corpus import DOCUMENT_KEY, keyed_texts, merged_ranges, settle, using, with_findings
 from tillwise.llm.words import WHITE_SPACE, Words, hash_runs, text_pieces
 
@@ -49,8 +49,8 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     """
     spans = settle(_spans(keyed_texts(documents), rule)).withColumn("holder", F.coalesce("doc_id", F.lit(_NO_ID)))
     holders = spans.groupBy("span").agg(F.min("holder").alias("first"), F.max("holder").alias("last"))
-    shared = holders.where("first < last").drop("last")
-    later = join_skewed(spans.where("NOT again"), shared, "span").where("holder > first")
+    shared = settle(holders.where("first < last").drop("last"))
+    later = join_salted(spans.where("NOT again"), shared, ["span"]).where("holder > first")
     covered = later.select(*spans.columns).union(spans.where("again"))
     ranges = F.collect_set(F.struct("start", "stop"))
     cuts = covered.groupBy(*DOCUMENT_KEY).agg(merged_ranges(ranges).alias("cuts"))
