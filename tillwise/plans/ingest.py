@@ -75,5 +75,5 @@ def clean_folder(spark: SparkSession, csv_folder: str, output: str, date_format:
     """
     loaded = ingest_folder(spark, csv_folder, f"{output}/raw").read("ledger")
     extras = F.sort_array(F.filter(F.map_entries("extra_columns"), lambda extra: extra["value"].isNotNull()))
-    lines = loaded.withColumns(dict(zip(EXTRA_COLUMNS, [extras["key"], extras["value"]])))
-    return write_clean_ledger(standardize_dates(lines, date_format), f"{output}/ledger", extra_columns=EXTRA_COLUMNS)
+    lines = standardize_dates(loaded, date_format).withColumns(dict(zip(EXTRA_COLUMNS, [extras.key, extras.value])))
+    return write_clean_ledger(lines, f"{output}/ledger", extra_columns=EXTRA_COLUMNS, by_month=False)

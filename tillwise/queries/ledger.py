@@ -97,7 +97,7 @@ FROM ({JUDGED_LEDGER_SQL}) WHERE NOT product GROUP BY ALL"""
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write purchases, returns and quarantined lines; return the first two as read back."""
-    ledger = write_clean_ledger(Shop(spark, data_dir).ledger(), new_folder(spark, "ledger"))
+    ledger = write_clean_ledger(Shop(spark, data_dir).ledger(), new_folder(spark, "ledger"), by_month=False)
     return ledger.lines().select(*CLEAN_COLUMNS)
 
 

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import TillwiseError
@@ -136,14 +136,12 @@ class KeyedTable(VersionedFolder):
 class TableSet(VersionedFolder):
     """Tables that one pass writes together, each row going to the one that its `table` column names.
 
-    Given a `section` for each row, such as its month, a table has a folder for each, and reads can skip the others.
+    Rows that also name a `section`, such as their month, get a folder for each, and reads can skip the others.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, tables: Mapping[str, dict[str, str]], section: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, dict[str, str]]):
         super().__init__(spark, path)
-        self.tables, self.section = tables, section
+        self.tables = tables
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the tables."""
@@ -158,15 +156,12 @@ class TableSet(VersionedFolder):
         versions = [version for version in self.versions() if version.number > after]
         paths = [f"{version.path}/table={name}" for version in versions for name in names]
         if sections is not None:
-            wanted = {f"section={section}" for section in sections}
-            folders = (found.getPath() for path in paths for found in self._files.listStatus(self._hadoop_path(path)))
-            paths = [folder.toString() for folder in folders if folder.getName() in wanted]
+            wanted = ("part-", *(f"section={section}/" for section in sections))
+            entries = (found.getPath() for path in paths for found in self._files.listStatus(self._hadoop_path(path)))
+            paths = [entry.toString() for entry in entries if f"{entry.getName()}/".startswith(wanted)]
         return self.spark.read.schema(ddl(self.tables[names[0]])).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        if self.section is None:
-            rows.write.partitionBy("table").parquet(path)
-        else:
-            rows.withColumn("section", self.section).write.partitionBy("table", "section").parquet(path)
+        rows.write.partitionBy([name for name in ("table", "section") if name in rows.columns]).parquet(path)
         for name in self.tables:
             self._files.mkdirs(self._hadoop_path(f"{path}/table={name}"))
