@@ -4,7 +4,8 @@ A table of documents has a bigint `doc_id` and a string `text`. Operators work o
 need and pass all others through. A column that has the name of a result column is replaced.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -33,24 +34,27 @@ def spare_name(rows: DataFrame) -> str:
     return "spare".ljust(max(map(len, rows.columns)) + 1, "_")
 
 
-def with_lookup(rows: DataFrame, lookup: DataFrame, matches: Callable[[Column], Column], columns: Columns) -> DataFrame:
+def with_lookup(
+    rows: DataFrame, lookup: DataFrame, matches: Callable[[Column], Column], columns: Columns, sparse: bool = True
+) -> DataFrame:
     """Give each row the `columns` made from the one `lookup` row that `matches` it, or from null if none does.
 
-    Both functions get the lookup row as a struct, so its names cannot clash with those of `rows`.
-    The rows are shuffled only if the lookup is too large to broadcast.
+    Both functions get the lookup row as a struct, so its names cannot clash with those of `rows`. A `sparse`
+    lookup is measured, and broadcast if it is small. One with a row for most of `rows` is not worth the try.
     """
     name = spare_name(rows)
-    packed = hint_if_small(settle(lookup.select(F.struct("*").alias(name))))
-    return rows.join(packed, matches(F.col(name)), "left").withColumns(columns(F.col(name))).drop(name)
+    packed = lookup.select(F.struct("*").alias(name))
+    joined = rows.join(hint_if_small(settle(packed)) if sparse else packed, matches(F.col(name)), "left")
+    return joined.withColumns(columns(F.col(name))).drop(name)
 
 
-def with_findings(documents: DataFrame, findings: DataFrame, columns: Columns) -> DataFrame:
+def with_findings(documents: DataFrame, findings: DataFrame, columns: Columns, sparse: bool = True) -> DataFrame:
     """`with_lookup` for `findings` that have at most one row per `DOCUMENT_KEY`."""
 
     def matches(finding: Column) -> Column:
         return F.col("doc_id").cast("bigint").eqNullSafe(finding["doc_id"]) & (F.hash("text") == finding["version"])
 
-    return with_lookup(documents, findings, matches, columns)
+    return with_lookup(documents, findings, matches, columns, sparse)
 
 
 def hint_if_small(stored: DataFrame) -> DataFrame:
@@ -73,6 +77,17 @@ def settle(frame: DataFrame) -> DataFrame:
     return materialize(used_once)
 
 
+@contextmanager
+def settled_briefly(frame: DataFrame) -> Iterator[DataFrame]:
+    """`settle`, for a large table that only the block reads. The checkpoint made here is removed after it."""
+    stored, spark = settle(frame), frame.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    try:
+        yield stored
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def as_fraction(similarity: float) -> Fraction:
     """A similarity threshold as the fraction that its decimals spell, so that ties are decided exactly."""
     if not 0 < similarity <= 1:

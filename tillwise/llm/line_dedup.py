@@ -18,10 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.frames import HotKeys, join_skewed
-from tillwise.llm.corpus import DOCUMENT_KEY, as_fraction, hint_if_small, keyed_texts, settle, using, with_findings
-
-# Tokens are counted in a table of hashed slots, one byte each: so many for each document, within these bounds.
-RARITY_SLOTS_PER_DOCUMENT = 8
+from tillwise.llm.corpus import (
+    DOCUMENT_KEY,
+    as_fraction,
+    hint_if_small,
+    keyed_texts,
+    settle,
+    settled_briefly,
+    using,
+    with_findings,
+)
+
+# Tokens are counted in a table of hashed slots, one byte each: about so many for each line, within these bounds.
+RARITY_SLOTS_PER_LINE = 0.5
 RARITY_SLOTS = (1 << 12, 1 << 24)
 # Each round of pivots is so many times larger than the one before.
 PIVOT_GROWTH = 256
@@ -38,27 +47,27 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataF
     first. Repeated rows get the same result, and different texts under one id are ordered by a hash of the text.
     """
     threshold, texts = as_fraction(similarity), keyed_texts(documents)
-    lines = settle(_distinct_lines(texts, threshold))
+    with settled_briefly(_distinct_lines(texts)) as hashed:
+        lines = settle(_with_prefixes(hashed, threshold))
     entries = settle(_entries_with_partners(lines, threshold))
-    places = settle(lines.select("line", "place").join(entries.select("line").distinct(), "line"))
-    matched = _matched_lines(settle(entries.join(places, "line")), _token_sets(texts, places), threshold)
+    candidates = hint_if_small(settle(entries.select("line").distinct()))
+    places = settle(lines.select("line", "place").join(candidates, "line"))
+    entries = entries.join(hint_if_small(places), "line")
+    matched = _matched_lines(settle(entries), _texts_at(places, texts), threshold)
     staying = lines.select("line", "place.*").join(hint_if_small(matched), "line", "left_anti")
     staying = staying.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("line_nos"))
 
     def outcome(found: Column) -> dict[str, Column]:
-        def kept_numbers(old: Column) -> Column:
+        def rewrite(old: Column) -> Column:
             blank = F.array_compact(F.transform(old, lambda line, number: F.when(_is_blank(line), number)))
-            return F.concat(F.coalesce(found["line_nos"], F.array()), blank)
-
-        def kept_text(old: Column) -> Column:
-            return F.array_join(F.transform(F.sort_array(kept_numbers(old)), lambda number: old[number]), "\n")
+            numbers = F.sort_array(F.concat(F.coalesce(found["line_nos"], F.array()), blank))
+            return F.struct(F.transform(numbers, lambda number: old[number]).alias("kept"), F.size(old).alias("count"))
 
-        old = _lines_of(F.col("text"))
-        n_lines = F.coalesce(F.array_size(old), F.lit(0)).cast("bigint")
-        n_kept = F.coalesce(F.array_size(kept_numbers(old)), F.lit(0))
-        return {"text": using(old, kept_text), "n_lines": n_lines, "n_removed": n_lines - n_kept}
+        new = using(_lines_of(F.col("text")), rewrite)
+        n_lines, n_kept = (F.greatest(count, F.lit(0)).cast("bigint") for count in (new["count"], F.size(new["kept"])))
+        return {"text": F.array_join(new["kept"], "\n"), "n_lines": n_lines, "n_removed": n_lines - n_kept}
 
-    return with_findings(documents, staying, outcome)
+    return with_findings(documents, staying, outcome, sparse=False)
 
 
 def _lines_of(text: Column) -> Column:
@@ -66,93 +75,95 @@ def _lines_of(text: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"[^ \t\r]")
+    return F.ltrim(line, F.lit(" \t\r")) == ""
 
 
-def _tokens_of(line: Column) -> Column:
-    """A line's tokens, repeats included. Splitting at one plain character needs no regular expression."""
-    spaced = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
+def _token_set(line: Column) -> Column:
+    """A line's distinct tokens. Splitting at one plain character needs no regular expression."""
+    spaced = F.when(line.contains("\t") | line.contains("\r"), F.regexp_replace(line, "[\t\r]", " ")).otherwise(line)
+    return F.array_except(F.split(F.lower(spaced), " "), F.lit([""]))
 
 
-def _rarity_table(texts: DataFrame, slots: int) -> DataFrame:
-    """One row with a byte for each hashed slot: the logarithm of how often its tokens occur in the whole corpus.
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each distinct line's number (`line`), its first `place`, and a hash of each of its `tokens`."""
+    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines_of(F.col("text"))).alias("line_no", "text"))
+    hashed = lines.where(~_is_blank(F.col("text"))).select(
+        F.xxhash64("text").alias("digest"),
+        F.hash("text").alias("check"),
+        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
+        F.transform(_token_set(F.col("text")), lambda token: F.hash(token)).alias("tokens"),
+    )
+    firsts = hashed.groupBy("digest", "check").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"))
+    return firsts.select(F.monotonically_increasing_id().alias("line"), "place", "tokens")
+
+
+def _rarity_table(lines: DataFrame, slots: int) -> DataFrame:
+    """One row with a byte for each hashed slot: the logarithm of the number of lines that have its tokens.
 
     Tokens that share a slot look commoner than they are. That can cost candidates but never a match.
     """
-    tokens = texts.select(F.explode(_tokens_of(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("token"))
-    counts = tokens.groupBy(F.pmod(F.hash("token"), F.lit(slots)).alias("slot")).count()
-    # Eight bytes travel as one number, and slots that no token has are filled with zeros.
-    packed = counts.selectExpr("slot DIV 8 AS id", "shiftleft(ceil(2 * log2(count)), 56 - slot % 8 * 8) AS bytes")
-    zeros = texts.sparkSession.range(slots // 8).withColumn("bytes", F.lit(0))
-    numbers = packed.union(zeros).groupBy("id").agg(F.unhex(F.lpad(F.hex(F.bit_or("bytes")), 16, "0")).alias("bytes"))
-    in_order = F.expr("listagg(bytes) WITHIN GROUP (ORDER BY id)").alias("bytes")
-    pages = numbers.groupBy(F.shiftright("id", 10).alias("page")).agg(in_order).withColumnRenamed("page", "id")
-    return settle(pages.agg(in_order))
-
-
-def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each distinct line's number (`line`), first `place`, `size`, two parity bitmaps and `prefix`."""
+    counts = lines.select(F.explode("tokens")).groupBy(F.col("col").bitwiseAND(slots - 1).alias("id")).count()
+    every_slot = counts.union(lines.sparkSession.range(slots).withColumn("count", F.lit(1)))
+    paged = every_slot.withColumn("page", F.shiftright("id", 10)).repartition("page")
+    levels = paged.groupBy("page", "id").agg(F.ceil(2 * F.log2(F.max("count"))).cast("tinyint").alias("levels"))
+
+    def in_order_of(key: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(key, "levels")))["levels"]
+
+    return settle(levels.groupBy("page").agg(in_order_of("id").alias("levels")).agg(F.flatten(in_order_of("page"))))
+
+
+def _with_prefixes(lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace each line's tokens by their `size`, two parity bitmaps and the `prefix` of the rarest ones."""
     least, most = RARITY_SLOTS
-    slots = min(max(RARITY_SLOTS_PER_DOCUMENT * texts.count(), least), most) // 8 * 8
+    slots = min(max(1 << int(RARITY_SLOTS_PER_LINE * lines.count()).bit_length(), least), most)
 
     def ranked(token: Column) -> Column:
-        level = F.ascii(F.substring("rarity", F.pmod(token, F.lit(slots)) + 1, 1))
-        return F.shiftleft(level.cast("bigint"), 32) + token
+        return F.shiftleft(F.get("rarity", token.bitwiseAND(slots - 1)).cast("bigint"), 32) + token
 
     def parity(tokens: Column) -> Column:
         zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
         return F.aggregate(tokens, zero, lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", one, token)))
 
-    def describe(tokens: Column) -> Column:
-        size = F.size(tokens).cast("bigint")
-        may_differ = F.call_function("div", size * (1 - threshold).numerator, F.lit((1 - threshold).denominator))
-        return F.struct(
-            size.alias("size"),
-            parity(tokens).alias("bits"),
-            parity(F.filter(tokens, lambda token: token < 0)).alias("half_bits"),
-            F.slice(F.sort_array(F.transform(tokens, ranked)), 1, may_differ.cast("int") + 1).alias("prefix"),
-        )
-
-    lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines_of(F.col("text"))).alias("line_no", "text"))
-    hashes = F.transform(F.array_distinct(_tokens_of(F.col("text"))), lambda token: F.hash(token))
-    # The next step names the table only once, so Spark reads it in place and does not copy it into the rows.
-    lines = lines.where(~_is_blank(F.col("text"))).withColumn("rarity", _rarity_table(texts, slots).scalar())
-    described = lines.select(
-        F.xxhash64("text").alias("digest"),
-        F.hash("text").alias("check"),
-        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
-        using(hashes, describe).alias("described"),
+    size = F.size("tokens")
+    may_differ = F.expr(f"int(size(tokens) * {(1 - threshold).numerator}L DIV {(1 - threshold).denominator})")
+    # The table is named only once, so Spark reads it in place and does not copy it into the rows.
+    return lines.withColumn("rarity", _rarity_table(lines, slots).scalar()).select(
+        "line",
+        "place",
+        size.alias("size"),
+        parity(F.col("tokens")).alias("bits"),
+        parity(F.filter("tokens", lambda token: token < 0)).alias("half_bits"),
+        F.slice(F.sort_array(F.transform("tokens", ranked)), 1, may_differ + 1).alias("prefix"),
     )
-    firsts = described.groupBy("digest", "check").agg(F.min("place").alias("place"), F.first("described").alias("it"))
-    return firsts.select(F.monotonically_increasing_id().alias("line"), "place", "it.*")
 
 
 def _may_match(threshold: Fraction) -> Column:
     """The filters for entries `a` and `b`. A pair that matches passes them at its first shared token."""
-    above, below = threshold.numerator, threshold.denominator
-    half = "(a.half_bits ^ b.half_bits)"
-    differing = f"bigint(bit_count({half}) + bit_count({half} ^ a.bits ^ b.bits))"
-    positional = f"{below + above} * least(a.rest, b.rest) >= {above} * (a.size + b.size)"
-    length = f"{below} * least(a.size, b.size) >= {above} * greatest(a.size, b.size)"
-    bitmap = f"{below + above} * {differing} <= {below - above} * (a.size + b.size)"
-    return F.expr(f"a.token = b.token AND {length} AND {positional} AND {bitmap} AND a.line != b.line")
+    above, below, half = threshold.numerator, threshold.denominator, "(a.half_bits ^ b.half_bits)"
+    differing = f"(bit_count({half}) + bit_count({half} ^ a.bits ^ b.bits))"
+    bitmap = f"{below + above}L * {differing} <= {below - above}L * (a.size + b.size)"
+    sizes_fit = "a.size <= b.longest AND b.size <= a.longest"
+    return F.expr(f"a.token = b.token AND {sizes_fit} AND {bitmap} AND a.line != b.line")
 
 
 def _entries_with_partners(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix tokens at which a line passes the filters with any other, and the tokens it has from there (`rest`).
+    """The prefix tokens at which a line passes the filters with any other.
 
-    Hot tokens skip this test, which would bring all their lines to one task, and stay.
+    The length and the positional filter are one number: the `longest` partner that the tokens from this position
+    on could still match. Hot tokens skip the test, which would bring all their lines to one task, and stay.
     """
+    above, below = threshold.numerator, threshold.denominator
     prefixes = lines.select("line", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "token"))
-    entries = prefixes.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+    longest = F.expr(f"(size - position) * {below + above}L DIV {above} - size")
+    entries = prefixes.withColumn("longest", longest).drop("position")
     hot = HotKeys.of(entries, ["token"]).is_hot()
     usual = entries.where(~hot)
     return usual.alias("a").join(usual.alias("b"), _may_match(threshold), "left_semi").union(entries.where(hot))
 
 
-def _token_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct `tokens` of the lines at `places`."""
+def _texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The `text` of each `line` at `places`."""
     wanted = places.select("line", "place.*").groupBy(*DOCUMENT_KEY)
     wanted = wanted.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted"))
 
@@ -162,32 +173,38 @@ def _token_sets(texts: DataFrame, places: DataFrame) -> DataFrame:
 
         return {"picked": F.when(found.isNotNull(), using(_lines_of(F.col("text")), pick))}
 
-    lines = with_findings(texts, wanted, picked).select(F.inline("picked")).toDF("line", "text").distinct()
-    return settle(lines).select("line", F.array_distinct(_tokens_of(F.col("text"))).alias("tokens"))
+    return settle(with_findings(texts, wanted, picked).select(F.inline("picked")).toDF("line", "text").distinct())
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each `line` of the stored `pairs` whose tokens really match those of its `earlier` one."""
+    sides = F.explode(F.array("line", "earlier")).alias("line")
+    needed = settle(texts.join(hint_if_small(settle(pairs.select(sides).distinct())), "line"))
+    both = join_skewed(join_skewed(pairs, needed, "line"), needed.toDF("earlier", "theirs"), "earlier", keys_from=pairs)
+
+    def similar(sets: Column) -> Column:
+        shared, sizes = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]).cast("bigint") + F.size(sets[1])
+        return shared.cast("bigint") * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+
+    return both.where(using(F.array(_token_set(F.col("text")), _token_set(F.col("theirs"))), similar)).select("line")
 
 
-def _matched_lines(entries: DataFrame, token_sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _matched_lines(entries: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The lines that match an earlier one."""
 
     def also_matched(matched: DataFrame, pivots: DataFrame) -> DataFrame:
-        met = entries.alias("a").join(hint_if_small(settle(pivots)).alias("b"), _may_match(threshold))
+        met = entries.alias("a").join(hint_if_small(pivots).alias("b"), _may_match(threshold))
         pairs = met.selectExpr(
             "if(a.place > b.place, a.line, b.line) AS line", "if(a.place > b.place, b.line, a.line) AS earlier"
         )
         pairs = settle(pairs.join(hint_if_small(matched), "line", "left_anti").distinct())
-        if pairs.isEmpty():
-            return matched
-        needed = token_sets.toDF("earlier", "theirs").join(pairs.select("earlier").distinct(), "earlier")
-        sets = join_skewed(pairs.join(token_sets, "line"), needed, "earlier", keys_from=pairs)
-        shared = F.size(F.array_intersect("tokens", "theirs")).cast("bigint")
-        sizes = F.size("tokens").cast("bigint") + F.size("theirs")
-        similar = (threshold.denominator + threshold.numerator) * shared >= threshold.numerator * sizes
-        return settle(matched.union(sets.where(similar).select("line").distinct()))
+        return matched if pairs.isEmpty() else settle(matched.union(_verified(pairs, texts, threshold).distinct()))
 
     earliest = entries.groupBy("token").agg(F.min_by(F.struct(*entries.columns), "place").alias("entry"))
-    matched = also_matched(entries.select("line").limit(0), earliest.select("entry.*"))
-    rounds = math.ceil(math.log(max(token_sets.count() - matched.count(), 2), PIVOT_GROWTH))
-    for stride in (PIVOT_GROWTH**power for power in reversed(range(rounds))):
-        drawn = entries.where(F.pmod(F.xxhash64("line"), F.lit(stride)) == 0)
-        matched = also_matched(matched, drawn.join(hint_if_small(matched), "line", "left_anti"))
-    return matched
+    matched = also_matched(entries.select("line").limit(0), settle(earliest.select("entry.*")))
+    waiting = settle(entries.join(hint_if_small(matched), "line", "left_anti"))
+    crowd = waiting.groupBy("token").count().agg(F.max("count")).first()[0] or 1
+    for power in reversed(range(1, math.ceil(math.log(crowd, PIVOT_GROWTH)))):
+        matched = also_matched(matched, waiting.where(F.pmod(F.xxhash64("line"), F.lit(PIVOT_GROWTH**power)) == 0))
+        waiting = settle(waiting.join(hint_if_small(matched), "line", "left_anti"))
+    return also_matched(matched, waiting)
