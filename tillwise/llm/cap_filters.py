@@ -36,6 +36,8 @@ class CapFilters:
         Gaussian codewords favour no direction, so the chance of sharing a filter depends on the angle alone.
         It is measured on simulated inner products, not on the data.
         """
+        if not 0 < cosine <= 1:
+            raise TillwiseError(f"A cosine threshold must be above 0 and at most 1, not {cosine}")
         subcodes = min(math.ceil(math.log(max(vectors, 1) * FILTERS_PER_VECTOR, CODEWORDS)), _MOST_SUBCODES)
         shape = (2, _CALIBRATION_PAIRS, subcodes, CODEWORDS)
         one, noise = np.random.default_rng(seed).standard_normal(shape, np.float32)

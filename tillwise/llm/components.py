@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of edges.
 
-Rounds alternate the two star operations of Kiveris et al. (2014). The small-star step is a union-find
+Passes alternate the two star operations of Kiveris et al. (2014). The small-star step is a union-find
 over each task's edges, and the large-star step is a join that hangs every node on its grandparent.
 """
 

@@ -48,7 +48,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's `shard` and its `slot` there, which counts from 0 without gaps in a shuffled order.
 
     Rows with equal or null keys share a shard and get slots of their own; which gets which is not fixed.
-    No task sees a whole shard: slots are counted in short runs, whose sizes give their offsets.
+    No task sees a whole shard: slots are counted in short runs, whose sizes give their offsets. The keys
+    are read several times for that, so `rows` must give the same ones each time.
     """
     require_columns(rows, [key], "table to shard")
     keyed = rows.select(F.struct("*").alias("row"), rows[key].cast("string").alias("key"))

@@ -22,7 +22,7 @@ from tillwise.llm.corpus import settle
 from tillwise.llm.training import labelled_examples, probability, score_column
 from tillwise.llm.words import NOT_ALPHANUMERIC, Words, hash_bytes, text_pieces
 
-# Neutral English names of groups. Those in one row can stand in for each other in a sentence.
+# Neutral English names of groups, each one lower-case word. Those in one row can stand in for each other in a sentence.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
