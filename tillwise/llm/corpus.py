@@ -7,6 +7,7 @@ need and pass all others through. A column that has the name of a result column
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from fractions import Fraction
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillwise.sources.workspace import materialize
 # Ids are meant to be unique. Where they are null or repeated, a hash of the text tells the rows apart.
 DOCUMENT_KEY = ("doc_id", "version")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = Lock()
 
 Columns = Callable[[Column], dict[str, Column]]
 
@@ -68,12 +70,14 @@ def settle(frame: DataFrame) -> DataFrame:
     A job of many steps then needs the local disk of its largest step, not that of all together.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
-    try:
-        used_once = frame.select("*")
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+    # A plan takes the setting on when it is made, so the session has it only for that moment.
+    with _SETTINGS_LOCK:
+        before = settings.get(_FREE_SHUFFLES)
+        settings.set(_FREE_SHUFFLES, True)
+        try:
+            used_once = frame.select("*")
+        finally:
+            settings.set(_FREE_SHUFFLES, before)
     return materialize(used_once)
 
 
