@@ -9,6 +9,9 @@ from tests.support import ledger, split_for_scale
 from tillwise.queries.features import ledger_points
 from tillwise.session import local_session
 
+# Tests run thousands of tiny jobs, for which the quick compiler alone is faster.
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.session.timeZone": "Europe/London",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
