@@ -7,7 +7,6 @@ travels with the words around it, so that the join itself can extend a hit to th
 The corpus is read once. A bit table of fixed size keeps fingerprints that no benchmark item has out of the join.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,7 @@ from tillwise.errors import TillwiseError
 from tillwise.functions.arrays import concatenated_ranges
 from tillwise.functions.frames import join_skewed
 from tillwise.llm.corpus import DOCUMENT_KEY, hint_if_small, keyed_texts, merged_ranges, settle
-from tillwise.llm.words import NOT_ALPHANUMERIC, Words, hash_grams, text_pieces
+from tillwise.llm.words import NOT_ALPHANUMERIC, Words, hash_grams, map_texts
 from tillwise.schema import require_columns
 
 # The table takes 8 MB. It passes one foreign fingerprint in seventy for each million that the benchmark has.
@@ -108,14 +107,13 @@ def _screen(known: DataFrame) -> Broadcast:
 def _seeded(texts: DataFrame, schemes: list[_Winnowing], screen: Broadcast | None = None) -> DataFrame:
     """Replace `text` by `n_words` and `seeds`: its fingerprints with the words beside them, the nearest first."""
 
-    def seed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            words = Words.of(piece["text"], NOT_ALPHANUMERIC)
-            seeds = _seeds(words, schemes, None if screen is None else screen.value)
-            counted = piece.drop_columns("text").append_column("n_words", pa.array(words.counts()))
-            yield counted.append_column("seeds", seeds)
+    def seed(piece: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(piece["text"], NOT_ALPHANUMERIC)
+        seeds = _seeds(words, schemes, None if screen is None else screen.value)
+        counted = piece.drop_columns("text").append_column("n_words", pa.array(words.counts()))
+        return counted.append_column("seeds", seeds)
 
-    return texts.mapInArrow(seed, f"{texts.drop('text').schema.toNullable().toDDL()}, n_words bigint, seeds {_SEEDS}")
+    return map_texts(texts, seed, f"{texts.drop('text').schema.toNullable().toDDL()}, n_words bigint, seeds {_SEEDS}")
 
 
 def _seeds(words: Words, schemes: list[_Winnowing], screen: np.ndarray | None) -> pa.ListArray:

@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 from tillwise.errors import TillwiseError
 from tillwise.functions.arrays import row_pieces, to_lists
 from tillwise.functions.frames import join_skewed
+from tillwise.functions.tasks import task_count
 from tillwise.llm.buckets import Linker, block_count, link_buckets, shared_buckets
 from tillwise.llm.components import connected_components
 from tillwise.llm.corpus import DOCUMENT_KEY, as_fraction, hint_if_small, keyed_texts, settle, spare_name, with_findings
-from tillwise.llm.words import WHITE_SPACE, Words, hash_grams, mix, text_pieces
+from tillwise.llm.words import WHITE_SPACE, Words, hash_grams, map_texts, mix
 
 # In a block, a set of so many shingles takes the room of one more node.
 SHINGLES_PER_NODE = 10_000
 # A few strays among many near copies join their family at once, and so meet them once and not under every key.
 ADOPTED_SHARE = 0.1
+# A small row of signatures unfolds into many index keys. These are the least and the most for one task.
+TASK_KEYS = (100_000, 1_000_000)
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,8 @@ def near_duplicate_groups(
     signed = settle(_sign(texts, shingle_words, index))
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     by_set = signed.where(comparable).groupBy("digest", "signature")
-    nodes = settle(by_set.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles")))
+    nodes = by_set.agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n_shingles"))
+    nodes = settle(nodes.repartition(task_count(signed, signed.count() * index.symbols, *TASK_KEYS), "digest"))
     copies = join_skewed(signed.where(comparable).select("digest", "doc_id"), nodes.select("digest", "node"), "digest")
 
     signatures = nodes.select("node", "signature")
@@ -148,19 +152,18 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, similarit
 def _sign(texts: DataFrame, shingle_words: int, index: HammingIndex, with_sets: bool = False) -> DataFrame:
     """Each text's `n_shingles`, a `digest` of its set and its `signature`; on request the `shingles` themselves."""
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            sets = list(_shingle_sets(piece["text"], shingle_words))
-            columns = {
-                "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
-                "signature": list(index.sign(sets)),
-                "shingles": pa.array([shingles.tobytes() if with_sets else None for shingles in sets], pa.binary()),
-            }
-            yield pa.record_batch({name: piece[name] for name in DOCUMENT_KEY} | columns)
+    def sign(piece: pa.RecordBatch) -> pa.RecordBatch:
+        sets = list(_shingle_sets(piece["text"], shingle_words))
+        columns = {
+            "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "digest": [hashlib.sha256(shingles).digest()[:16] for shingles in sets],
+            "signature": list(index.sign(sets)),
+            "shingles": pa.array([shingles.tobytes() if with_sets else None for shingles in sets], pa.binary()),
+        }
+        return pa.record_batch({name: piece[name] for name in DOCUMENT_KEY} | columns)
 
     schema = "doc_id bigint, version int, n_shingles bigint, digest binary, signature binary, shingles binary"
-    return texts.mapInArrow(sign, schema)
+    return map_texts(texts, sign, schema)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

@@ -4,7 +4,6 @@ The statistics use no word list, so one model serves every language that is writ
 """
 
 import string
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from tillwise.functions.arrays import run_starts, to_lists
 from tillwise.llm.boosting import Boosting, Forest, fit_forest
 from tillwise.llm.training import labelled_examples, score_column
-from tillwise.llm.words import WHITE_SPACE, Words, hash_grams, hash_runs, joined_bytes, text_pieces
+from tillwise.llm.words import WHITE_SPACE, Words, hash_grams, hash_runs, joined_bytes, map_texts
 
 # Kinds of bytes whose shares are statistics. Any other byte is a control character or part of a non-ASCII one.
 BYTE_KINDS = {
@@ -72,12 +71,11 @@ def fit_quality_model(
     Without examples every text scores 0.5, and with one class only, every text gets about that class's label.
     """
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            yield piece.select(["doc_id", "label"]).append_column("values", to_lists(text_statistics(piece["text"])))
+    def measure(piece: pa.RecordBatch) -> pa.RecordBatch:
+        return piece.select(["doc_id", "label"]).append_column("values", to_lists(text_statistics(piece["text"])))
 
     examples = labelled_examples(documents, labels, label, max_examples)
-    measured = examples.mapInArrow(measure, "doc_id bigint, label double, values array<double>")
+    measured = map_texts(examples, measure, "doc_id bigint, label double, values array<double>")
     table = measured.toArrow().sort_by("doc_id")
     matrix = table["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATISTICS))
     return QualityModel(fit_forest(matrix, table["label"].to_numpy(), settings))

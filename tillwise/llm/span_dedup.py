@@ -4,7 +4,6 @@ Only hashes and byte offsets are shuffled to find the repeats. A passage that a
 counted inside each task first, and salted where it is joined back.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.frames import join_salted
 from tillwise.llm.corpus import DOCUMENT_KEY, keyed_texts, merged_ranges, settle, using, with_findings
-from tillwise.llm.words import WHITE_SPACE, Words, hash_runs, text_pieces
+from tillwise.llm.words import WHITE_SPACE, Words, hash_runs, map_texts
 
 SENTENCE_MARKS = b".!?"
 # What may follow the mark at the end of a sentence.
@@ -67,31 +66,30 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
 def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     """Every span's hash and byte range, and whether its own document has it `again` after an earlier one."""
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            words = Words.of(piece["text"], WHITE_SPACE)
-            bounds = _sentence_bounds(words)
-            owners, firsts = words.owners()[bounds[:-1]], np.arange(len(bounds) - 1)
-            usual = np.minimum(firsts + rule.sentences, np.searchsorted(bounds, bounds[:-1] + rule.enough_words))
-            stops = np.maximum(usual, np.searchsorted(bounds, bounds[:-1] + rule.min_words))
-            whole = stops <= np.searchsorted(bounds, words.offsets[1:])[owners]
-            owners, firsts, stops = owners[whole], firsts[whole], stops[whole]
-
-            hashes = hash_runs(hash_runs(words.hashes(), bounds[:-1], np.diff(bounds)), firsts, stops - firsts)
-            again = np.ones(len(hashes), bool)
-            again[np.unique(hashes + owners.view(np.uint64), return_index=True)[1]] = False
-            # A sentence takes the white space after it along.
-            places = np.r_[words.starts, len(words.data)][bounds]
-            ends = np.minimum(places[stops], words.text_starts[owners + 1] - 1)
-            columns = {
-                "span": hashes.view(np.int64),
-                "start": (places[firsts] - words.text_starts[owners]).astype(np.int32),
-                "stop": (ends - words.text_starts[owners]).astype(np.int32),
-                "again": again,
-            }
-            yield pa.record_batch({name: piece[name].take(owners) for name in DOCUMENT_KEY} | columns)
-
-    return texts.mapInArrow(cut, "doc_id bigint, version int, span bigint, start int, stop int, again boolean")
+    def cut(piece: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(piece["text"], WHITE_SPACE)
+        bounds = _sentence_bounds(words)
+        owners, firsts = words.owners()[bounds[:-1]], np.arange(len(bounds) - 1)
+        usual = np.minimum(firsts + rule.sentences, np.searchsorted(bounds, bounds[:-1] + rule.enough_words))
+        stops = np.maximum(usual, np.searchsorted(bounds, bounds[:-1] + rule.min_words))
+        whole = stops <= np.searchsorted(bounds, words.offsets[1:])[owners]
+        owners, firsts, stops = owners[whole], firsts[whole], stops[whole]
+
+        hashes = hash_runs(hash_runs(words.hashes(), bounds[:-1], np.diff(bounds)), firsts, stops - firsts)
+        again = np.ones(len(hashes), bool)
+        again[np.unique(hashes + owners.view(np.uint64), return_index=True)[1]] = False
+        # A sentence takes the white space after it along.
+        places = np.r_[words.starts, len(words.data)][bounds]
+        ends = np.minimum(places[stops], words.text_starts[owners + 1] - 1)
+        columns = {
+            "span": hashes.view(np.int64),
+            "start": (places[firsts] - words.text_starts[owners]).astype(np.int32),
+            "stop": (ends - words.text_starts[owners]).astype(np.int32),
+            "again": again,
+        }
+        return pa.record_batch({name: piece[name].take(owners) for name in DOCUMENT_KEY} | columns)
+
+    return map_texts(texts, cut, "doc_id bigint, version int, span bigint, start int, stop int, again boolean")
 
 
 def _sentence_bounds(words: Words) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arrays import row_pieces, run_starts
 from tillwise.llm.corpus import settle
 from tillwise.llm.training import labelled_examples, probability, score_column
-from tillwise.llm.words import NOT_ALPHANUMERIC, Words, hash_bytes, text_pieces
+from tillwise.llm.words import NOT_ALPHANUMERIC, Words, hash_bytes, map_texts
 
 # Neutral English names of groups, each one lower-case word. Those in one row can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -137,15 +137,14 @@ def _dense(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
 def _vocabulary(examples: DataFrame, size: int) -> np.ndarray:
     """The `size` features whose examples are toxic most clearly above chance."""
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            owners, features, _ = _features(piece["text"])
-            firsts = run_starts(features)
-            toxic = np.add.reduceat(piece["label"].to_numpy()[owners], firsts)
-            texts = np.diff(firsts, append=len(owners))
-            yield pa.record_batch({"feature": features[firsts], "toxic": toxic, "texts": texts})
+    def tally(piece: pa.RecordBatch) -> pa.RecordBatch:
+        owners, features, _ = _features(piece["text"])
+        firsts = run_starts(features)
+        toxic = np.add.reduceat(piece["label"].to_numpy()[owners], firsts)
+        texts = np.diff(firsts, append=len(owners))
+        return pa.record_batch({"feature": features[firsts], "toxic": toxic, "texts": texts})
 
-    tallies = examples.mapInArrow(tally, "feature bigint, toxic double, texts bigint")
+    tallies = map_texts(examples, tally, "feature bigint, toxic double, texts bigint")
     rate = examples.agg(F.avg("label")).first()[0] or 0.0
     # The 5 holds back features that only a handful of examples have.
     excess = F.round((F.sum("toxic") - rate * F.sum("texts")) / F.sqrt(F.sum("texts") + 5), 9).alias("excess")
@@ -156,12 +155,11 @@ def _vocabulary(examples: DataFrame, size: int) -> np.ndarray:
 def _design(examples: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The examples' feature values and their labels."""
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            values = pa.array([row.tobytes() for row in _dense(piece["text"], vocabulary)])
-            yield piece.select(["doc_id", "label"]).append_column("values", values)
+    def encode(piece: pa.RecordBatch) -> pa.RecordBatch:
+        values = pa.array([row.tobytes() for row in _dense(piece["text"], vocabulary)])
+        return piece.select(["doc_id", "label"]).append_column("values", values)
 
-    table = examples.mapInArrow(encode, "doc_id bigint, label double, values binary").toArrow().sort_by("doc_id")
+    table = map_texts(examples, encode, "doc_id bigint, label double, values binary").toArrow().sort_by("doc_id")
     matrix = np.frombuffer(b"".join(table["values"].to_pylist()), np.int8).reshape(len(table), len(vocabulary))
     return matrix, table["label"].to_numpy()
 

@@ -1,11 +1,12 @@
 """Cutting a batch of texts into words and hashing them, with array operations on the raw UTF-8 bytes."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from tillwise.functions.arrays import concatenated_ranges, weighted_pieces
 
@@ -14,6 +15,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Texts are worked through in pieces of about this size, which bounds the memory of a task.
 PIECE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _MIX_FIRST, _MIX_SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -65,9 +68,19 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return weighted_pieces(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1, PIECE_BYTES)
 
 
-def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of `batches` in the `text_slices` of their `text` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
+def map_texts(texts: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that `kernel` makes of each piece of `texts`, cut by the `text_slices` of their `text` column.
+
+    Spark's own limit on a batch is so high that texts fill several copies of it outside the heap. A session
+    that names no limit therefore gets `BATCH_BYTES`.
+    """
+    settings = texts.sparkSession.conf
+    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, None) or BATCH_BYTES)
+
+    def each_piece(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (kernel(batch[rows]) for batch in batches for rows in text_slices(batch["text"]))
+
+    return texts.mapInArrow(each_piece, schema)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
