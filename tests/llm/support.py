@@ -10,7 +10,7 @@ from tillwise.functions.frames import local_table
 # Size limits so small that a few dozen rows take the paths meant for billions.
 TINY_LIMITS = {
     "buckets.BLOCK_NODES": 6,
-    "chat.PART_TURNS": 2,
+    "chat.PART_BITS": 1,
     "line_dedup.PIVOT_GROWTH": 16,
     "line_dedup.RARITY_SLOTS": (64, 64),
     "mixing.BUCKET_BITS": 4,

@@ -42,7 +42,7 @@ def test_any_text_comes_back_and_turn_order_is_judged_across_parts(spark, at_sca
         assert row.parsed == said[row.conv_id] and row.text == "".join(segment.text for segment in row.segments)
         assert (row.n_turns, row.n_accepted, row.valid) == (len(order), accepted, accepted == len(order))
         assert row.complete == (row.valid and order.endswith("a"))
-    assert max(rows(format_parts(turns, template), "n_turns")) <= (3,)
+    assert max(rows(format_parts(turns, template), "n_turns")) == (2,)
 
 
 def test_nulls_ties_and_repeated_rows(spark):

@@ -17,8 +17,8 @@ from tillwise.errors import TillwiseError
 from tillwise.llm.corpus import hint_if_small, settle
 from tillwise.schema import require_columns
 
-# A part holds the turns with so many consecutive numbers.
-PART_TURNS = 1024
+# A part holds the turns whose numbers agree but for so many low bits.
+PART_BITS = 10
 # The machine stays in this state once a role has come out of order.
 REJECTED = "rejected"
 
@@ -130,7 +130,7 @@ def format_parts(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).alias("number")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(F.struct("conv_id").alias("key"), number, role, text)
-    by_part = rows.groupBy("key", F.expr(f"number DIV {PART_TURNS}").alias("part"))
+    by_part = rows.groupBy("key", F.shiftright("number", PART_BITS).alias("part"))
 
     def in_order(*columns: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("number", *columns))).alias("turns")
