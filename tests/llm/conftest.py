@@ -3,6 +3,7 @@
 import pytest
 
 from tests.llm.support import split_corpus_for_scale
+from tillwise.llm import corpus
 
 
 @pytest.fixture
@@ -10,3 +11,18 @@ def at_scale(spark):
     """Run a test `split_corpus_for_scale`."""
     with split_corpus_for_scale(spark):
         yield
+
+
+@pytest.fixture
+def plans(monkeypatch, capsys):
+    """The physical plans of all the steps that operators store during a test."""
+    seen, materialize = [], corpus.materialize
+
+    def explain_and_store(frame):
+        capsys.readouterr()
+        frame.explain()
+        seen.append(capsys.readouterr().out)
+        return materialize(frame)
+
+    monkeypatch.setattr(corpus, "materialize", explain_and_store)
+    return seen

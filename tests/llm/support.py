@@ -11,6 +11,8 @@ from tillwise.functions.frames import local_table
 TINY_LIMITS = {
     "buckets.BLOCK_NODES": 6,
     "chat.PART_BITS": 1,
+    "line_dedup.HOT_LINES": (200, 200),
+    "line_dedup.LONG_LINE": 9,
     "line_dedup.PIVOT_GROWTH": 16,
     "line_dedup.RARITY_SLOTS": (64, 64),
     "mixing.BUCKET_BITS": 4,

@@ -64,3 +64,8 @@ def test_odd_rows_ties_and_chains(spark):
 def test_a_similarity_out_of_range_is_refused(spark):
     with pytest.raises(TillwiseError, match="above 0"):
         remove_similar_lines(corpus(spark, []), 0)
+
+
+def test_no_step_runs_python_or_copies_the_rarity_table_into_rows(spark, plans):
+    remove_similar_lines(corpus(spark, [(1, "a b c d e"), (2, "a b c d e f")])).collect()
+    assert not [plan for plan in plans if re.search("Python|Arrow|Pandas|AS rarity|Cartesian|NestedLoop", plan)]

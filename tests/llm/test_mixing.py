@@ -52,9 +52,10 @@ def test_thresholds_take_what_a_sort_would_and_larger_budgets_contain_smaller_on
     assert all(less.copies <= more.copies <= 2 for less, more in zip(*mixes.values()))
 
 
-def test_the_mix_repeats_whole_rows_and_copes_with_odd_ones(spark):
+def test_the_mix_repeats_whole_rows_and_copes_with_odd_ones_without_python(spark, plans):
     content = [(1, "a b", "x"), (1, "a b", "x"), (None, "a\tb\nc\x0bd", None), (2, None, "empty"), (3, "a " * 8, "out")]
     documents = with_clashing_columns(local_table(spark, content, "doc_id bigint, text string, source string"))
     mixed = mix_sources(documents, weights_of(spark, {"x": 9, None: 1, "empty": 1, "out": 0}), budget=0.75)
     assert mixed.columns == documents.columns and keeps_clashing_columns(mixed.collect())
     assert Counter(rows(mixed, "doc_id")) == {(1,): 4, (None,): 1}
+    assert plans and not [plan for plan in plans if "Python" in plan or "Arrow" in plan]

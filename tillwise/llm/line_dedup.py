@@ -17,7 +17,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.frames import HotKeys, join_skewed
+from tillwise.functions.frames import join_salted
+from tillwise.functions.tasks import task_count
 from tillwise.llm.corpus import (
     DOCUMENT_KEY,
     as_fraction,
@@ -32,7 +33,14 @@ from tillwise.llm.corpus import (
 # Tokens are counted in a table of hashed slots, one byte each: about so many for each line, within these bounds.
 RARITY_SLOTS_PER_LINE = 0.5
 RARITY_SLOTS = (1 << 12, 1 << 24)
-# Each round of pivots is so many times larger than the one before.
+# The least and the most lines whose tokens one task counts.
+COUNTED_LINES = (10_000, 1_000_000)
+# A token is hot if this share of the lines have it, within these bounds on their number.
+HOT_SHARE = 0.01
+HOT_LINES = (1000, 1 << 22)
+# More tokens than this would saturate one bitmap of 64 bits, so they get a second.
+LONG_LINE = 80
+# Each draw of pivots is so many times larger than the one before.
 PIVOT_GROWTH = 256
 
 
@@ -48,8 +56,9 @@ def remove_similar_lines(documents: DataFrame, similarity: float = 0.8) -> DataF
     """
     threshold, texts = as_fraction(similarity), keyed_texts(documents)
     with settled_briefly(_distinct_lines(texts)) as hashed:
-        lines = settle(_with_prefixes(hashed, threshold))
-    entries = settle(_entries_with_partners(lines, threshold))
+        count = hashed.count()
+        lines = settle(_with_prefixes(hashed, count, threshold))
+    entries = _entries_with_partners(lines, count, threshold)
     candidates = hint_if_small(settle(entries.select("line").distinct()))
     places = settle(lines.select("line", "place").join(candidates, "line"))
     entries = entries.join(hint_if_small(places), "line")
@@ -87,14 +96,10 @@ def _token_set(line: Column) -> Column:
 def _distinct_lines(texts: DataFrame) -> DataFrame:
     """Each distinct line's number (`line`), its first `place`, and a hash of each of its `tokens`."""
     lines = texts.select(*DOCUMENT_KEY, F.posexplode(_lines_of(F.col("text"))).alias("line_no", "text"))
-    hashed = lines.where(~_is_blank(F.col("text"))).select(
-        F.xxhash64("text").alias("digest"),
-        F.hash("text").alias("check"),
-        F.struct(*DOCUMENT_KEY, "line_no").alias("place"),
-        F.transform(_token_set(F.col("text")), lambda token: F.hash(token)).alias("tokens"),
-    )
-    firsts = hashed.groupBy("digest", "check").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"))
-    return firsts.select(F.monotonically_increasing_id().alias("line"), "place", "tokens")
+    alike = lines.where(~_is_blank(F.col("text"))).groupBy(F.xxhash64("text"), F.hash("text"))
+    firsts = alike.agg(F.min(F.struct(*DOCUMENT_KEY, "line_no")).alias("place"), F.first("text").alias("text"))
+    hashes = F.transform(_token_set(F.col("text")), lambda token: F.hash(token))
+    return firsts.select(F.monotonically_increasing_id().alias("line"), "place", hashes.alias("tokens"))
 
 
 def _rarity_table(lines: DataFrame, slots: int) -> DataFrame:
@@ -104,7 +109,7 @@ def _rarity_table(lines: DataFrame, slots: int) -> DataFrame:
     """
     counts = lines.select(F.explode("tokens")).groupBy(F.col("col").bitwiseAND(slots - 1).alias("id")).count()
     every_slot = counts.union(lines.sparkSession.range(slots).withColumn("count", F.lit(1)))
-    paged = every_slot.withColumn("page", F.shiftright("id", 10)).repartition("page")
+    paged = every_slot.withColumn("page", F.shiftright("id", 13)).repartition("page")
     levels = paged.groupBy("page", "id").agg(F.ceil(2 * F.log2(F.max("count"))).cast("tinyint").alias("levels"))
 
     def in_order_of(key: str) -> Column:
@@ -113,13 +118,19 @@ def _rarity_table(lines: DataFrame, slots: int) -> DataFrame:
     return settle(levels.groupBy("page").agg(in_order_of("id").alias("levels")).agg(F.flatten(in_order_of("page"))))
 
 
-def _with_prefixes(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Replace each line's tokens by their `size`, two parity bitmaps and the `prefix` of the rarest ones."""
+def _with_prefixes(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+    """Replace each line's tokens by their `size`, their parity bitmaps and the `prefix` of the rarest ones.
+
+    In a prefix, a token is its level in the `_rarity_table` times 2³², plus its hash.
+    """
     least, most = RARITY_SLOTS
-    slots = min(max(1 << int(RARITY_SLOTS_PER_LINE * lines.count()).bit_length(), least), most)
+    slots = min(max(1 << int(RARITY_SLOTS_PER_LINE * count).bit_length(), least), most)
+    rarity = _rarity_table(lines.coalesce(task_count(lines, count, *COUNTED_LINES)), slots)
 
     def ranked(token: Column) -> Column:
-        return F.shiftleft(F.get("rarity", token.bitwiseAND(slots - 1)).cast("bigint"), 32) + token
+        level = F.get("rarity", token.bitwiseAND(slots - 1)).cast("bigint")
+        # Spark sorts an array far faster when it knows that no element is null.
+        return F.coalesce(F.shiftleft(level, 32) + token, F.lit(0))
 
     def parity(tokens: Column) -> Column:
         zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
@@ -128,38 +139,47 @@ def _with_prefixes(lines: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.size("tokens")
     may_differ = F.expr(f"int(size(tokens) * {(1 - threshold).numerator}L DIV {(1 - threshold).denominator})")
     # The table is named only once, so Spark reads it in place and does not copy it into the rows.
-    return lines.withColumn("rarity", _rarity_table(lines, slots).scalar()).select(
+    return lines.withColumn("rarity", rarity.scalar()).select(
         "line",
         "place",
         size.alias("size"),
         parity(F.col("tokens")).alias("bits"),
-        parity(F.filter("tokens", lambda token: token < 0)).alias("half_bits"),
+        F.when(size > LONG_LINE, parity(F.filter("tokens", lambda token: token < 0))).alias("half_bits"),
         F.slice(F.sort_array(F.transform("tokens", ranked)), 1, may_differ + 1).alias("prefix"),
     )
 
 
 def _may_match(threshold: Fraction) -> Column:
     """The filters for entries `a` and `b`. A pair that matches passes them at its first shared token."""
-    above, below, half = threshold.numerator, threshold.denominator, "(a.half_bits ^ b.half_bits)"
+    above, below, half = threshold.numerator, threshold.denominator, "coalesce(a.half_bits ^ b.half_bits, 0)"
     differing = f"(bit_count({half}) + bit_count({half} ^ a.bits ^ b.bits))"
     bitmap = f"{below + above}L * {differing} <= {below - above}L * (a.size + b.size)"
     sizes_fit = "a.size <= b.longest AND b.size <= a.longest"
     return F.expr(f"a.token = b.token AND {sizes_fit} AND {bitmap} AND a.line != b.line")
 
 
-def _entries_with_partners(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix tokens at which a line passes the filters with any other.
+def _entries_with_partners(lines: DataFrame, count: int, threshold: Fraction) -> DataFrame:
+    """The prefix tokens at which one of the `count` lines passes the filters with any other.
 
     The length and the positional filter are one number: the `longest` partner that the tokens from this position
     on could still match. Hot tokens skip the test, which would bring all their lines to one task, and stay.
     """
+
+    def with_partner(these: DataFrame, among: DataFrame) -> DataFrame:
+        return these.alias("a").join(among.alias("b"), _may_match(threshold), "left_semi")
+
     above, below = threshold.numerator, threshold.denominator
     prefixes = lines.select("line", "size", "bits", "half_bits", F.posexplode("prefix").alias("position", "token"))
     longest = F.expr(f"(size - position) * {below + above}L DIV {above} - size")
     entries = prefixes.withColumn("longest", longest).drop("position")
-    hot = HotKeys.of(entries, ["token"]).is_hot()
-    usual = entries.where(~hot)
-    return usual.alias("a").join(usual.alias("b"), _may_match(threshold), "left_semi").union(entries.where(hot))
+    hot_level = int(2 * math.log2(min(max(HOT_SHARE * count, HOT_LINES[0]), HOT_LINES[1])))
+    hot = F.col("token") > hot_level << 32
+    # Late in a prefix only shorter partners are left, so of two entries that pass, one is early.
+    is_early = F.col("longest") >= F.col("size")
+    early, late = (entries.where(~hot & side) for side in (is_early, ~is_early))
+    found = settle(with_partner(early.union(late), early))
+    found_late = with_partner(early, hint_if_small(found.where(~is_early)))
+    return settle(found.union(found_late).union(entries.where(hot)).distinct())
 
 
 def _texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -178,9 +198,8 @@ def _texts_at(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Each `line` of the stored `pairs` whose tokens really match those of its `earlier` one."""
-    sides = F.explode(F.array("line", "earlier")).alias("line")
-    needed = settle(texts.join(hint_if_small(settle(pairs.select(sides).distinct())), "line"))
-    both = join_skewed(join_skewed(pairs, needed, "line"), needed.toDF("earlier", "theirs"), "earlier", keys_from=pairs)
+    later = join_salted(pairs, texts, ["line"])
+    both = join_salted(later, texts.toDF("earlier", "theirs"), ["earlier"], keys_from=pairs)
 
     def similar(sets: Column) -> Column:
         shared, sizes = F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]).cast("bigint") + F.size(sets[1])
