@@ -90,3 +90,12 @@ def test_the_earlier_feature_decides_a_tied_sign_and_the_map_is_centred(spark):
     assert [row[1] for row in rows(plane.project(points.table), "customer_id", "pc1")] == pytest.approx(
         [2**0.5, -(2**0.5), 0]
     )
+
+
+def test_customers_who_agree_in_all_groupings_are_summed_once(spark):
+    halves = np.arange(40) // 20
+    table, groupings = labelled(spark, np.arange(40), *[halves] * 9)
+    (piece,) = silhouette._pieces(table.toArrow(), silhouette._Clusters(groupings))
+    piece.meet(piece)
+    assert piece.members.shape == (2, 40)
+    assert piece.sums[:, 0] == pytest.approx([sum(range(20)), sum(range(20, 40))] * 9)
