@@ -1,6 +1,7 @@
 """Cluster scores and the two-dimensional map."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
@@ -99,3 +100,12 @@ def test_customers_who_agree_in_all_groupings_are_summed_once(spark):
     piece.meet(piece)
     assert piece.members.shape == (2, 40)
     assert piece.sums[:, 0] == pytest.approx([sum(range(20)), sum(range(20, 40))] * 9)
+
+
+def test_a_tile_hands_its_sums_over_piece_by_piece(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PIECE_CUSTOMERS", 10)
+    table, groupings = labelled(spark, np.arange(400), np.arange(400) % 200)
+    tile = table.selectExpr("*", "int(customer_id % 2) AS block", "int(1 - customer_id % 2) AS partner").toArrow()
+    before, all_sums = pa.total_allocated_bytes(), 400 * 200 * 8
+    held = [pa.total_allocated_bytes() - before for _ in silhouette._tile_sums(tile, silhouette._Clusters(groupings))]
+    assert len(held) == 40 and max(held) < all_sums / 4
