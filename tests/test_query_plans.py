@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, rows
 from tillwise.errors import ModelError
 from tillwise.functions import frames
-from tillwise.operators import affinity, kmeans
+from tillwise.operators import affinity, kmeans, similarity
 from tillwise.operators.cleaning import clean_lines, clean_purchases
 from tillwise.operators.features import customer_totals
 from tillwise.operators.points import OrderedPoints
@@ -120,3 +120,14 @@ def test_losing_the_cache_between_passes_changes_no_centre(shop_points, monkeypa
 
     monkeypatch.setattr(OrderedPoints, "total", total_after_loss)
     assert kmeans.fit_kmeans(shop_points, [6]) == undisturbed
+
+
+@pytest.mark.parametrize(("lanes", "passes"), [(1, 1), (3, 2)])
+def test_stripes_add_to_a_tile_without_a_shuffle_of_their_own(spark, monkeypatch, plan_of, lanes, passes):
+    bought = spark.range(400).selectExpr("id DIV 4 AS customer_id", "string(id % 11) AS stock_code", "id AS quantity")
+    unstriped = similarity.item_similarity(bought).pairs().toArrow()
+    monkeypatch.setattr(similarity, "SLAB_ENTRIES", 40)
+    monkeypatch.setattr(similarity, "lane_count", lambda *_: lanes)
+    striped = similarity.item_similarity(bought)
+    assert len(re.findall(r"^\(\d+\) Exchange", plan_of(striped.tiles), re.MULTILINE)) == 1 + passes
+    assert_same_table(striped.pairs().toArrow(), unstriped)

@@ -2,15 +2,16 @@
 
 Joining baskets with themselves would shuffle a row for every pair in every basket, and put all
 pairs of a wholesaler in one task. Instead, products are hashed into blocks and customers into
-stripes; the entries of one stripe and block form a slab. A task multiplies two slabs into a tile
-of dot products, whose size is fixed, and the stripes' tiles are added up in a tree. Only sums leave
+stripes; the entries of one stripe and block form a slab. A task holds one tile of dot products,
+whose size is fixed, and adds the product of two slabs to it for one stripe after another. Only sums leave
 a task, and the work of the largest basket is shared among all tiles.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tillwise.functions.arrays import slots_in, weighted_pieces
 from tillwise.functions.frames import top_per_group
 from tillwise.functions.numeric import stable_sum
 from tillwise.functions.tasks import (
+    MAX_TASKS,
     bucket_of,
     by_task,
     copy_to_tiles,
@@ -43,6 +45,7 @@ SLAB_ENTRIES = 500_000
 TILES_PER_SUM = 8
 ASKERS_PER_TASK = 2000
 
+_SLAB_KEY = ("stripe", "block")
 _PAIR_SCHEMA = "stock_code string, neighbor string, similarity double"
 # A tile and its mirror image, with their cosines, by the block on their left.
 _Ways = dict[int, tuple[Tile, np.ndarray]]
@@ -200,32 +203,38 @@ def item_similarity(interactions: DataFrame) -> ItemSimilarity:
     stripes = max(1, math.ceil((count / blocks + most_buyers) / SLAB_ENTRIES))
 
     places = {"stripe": bucket_of("customer_id", stripes), "block": bucket_of("stock_code", blocks)}
-    slabs = _per_stripe(entries.withColumns(places), stripes, "block", blocks, Baskets.from_entries, PACKED_SCHEMA)
-    tiles = _per_stripe(copy_to_tiles(slabs, blocks), stripes, "tile", tile_count(blocks), _multiply, TILE_SCHEMA)
-    while stripes > 1:
-        stripes = math.ceil(stripes / TILES_PER_SUM)
-        regrouped = tiles.withColumn("stripe", F.col("stripe") % stripes)
-        tiles = _per_stripe(regrouped, stripes, "tile", tile_count(blocks), _add_up, TILE_SCHEMA)
+    numbered = entries.withColumns(places).withColumn("task", F.col("stripe") * blocks + F.col("block"))
+    slabs = by_task(numbered, "task", stripes * blocks).applyInArrow(
+        lambda rows: pa.table({**{name: rows[name][:1] for name in _SLAB_KEY}, **Baskets.from_entries(rows).pack()}),
+        f"stripe int, block int, {PACKED_SCHEMA}",
+    )
+    # Only a cluster with more cores than tiles shares a tile among tasks, whose sums are then added up in a tree.
+    lanes = lane_count(entries, tile_count(blocks), stripes)
+    tiles = _sum_stripes(copy_to_tiles(slabs, blocks), tile_count(blocks), lanes, _multiply)
+    while lanes > 1:
+        lanes = math.ceil(lanes / TILES_PER_SUM)
+        tiles = _sum_stripes(tiles, tile_count(blocks), lanes, lambda rows: Tile.unpack(*rows))
     return ItemSimilarity(tiles.drop("stripe"), blocks, products)
 
 
-def _per_stripe(
-    frame: DataFrame, stripes: int, part: str, parts: int, kernel: Callable[[pa.Table], Baskets | Tile], schema: str
-) -> DataFrame:
-    """Reduce the rows of each stripe and `part` to one packed row, in a task of their own."""
-    numbered = frame.withColumn("task", F.col("stripe") * parts + F.col(part))
-    return by_task(numbered, "task", stripes * parts).applyInArrow(
-        lambda rows: pa.table({"stripe": rows["stripe"][:1], part: rows[part][:1], **kernel(rows).pack()}),
-        f"stripe int, {part} int, {schema}",
-    )
+def _sum_stripes(frame: DataFrame, tiles: int, lanes: int, share: Callable[[list[pa.StructScalar]], Tile]) -> DataFrame:
+    """Fold the stripes of each tile into `lanes` wider ones. A task holds its sum and one stripe's `share` of it."""
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for task, own in groupby(rows, key=lambda row: row["task"].as_py()):
+            shares = (share(list(stripe)) for _, stripe in groupby(own, key=lambda row: row["stripe"].as_py()))
+            total = reduce(lambda so_far, more: Tile.total([so_far, more]), shares)
+            lane, tile = (pa.array([number], pa.int32()) for number in divmod(task, tiles))
+            yield pa.record_batch({"stripe": lane, "tile": tile, **total.pack()})
 
-def _multiply(slabs: pa.Table) -> Tile:
-    """One stripe's share of a tile. A block that the stripe did not buy from has no slab."""
-    by_block = {row["block"].as_py(): Baskets.unpack(row) for row in slabs.to_struct_array()}
-    left, right = sorted((slabs["block"][0].as_py(), slabs["partner"][0].as_py()))
-    return Tile.multiply(left, by_block.get(left, Baskets.empty()), right, by_block.get(right, Baskets.empty()))
+    numbered = frame.withColumn("task", F.col("stripe") % lanes * tiles + F.col("tile"))
+    dealt = numbered.repartitionById(min(lanes * tiles, MAX_TASKS), "task").sortWithinPartitions("task", "stripe")
+    return dealt.mapInArrow(fold, f"stripe int, tile int, {TILE_SCHEMA}")
 
 
-def _add_up(shares: pa.Table) -> Tile:
-    return Tile.total([Tile.unpack(row) for row in shares.to_struct_array()])
+def _multiply(slabs: list[pa.StructScalar]) -> Tile:
+    """One stripe's share of a tile. A block that the stripe did not buy from has no slab."""
+    by_block = {row["block"].as_py(): Baskets.unpack(row) for row in slabs}
+    left, right = sorted((slabs[0]["block"].as_py(), slabs[0]["partner"].as_py()))
+    return Tile.multiply(left, by_block.get(left, Baskets.empty()), right, by_block.get(right, Baskets.empty()))
