@@ -145,3 +145,15 @@ def test_lenient_run_quarantines_what_stops_a_strict_one(spark, tmp_path):
 def test_strict_run_overlooks_faults_on_guest_lines(tiny_ledger, tmp_path):
     cleaned = write_clean_ledger(tiny_ledger, str(tmp_path), strict=True)
     assert (cleaned.lines().count(), cleaned.read("quarantine").count()) == (10, 0)
+
+
+def test_cleaning_keeps_a_customer_in_one_task_unless_they_are_very_large(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "COPIES_PER_TASK", 250)
+    monkeypatch.setattr(cleaning, "TASK_LINES", (10, 200))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    lines = [line(customer_id=max(0, number % 20 - 10), invoice=str(number)) for number in range(600)]
+    cleaned = cleaning.clean_lines(ledger(session, lines * 2)).withColumn("task", F.spark_partition_id())
+    placed = rows(cleaned, "customer_id", "task")
+    tasks = Counter(customer for customer, _ in set(placed))
+    assert len(placed) == 600 and tasks.pop(0) > 1 and set(tasks.values()) == {1}

@@ -53,15 +53,17 @@ class HotKeys(NamedTuple):
     keys: Sequence[str]
     digests: list[int]
     salts: int
+    table_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+    def of(cls, rows: DataFrame, keys: Sequence[str], least_rows: int = 0) -> "HotKeys":
         """Find them with a frequent-items sketch: one pass over the key columns, and no shuffle of rows."""
         most = math.ceil(1 / HOT_KEY_SHARE)
         sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(most), F.lit(3 * most))
         total, frequent = rows.agg(F.count("*"), sketch).first()
-        hot = {digest: count for digest, count in frequent or [] if count >= max(HOT_KEY_ROWS, total * HOT_KEY_SHARE)}
-        return cls(keys, sorted(hot), math.ceil(max(hot.values()) / (total * HOT_KEY_SHARE)) if hot else 1)
+        least = max(least_rows, HOT_KEY_ROWS, total * HOT_KEY_SHARE)
+        hot = {digest: count for digest, count in frequent or [] if count >= least}
+        return cls(keys, sorted(hot), math.ceil(max(hot.values()) / (total * HOT_KEY_SHARE)) if hot else 1, total)
 
     def is_hot(self) -> Column:
         """Whether a row has one of these keys."""

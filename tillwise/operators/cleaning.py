@@ -1,10 +1,10 @@
 """From raw ledger rows to clean purchases and returns, with an account of what was removed.
 
-All rules but one look at a single row. The exception, dropping copies, shuffles on the whole
-row after a map-side pass, so neither a large customer nor a much-copied row makes a hot task.
+All rules but one look at a single row. The exception, dropping copies, shuffles by customer. The lines of very
+large customers go by the whole row after a map-side pass, so neither they nor a much-copied row make a hot task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from tillwise.errors import DirtyLedgerError
 from tillwise.functions import lines as line
+from tillwise.functions.frames import HotKeys
 from tillwise.functions.numeric import sum_or_zero
+from tillwise.functions.tasks import MAX_TASKS, task_count
 from tillwise.schema import LEDGER_COLUMNS, LEDGER_TYPES, require_columns
 
 # Faults that stop a strict run. A lenient run sets such lines aside for someone to look at.
 QUARANTINE_REASONS = ("bad_date", "zero_quantity")
 COPIES_PER_TASK = 100_000
+# The fewest lines worth a task of their own, and the most among which one looks for copies.
+TASK_LINES = (50_000, 500_000)
 
 
 def _faults() -> dict[str, Column]:
@@ -86,12 +90,27 @@ def flag_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lines(
+    raw: DataFrame, prepare: Callable[[DataFrame, Sequence[str]], DataFrame], extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct rows of `prepare(raw, extra_columns)`, which works row by row and keeps only known customers.
+
+    A customer's lines stay together, so they compress well and later sums per customer combine before their shuffle.
+    Tasks are sized by rows, which keeps them from spilling. That takes one pass over the customer ids first.
+    """
+    customers = _typed(raw, extra_columns).where(F.col("customer_id").isNotNull())
+    hot = HotKeys.of(customers, ["customer_id"], COPIES_PER_TASK)
+    tasks = min(task_count(raw, hot.table_rows, *TASK_LINES), MAX_TASKS)
+    usual = prepare(customers.where(~hot.is_hot()), extra_columns).repartition(tasks, "customer_id").distinct()
+    return usual.union(prepare(customers.where(hot.is_hot()), extra_columns).distinct()) if hot.digests else usual
+
+
 def clean_lines(raw: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Every valid line once, flagged as a purchase or a return.
 
     `extra_columns` are kept and take part in telling copies apart.
     """
-    return flag_lines(valid_lines(raw, extra_columns).distinct())
+    return flag_lines(distinct_lines(raw, valid_lines, extra_columns))
 
 
 def clean_purchases(raw: DataFrame) -> DataFrame:
