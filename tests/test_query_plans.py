@@ -13,7 +13,7 @@ from tillwise.operators.cleaning import clean_lines, clean_purchases
 from tillwise.operators.features import customer_totals
 from tillwise.operators.points import OrderedPoints
 from tillwise.operators.popularity import segment_top_products
-from tillwise.operators.recommend import similarity_recommendations
+from tillwise.operators.recommend import explain_recommendations, similarity_recommendations
 from tillwise.queries import evaluation, features, ledger, recommendations
 from tillwise.schema import LEDGER_TYPES
 from tillwise.sources.model_store import load_model
@@ -131,3 +131,13 @@ def test_stripes_add_to_a_tile_without_a_shuffle_of_their_own(spark, monkeypatch
     striped = similarity.item_similarity(bought)
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(striped.tiles), re.MULTILINE)) == 1 + passes
     assert_same_table(striped.pairs().toArrow(), unstriped)
+
+
+def test_reasons_need_no_row_for_each_offer_and_bought_product(spark, plan_of):
+    baskets = [(1, "1", 3), (1, "2", 3), (2, "1", 1), (2, "2", 1), (2, "3", 1), (3, "4", 1)]
+    bought = frames.local_table(spark, baskets, "customer_id bigint, stock_code string, quantity bigint")
+    offered = [(1, 1, "3"), (1, 2, "4"), (1, 3, "9"), (8, 1, "1")]
+    offers = frames.local_table(spark, offered, "customer_id bigint, rank_no int, stock_code string")
+    reasons = explain_recommendations(offers, bought, similarity.item_similarity(bought).stored())
+    assert not re.search(r"Left keys \[1\]: \[customer_id", plan_of(reasons))
+    assert rows(reasons) == [(1, 1, "3", "1", 0.5), *((*offer, None, None) for offer in offered[1:])]
