@@ -141,3 +141,10 @@ def test_reasons_need_no_row_for_each_offer_and_bought_product(spark, plan_of):
     reasons = explain_recommendations(offers, bought, similarity.item_similarity(bought).stored())
     assert not re.search(r"Left keys \[1\]: \[customer_id", plan_of(reasons))
     assert rows(reasons) == [(1, 1, "3", "1", 0.5), *((*offer, None, None) for offer in offered[1:])]
+
+
+def test_a_screen_keeps_every_wanted_row_and_few_others(spark):
+    lines = spark.range(5000).selectExpr("nullif(id, 7) AS key")
+    wanted = frames.local_table(spark, [(None,), *((key,) for key in range(100, 600))], "key int")
+    passed = set(rows(frames.screen_by(lines, wanted, ["key"])))
+    assert set(rows(wanted)) <= passed and len(passed) < 510
