@@ -161,3 +161,9 @@ def test_drift_without_customers_still_lists_every_feature(spark):
     current = feature_table(spark, [1, 2])
     drift = scaling.feature_drift(current.table.limit(0), scaling.fit_scaler(current))
     assert rows(drift) == [(name, 0, 0, 0, None, None) for name in sorted(FEATURES)]
+
+
+def test_only_one_of_the_subtotals_of_a_line_carries_its_measures(spark):
+    lines = clean_lines(ledger(spark, [line(quantity=2), line(stock_code="2", quantity=3)]))
+    subtotals = features._subtotals(lines).agg(*features.line_measures())
+    assert rows(subtotals, "bought_product", "units", "spend") == [("10001", 0, 0.0), ("2", 0, 0.0), (None, 5, 25.0)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import NotEnoughDataError
 from tillwise.functions.lines import is_purchase
 from tillwise.functions.numeric import days_between, local_time, ratio, stable_sum, sum_or_zero
+from tillwise.functions.tasks import each_of
 from tillwise.sources.workspace import materialize
 
 REFERENCE_DATE_OFFSET = timedelta(days=1)
@@ -52,28 +53,33 @@ def line_measures() -> list[Column]:
 
 
 def _subtotals(lines: DataFrame, *other_keys: str) -> GroupedData:
-    """Group each customer's lines by purchase invoice, by purchased product and by each other key."""
-    bought = {
-        "bought_invoice": F.when(is_purchase(), F.col("invoice")),
+    """Group each customer's lines by purchased product, by purchase invoice and by each other key.
+
+    A line has its `kind`, and so its measures, only under the last key. The many other subtotals stay nearly empty.
+    """
+    keys = {
         "bought_product": F.when(is_purchase(), F.col("stock_code")),
+        "bought_invoice": F.when(is_purchase(), F.col("invoice")),
+        **{key: F.col(key) for key in other_keys},
     }
-    keys = [*bought, *other_keys]
-    return lines.withColumns(bought).groupingSets([("customer_id", key) for key in keys], "customer_id", *keys)
+    key_no = F.col("key_no")
+    one_key = {name: F.when(key_no == place, value) for place, (name, value) in enumerate(keys.items())}
+    repeated = lines.withColumn("key_no", each_of(len(keys))).withColumns(one_key)
+    return repeated.withColumn("kind", F.when(key_no == len(keys) - 1, F.col("kind"))).groupBy("customer_id", *keys)
 
 
-def _totals(counted: Column) -> list[Column]:
-    """Aggregates over subtotals. Each line is in several of these, of which one is `counted`."""
+def _totals() -> list[Column]:
+    """Aggregates over subtotals."""
     return [
         F.count("bought_invoice").alias("invoices"),
         F.count("bought_product").alias("products"),
-        *(add_up(F.when(counted, F.col(name))).alias(name) for name, add_up in _MEASURES.items()),
+        *(add_up(F.col(name)).alias(name) for name, add_up in _MEASURES.items()),
     ]
 
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """One row per customer of the cleaned `lines`, holding all that their features depend on."""
-    subtotals = _subtotals(lines).agg((F.grouping("bought_invoice") == 0).alias("by_invoice"), *line_measures())
-    return subtotals.groupBy("customer_id").agg(*_totals(F.col("by_invoice")))
+    return _subtotals(lines).agg(*line_measures()).groupBy("customer_id").agg(*_totals())
 
 
 def _has_features() -> Column:
@@ -152,4 +158,4 @@ def _monthly_changes(lines: DataFrame) -> DataFrame:
     month_end = F.add_months(F.min(month), 1).cast("timestamp_ntz")
     dated = lines.where(F.col("invoice_date").isNotNull()).withColumn("month", month)
     subtotals = _subtotals(dated, "month").agg(month_end.alias("month_end"), *line_measures())
-    return subtotals.groupBy("customer_id", "month_end").agg(*_totals(F.col("month").isNotNull()))
+    return subtotals.groupBy("customer_id", "month_end").agg(*_totals())
