@@ -109,3 +109,15 @@ def test_a_tile_hands_its_sums_over_piece_by_piece(spark, monkeypatch):
     before, all_sums = pa.total_allocated_bytes(), 400 * 200 * 8
     held = [pa.total_allocated_bytes() - before for _ in silhouette._tile_sums(tile, silhouette._Clusters(groupings))]
     assert len(held) == 40 and max(held) < all_sums / 4
+
+
+def test_blocks_are_even_and_hold_few_kinds_whatever_the_row_order(spark):
+    kinds = np.maximum(np.arange(4000) % 80 - 40, 0)
+    table, _ = labelled(spark, np.arange(4000), kinds % 5 - 2, kinds // 5)
+    placed, again = (
+        rows(each.withColumn("block", silhouette._block_of(each, 8)), "customer_id", "block")
+        for each in (table, table.repartition(7))
+    )
+    blocks = [block for _, block in placed]
+    assert placed == again and np.bincount(blocks) == pytest.approx([500] * 8, rel=0.15)
+    assert len(set(zip(blocks, kinds))) < 40 + 8
