@@ -121,3 +121,14 @@ def test_blocks_are_even_and_hold_few_kinds_whatever_the_row_order(spark):
     blocks = [block for _, block in placed]
     assert placed == again and np.bincount(blocks) == pytest.approx([500] * 8, rel=0.15)
     assert len(set(zip(blocks, kinds))) < 40 + 8
+
+
+def test_clusters_with_the_same_members_hand_their_sums_over_once(spark):
+    points, halves = padded(np.arange(40)), np.arange(40) // 20
+    table, groupings = labelled(spark, points, *[halves] * 9)
+    clusters = silhouette._Clusters(groupings)
+    (handed,) = silhouette._tile_sums(table.selectExpr("*", "0 AS block", "0 AS partner").toArrow(), clusters)
+    assert len(handed["sums"][0].as_py()) == 2 * 40 * 8
+    (scored,) = silhouette._add_tiles([handed], clusters)
+    expected = np.column_stack([brute_force.silhouettes(points, halves)] * 9)
+    assert np.array(scored["silhouettes"].to_pylist()) == pytest.approx(expected, abs=1e-12)
