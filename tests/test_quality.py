@@ -132,3 +132,13 @@ def test_clusters_with_the_same_members_hand_their_sums_over_once(spark):
     (scored,) = silhouette._add_tiles([handed], clusters)
     expected = np.column_stack([brute_force.silhouettes(points, halves)] * 9)
     assert np.array(scored["silhouettes"].to_pylist()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_few_pieces_are_searched_for_nearby_customers_and_none_is_missed(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PIECE_CUSTOMERS", 15)
+    points = np.random.default_rng(6).normal(size=(150, 8))
+    table, groupings = labelled(spark, np.vstack([points, points + 1e-5]), np.zeros(300, int))
+    pieces = silhouette._pieces(table.toArrow(), silhouette._Clusters(groupings))
+    apart = [(one, other) for one in pieces for other in pieces if not one.touches(other)]
+    assert len(apart) > len(pieces) * (len(pieces) - 3)
+    assert min(brute_force.distances(one.points, other.points).min() for one, other in apart) ** 2 > silhouette.NEARBY
