@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import support
 from tests.odd_shop import EXPORTS
 from tests.support import assert_same_table, rows, run_sql, stop_at_commit, write_exports
 from tillwise.operators.requests import prepare_answers
@@ -109,3 +110,18 @@ def test_csv_files_even_if_dated_long_before_the_ones_already_seen(spark, odd_sh
     assert_same_table(store.read("ledger").drop("extra_columns").toArrow(), run_sql(LOADED_EXPORTS_SQL, odd_shop_dir))
     assert rows(store.read("refused_files"), "file_name") == [("blank header.csv",), ("misspelt.csv",)]
     assert store.read("quarantine").count() == 6
+
+
+def test_products_take_no_state_entries_of_their_own_and_count_once_across_batches(spark, tmp_path):
+    landing, table = tmp_path / "lines.parquet", FeatureTable(spark, f"{tmp_path}/out")
+    landing.mkdir()
+    raw, written = Shop(spark, str(tmp_path)).stream("lines", LEDGER_TYPES), []
+    first = [support.line(stock_code=str(code)) for code in range(30)]
+    second = [support.line(invoice="1002", stock_code=str(code)) for code in range(20, 40)]
+    for part, lines in enumerate([first, first + second]):
+        pq.write_table(support.ledger(spark, lines).toArrow(), landing / f"{part}.parquet")
+        stream = customers.feature_stream(raw, table)
+        stream.awaitTermination()
+        written.append(sorted(state.numRowsUpdated for state in stream.lastProgress.stateOperators))
+    assert written == [[1, 30 + 1], [1, 20 + 1]]
+    assert rows(table.features().table, "frequency", "product_variety", "monetary") == [(2, 40, 250.0)]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.functions.lines import is_purchase
 from tillwise.operators.cleaning import valid_lines
 from tillwise.operators.features import line_measures
 from tillwise.operators.scoring import SegmentModel
@@ -15,15 +16,17 @@ from tillwise.streaming.sightings import first_sightings
 
 
 def running_totals(raw: DataFrame) -> DataFrame:
-    """The streaming form of `customer_totals`, over raw lines."""
-    distinct_values = {"invoice": ["customer_id", "invoice"], "product": ["customer_id", "stock_code"]}
-    sighting = F.col("sighting")
+    """The streaming form of `customer_totals`, over raw lines.
+
+    A customer's lines and invoices have no bound, so each has a state entry of its own. Their products are
+    bounded by the range, and are kept as one set beside their totals.
+    """
     return (
-        first_sightings(valid_lines(raw), distinct_values)
+        first_sightings(valid_lines(raw), {"invoice": ["customer_id", "invoice"]})
         .groupBy("customer_id")
         .agg(
-            F.count(F.when(sighting == "invoice", F.col("invoice"))).alias("invoices"),
-            F.count_if(sighting == "product").alias("products"),
+            F.count(F.when(F.col("sighting") == "invoice", F.col("invoice"))).alias("invoices"),
+            F.size(F.collect_set(F.when(is_purchase(), F.col("stock_code")))).cast("bigint").alias("products"),
             *line_measures(),
         )
     )
