@@ -1,5 +1,7 @@
 """Cluster scores and the two-dimensional map."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -142,3 +144,20 @@ def test_few_pieces_are_searched_for_nearby_customers_and_none_is_missed(spark,
     apart = [(one, other) for one in pieces for other in pieces if not one.touches(other)]
     assert len(apart) > len(pieces) * (len(pieces) - 3)
     assert min(brute_force.distances(one.points, other.points).min() for one, other in apart) ** 2 > silhouette.NEARBY
+
+
+def test_pieces_meet_without_new_memory_for_their_distances(spark):
+    count = 2 * silhouette.PIECE_CUSTOMERS - 5
+    points = np.random.default_rng(7).normal(size=(count, 8))
+    table, groupings = labelled(spark, points, np.arange(count) % 3)
+    piece, other = silhouette._pieces(table.toArrow(), silhouette._Clusters(groupings))
+    tracemalloc.start()
+    try:
+        piece.meet(other)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    distances = brute_force.distances(piece.points, other.points)
+    assert peak < distances.nbytes / 4
+    assert piece.sums.sum(axis=0) == pytest.approx(distances.sum(axis=1), rel=1e-12)
+    assert other.sums.sum(axis=0) == pytest.approx(distances.sum(axis=0), rel=1e-12)
