@@ -1,6 +1,7 @@
 """Cluster scores and the two-dimensional map."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -161,3 +162,16 @@ def test_pieces_meet_without_new_memory_for_their_distances(spark):
     assert peak < distances.nbytes / 4
     assert piece.sums.sum(axis=0) == pytest.approx(distances.sum(axis=1), rel=1e-12)
     assert other.sums.sum(axis=0) == pytest.approx(distances.sum(axis=0), rel=1e-12)
+
+
+def test_a_run_of_pieces_with_the_same_kinds_is_dealt_out_once(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PIECE_CUSTOMERS", 10)
+    points, labels = np.random.default_rng(8).normal(size=(200, 8)), [np.arange(200) // 100, np.arange(200) // 50]
+    table, groupings = labelled(spark, points, *labels)
+    tile, clusters = table.selectExpr("*", "0 AS block", "0 AS partner").toArrow(), silhouette._Clusters(groupings)
+    with patch.object(np, "dot", wraps=np.dot) as dealt:
+        handed = list(silhouette._tile_sums(tile, clusters))
+    assert len(handed) == 20 and dealt.call_count == 20 * 4
+    scored = pa.Table.from_batches(silhouette._add_tiles(handed, clusters)).sort_by("customer_id")
+    expected = np.column_stack([brute_force.silhouettes(points, each) for each in labels])
+    assert np.array(scored["silhouettes"].to_pylist()) == pytest.approx(expected, abs=1e-12)
