@@ -42,6 +42,7 @@ TINY_LIMITS = {
     "operators.points.TASK_POINTS": (5, 100),
     "operators.quality.BLOCK_CLUSTERS": 2,
     "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
+    "operators.silhouette.FEW_CUSTOMERS": 0,
     "operators.silhouette.PIECE_CUSTOMERS": 7,
     "operators.similarity.ASKERS_PER_TASK": 10,
     "operators.similarity.BLOCK_PRODUCTS": (2, 20),

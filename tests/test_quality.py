@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.support import matrix_of, padded, points_of, rows, run_sql
 from tillwise.functions.frames import local_table
-from tillwise.operators import quality, silhouette
+from tillwise.operators import quality, rivals, silhouette
 from tillwise.operators.projection import fit_plane
 from tillwise.operators.selection import evaluate_groupings
 from tillwise.queries import clustering, features
@@ -175,3 +175,18 @@ def test_a_run_of_pieces_with_the_same_kinds_is_dealt_out_once(spark, monkeypatc
     scored = pa.Table.from_batches(silhouette._add_tiles(handed, clusters)).sort_by("customer_id")
     expected = np.column_stack([brute_force.silhouettes(points, each) for each in labels])
     assert np.array(scored["silhouettes"].to_pylist()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_clusters_that_cannot_be_the_nearest_are_not_measured_and_the_score_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PIECE_CUSTOMERS", 20)
+    labels = np.arange(160) // 20
+    points = np.random.default_rng(9).normal(size=(160, 8)) + 10 * labels[:, None] ** 2
+    table, groupings = labelled(spark, points, labels)
+    marked = table.withColumn("deciding", rivals.deciding_clusters(table, groupings[0]))
+    tile, clusters = marked.selectExpr("*", "0 AS block", "0 AS partner").toArrow(), silhouette._Clusters(groupings)
+    with patch.object(silhouette._Piece, "meet", autospec=True, side_effect=silhouette._Piece.meet) as meetings:
+        handed = list(silhouette._tile_sums(tile, clusters))
+    assert meetings.call_count == 8 + 7
+    scored = pa.Table.from_batches(silhouette._add_tiles(handed, clusters)).sort_by("customer_id")
+    expected = brute_force.silhouettes(points, labels)
+    assert np.ravel(scored["silhouettes"].to_pylist()) == pytest.approx(expected, abs=1e-12)
