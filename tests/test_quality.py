@@ -190,3 +190,20 @@ def test_clusters_that_cannot_be_the_nearest_are_not_measured_and_the_score_stay
     scored = pa.Table.from_batches(silhouette._add_tiles(handed, clusters)).sort_by("customer_id")
     expected = brute_force.silhouettes(points, labels)
     assert np.ravel(scored["silhouettes"].to_pylist()) == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("shape", ["shells", "mixed", "tied", "many", "lonely"])
+def test_ruling_clusters_out_changes_no_customers_silhouette(spark, tiny_limits, shape):
+    rng, numbers = np.random.default_rng(10), np.arange(210)
+    noise = rng.normal(size=(210, 8))
+    points, labels = {
+        "shells": (noise * 4.0 ** (numbers % 4)[:, None], numbers % 4),
+        "mixed": (noise, rng.integers(-2, 3, 210) * 2**35),
+        "tied": (padded(numbers % 3 * 0.1), numbers % 6),
+        "many": (noise + (numbers // 3 - 35)[:, None], numbers // 3),
+        "lonely": (noise * rng.exponential(size=(210, 1)) ** 2, np.minimum(numbers, 5)),
+    }[shape]
+    with patch.object(silhouette, "deciding_clusters", wraps=rivals.deciding_clusters) as bounded:
+        found = rows(silhouette.exact_silhouettes(*labelled(spark, points, labels)), "customer_id", "silhouettes")
+    assert bounded.call_count == 1
+    assert [value for _, (value,) in found] == pytest.approx(brute_force.silhouettes(points, labels), abs=1e-12)
