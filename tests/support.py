@@ -43,6 +43,7 @@ TINY_LIMITS = {
     "operators.quality.BLOCK_CLUSTERS": 2,
     "operators.silhouette.BLOCK_CUSTOMERS": (5, 40),
     "operators.silhouette.FEW_CUSTOMERS": 0,
+    "operators.silhouette.PARCEL_CUSTOMERS": 16,
     "operators.silhouette.PIECE_CUSTOMERS": 7,
     "operators.similarity.ASKERS_PER_TASK": 10,
     "operators.similarity.BLOCK_PRODUCTS": (2, 20),

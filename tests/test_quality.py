@@ -207,3 +207,51 @@ def test_ruling_clusters_out_changes_no_customers_silhouette(spark, tiny_limits,
         found = rows(silhouette.exact_silhouettes(*labelled(spark, points, labels)), "customer_id", "silhouettes")
     assert bounded.call_count == 1
     assert [value for _, (value,) in found] == pytest.approx(brute_force.silhouettes(points, labels), abs=1e-12)
+
+
+def test_blocks_travel_in_few_rows_and_only_to_the_tiles_that_are_needed(spark, tiny_limits):
+    labels = np.arange(400) // 40
+    points = np.random.default_rng(11).normal(size=(400, 8)) + 3 * labels[:, None] ** 2
+    with patch.object(silhouette, "by_task", wraps=silhouette.by_task) as dealt:
+        found = rows(silhouette.exact_silhouettes(*labelled(spark, points, labels)), "customer_id", "silhouettes")
+    sent, _, all_tiles = dealt.call_args.args
+    tiles = rows(sent, "tile")
+    assert len(set(tiles)) < 0.7 * all_tiles and len(tiles) < len(points)
+    assert [value for _, (value,) in found] == pytest.approx(brute_force.silhouettes(points, labels), abs=1e-12)
+
+
+def test_customers_with_the_same_rivals_share_their_blocks(spark):
+    table, _ = labelled(spark, np.arange(800), np.arange(800) // 400)
+    placed = table.withColumn("block", silhouette._block_of(table, 8, deciding=table.customer_id % 4))
+    mixes = {(block, customer // 400, customer % 4) for customer, block in rows(placed, "customer_id", "block")}
+    assert sorted(block for block, *_ in mixes) == list(range(8))
+
+
+def test_distances_are_summed_only_for_the_piece_that_needs_them(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PIECE_CUSTOMERS", 2)
+    table, groupings = labelled(spark, [0, 1, 10, 11, 100, 101], [0, 0, 1, 1, 2, 2])
+    marked = table.withColumn("deciding", rivals.deciding_clusters(table, groupings[0]))
+    _, middle, far = silhouette._pieces(marked.toArrow(), silhouette._Clusters(groupings))
+    with patch.object(middle, "_add") as added:
+        middle.meet(far)
+    assert not added.called and far.sums[1] == pytest.approx([90 + 89, 91 + 90])
+
+
+def test_few_pieces_of_two_blocks_touch_whichever_feature_varies_most_in_each(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "PIECE_CUSTOMERS", 15)
+    points, sides = np.random.default_rng(12).normal(size=(300, 2)), []
+    points[:, 1] = points[:, 1].round(1)
+    for block in (points, points[:, ::-1]):
+        table, groupings = labelled(spark, block, np.zeros(300, int))
+        sides.append(silhouette._pieces(table.toArrow(), silhouette._Clusters(groupings)))
+    assert sum(one.touches(other) for one in sides[0] for other in sides[1]) < 3 * len(sides[0])
+
+
+def test_blocks_grow_only_with_few_clusters_and_busy_cores_and_stay_bounded():
+    def block_size(customers, clusters, cores):
+        return customers / silhouette._block_count(customers, clusters, cores)
+
+    assert block_size(3_000_000, 8, 12) == 2 * block_size(1_500_000, 8, 12)
+    assert block_size(600_000_000, 8, 12) == 150_000
+    assert block_size(3_000_000, 54, 12) == 50_000
+    assert block_size(3_000_000, 8, 1000) == 3_000_000 / 63
